@@ -98,3 +98,8 @@ def round_to_int_half_even(value: Column, noise_digits: int = 6) -> Column:
 def count_where(flag: Column) -> Column:
     """Rows where ``flag`` is true; NULL flags are not counted."""
     return F.count_if(F.coalesce(flag, F.lit(False)))
+
+
+def is_number(col: Column) -> Column:
+    """Present and not NaN."""
+    return col.isNotNull() & ~F.isnan(col)

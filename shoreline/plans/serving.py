@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shoreline.functions.exprs import capitalize_label, rate_pct
+from shoreline.functions.exprs import is_number
 
 KPI_COLUMNS = [
     "total_locations", "total_samples", "algae_samples", "bloom_events", "bloom_rate_pct",
@@ -61,10 +62,6 @@ def reliable_cells(mart: DataFrame, min_samples: int = 5,
     return mart.filter(F.col("confidence").isin(*tiers) | (F.col("n_samples") >= min_samples)).select(*cols)
 
 
-def is_number(col: Column) -> Column:
-    return col.isNotNull() & ~F.isnan(col)
-
-
 def map_points(dim: DataFrame) -> DataFrame:
     """Sites with both coordinates present and numeric."""
     return dim.filter(is_number(F.col("latitude")) & is_number(F.col("longitude"))).select(

@@ -10,12 +10,12 @@ reflects the whole landed history.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoreline.operators import versioning
-from shoreline.plans import loads, marts, seasons, serving, star
+from shoreline.operators import quality, versioning
+from shoreline.plans import audits, loads, marts, seasons, serving, star
 from shoreline.sources import landed
 
 
@@ -137,3 +137,103 @@ def latest_sample_per_site(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def site_year_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     return serving.site_year_summary(seasons.site_week_stats(fact_water_samples(spark, landing_dir)))
+
+
+# ---------------------------------------------------------------- raw-layer audits
+
+def late_results(spark: SparkSession, landing_dir: str) -> DataFrame:
+    decisions, _ = loads.result_decisions(landed.read_results(spark, landing_dir))
+    return loads.late_results(decisions)
+
+
+def results_load_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    decisions, batches = loads.result_decisions(landed.read_results(spark, landing_dir))
+    return loads.results_load_audit(decisions, batches)
+
+
+def distinct_landed_results(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audits.distinct_landed_results(landed.read_results(spark, landing_dir))
+
+
+def profile_load_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    snapshots = landed.read_profiles(spark, landing_dir)
+    numbered = loads.profile_loads(snapshots)
+    versions = loads.profile_versions_nested(snapshots, numbered)
+    return versioning.load_changes(snapshots, versions, numbered, "load_id", "waters_id")
+
+
+def profile_versions_as_of(spark: SparkSession, landing_dir: str,
+                           as_of: datetime | None = None) -> DataFrame:
+    """Profile versions valid at ``as_of`` (default: now)."""
+    instant = F.current_timestamp() if as_of is None else F.lit(as_of)
+    versions = ingest_profiles(spark, landing_dir)
+    return versioning.versions_as_of(versions, instant).drop("_row_id")
+
+
+def site_change_log(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audits.site_change_log(ingest_profiles(spark, landing_dir))
+
+
+def unknown_status_codes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    current = versioning.open_versions(ingest_profiles(spark, landing_dir))
+    return audits.unknown_status_codes(ingest_results(spark, landing_dir), current)
+
+
+def unparsable_value_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    current = versioning.open_versions(ingest_profiles(spark, landing_dir))
+    return audits.unparsable_value_counts(landed.read_results(spark, landing_dir), current)
+
+
+def constraint_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    geo = quality.check_constraints(landed.read_geography(spark, landing_dir), "geo_municipalities",
+                                    unique=["municipality"], not_null=["municipality"])
+    aliases = quality.check_constraints(landed.read_aliases(spark, landing_dir), "municipality_aliases",
+                                        unique=["source_name"], not_null=["source_name", "canonical_name"])
+    return geo.unionByName(aliases)
+
+
+def load_geography_seed(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The geography master with the six columns the models use."""
+    return landed.read_geography(spark, landing_dir).select(*landed.GEOGRAPHY_COLUMNS)
+
+
+def load_municipality_aliases(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The alias table, refused with a report if its key or not-null rules break."""
+    aliases = landed.read_aliases(spark, landing_dir)
+    quality.require_no_violations(quality.check_constraints(
+        aliases, "municipality_aliases", unique=["source_name"],
+        not_null=["source_name", "canonical_name"]))
+    return aliases
+
+
+# ---------------------------------------------------------------- dimension reports
+
+def municipality_coverage_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.coverage_check(dim_bathing_waters(spark, landing_dir))
+
+
+def site_counts_by_region(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audits.site_counts_by_region(dim_bathing_waters(spark, landing_dir))
+
+
+def quality_class_by_region(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audits.quality_class_by_region(dim_bathing_waters(spark, landing_dir))
+
+
+def municipality_resolution(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audits.municipality_resolution(_dim(spark, landing_dir, keep_resolution=True))
+
+
+def duplicate_open_profiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audits.duplicate_open_profiles(dim_bathing_waters(spark, landing_dir))
+
+
+def classification_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audits.classification_history(
+        versioning.open_versions(_profile_versions(spark, landing_dir)))
+
+
+def orphan_result_sites(spark: SparkSession, landing_dir: str) -> DataFrame:
+    stats = seasons.site_week_stats(fact_water_samples(spark, landing_dir))
+    return audits.orphan_result_sites(stats, dim_bathing_waters(spark, landing_dir),
+                                      ingest_profiles(spark, landing_dir))

@@ -241,7 +241,7 @@ FACT_SAMPLES_SQL = _with(*_FACT) + "SELECT * FROM fact"
 PROFILE_VERSIONS_SQL = _with(PROFILE_VERSIONS_CTE) + "SELECT * FROM flat_versions"
 
 PROFILE_VERSIONS_AS_OF_SQL = _with(PROFILE_VERSIONS_CTE) + """SELECT * FROM flat_versions
-WHERE _valid_from <= TIMESTAMPTZ '{as_of}' AND (_valid_to IS NULL OR TIMESTAMPTZ '{as_of}' < _valid_to)"""
+WHERE _valid_from <= {as_of} AND (_valid_to IS NULL OR {as_of} < _valid_to)"""
 
 SITE_CHANGE_LOG_SQL = _with(PROFILE_VERSIONS_CTE) + """SELECT waters_id, count(*) AS n_versions,
   count(DISTINCT (bathing_water, algae, cyano, last_four_classifications)) AS n_distinct_contents,
@@ -420,3 +420,115 @@ UNION ALL SELECT 'municipality_aliases', 'canonical_name', 'not_null', NULL, cou
 GEOGRAPHY_SEED_SQL = """SELECT municipality, county, county_name, land, nuts1_name, nuts2_name FROM geo_municipalities"""
 
 MUNICIPALITY_ALIASES_SQL = """SELECT source_name, canonical_name FROM municipality_aliases"""
+
+_SITE_RECORD = ('[{"bathingWater":{"id":"VARCHAR","name":"VARCHAR","municipality":{"name":"VARCHAR"}},'
+                '"dissuasion":{"type":"VARCHAR","issuedAt":"VARCHAR"},"advisoryLevel":"BIGINT"}]')
+_FORECAST_BODY = ('{"forecasts":[{"bathingWaterId":"VARCHAR","forecastDate":"VARCHAR","algaeRisk":"VARCHAR",'
+                  '"bacteriaRisk":"VARCHAR","waterTemp":"DOUBLE"}]}')
+
+# Site-list records, one row per array element of successful responses.
+SITE_RECORDS_CTE = f"""
+site_resp AS (
+  SELECT response_id, fetched_at, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS load_date,
+         json_transform(body, '{_SITE_RECORD}') AS recs
+  FROM feed_responses WHERE feed = 'waters' AND http_status = 200),
+site_elems AS (
+  SELECT response_id, fetched_at, load_date, unnest(recs) AS r,
+         CAST(generate_subscripts(recs, 1) - 1 AS INTEGER) AS list_idx
+  FROM site_resp),
+site_records AS (
+  SELECT response_id, list_idx, load_date, fetched_at, r.bathingWater.id AS id, r.bathingWater.name AS name,
+    r.bathingWater.municipality.name AS municipality_name, r.dissuasion.type AS dissuasion_type,
+    CASE WHEN regexp_matches(r.dissuasion.issuedAt, {_ISO}) THEN try_cast(r.dissuasion.issuedAt AS TIMESTAMPTZ) END AS dissuasion_issued_at,
+    r.advisoryLevel AS advisory_level
+  FROM site_elems)"""
+
+SITE_VERSIONS_CTE = """
+site_load_checks AS (
+  SELECT load_date, count(*) AS n_records, count(*) FILTER (WHERE id IS NULL OR id = '') AS n_bad_records
+  FROM site_records GROUP BY load_date),
+site_loads AS (
+  SELECT load_date, min(fetched_at) AS lt FROM site_resp
+  WHERE load_date IN (SELECT load_date FROM site_load_checks WHERE n_bad_records = 0) GROUP BY load_date),
+site_seq AS (
+  SELECT load_date, lt, row_number() OVER w AS seq, lead(lt) OVER w AS next_lt
+  FROM site_loads WINDOW w AS (ORDER BY lt, load_date)),
+site_present AS (
+  SELECT DISTINCT r.id, r.name, r.municipality_name, r.dissuasion_type, r.dissuasion_issued_at, r.advisory_level, s.seq
+  FROM site_records r JOIN site_seq s USING (load_date)),
+site_runs AS (
+  SELECT *, seq - row_number() OVER (PARTITION BY id, name, municipality_name, dissuasion_type,
+                                     dissuasion_issued_at, advisory_level ORDER BY seq) AS run
+  FROM site_present),
+site_versions AS (
+  SELECT v.id, v.name, v.municipality_name, v.dissuasion_type, v.dissuasion_issued_at, v.advisory_level,
+         o.lt AS _valid_from, c.next_lt AS _valid_to
+  FROM (SELECT id, name, municipality_name, dissuasion_type, dissuasion_issued_at, advisory_level,
+               min(seq) AS open_seq, max(seq) AS last_seq
+        FROM site_runs GROUP BY id, name, municipality_name, dissuasion_type, dissuasion_issued_at, advisory_level, run) v
+  JOIN site_seq o ON o.seq = v.open_seq JOIN site_seq c ON c.seq = v.last_seq),
+current_sites AS (
+  SELECT id, name, municipality_name, advisory_level, _valid_from FROM site_versions WHERE _valid_to IS NULL)"""
+
+FORECASTS_CTE = f"""
+fc_resp AS (
+  SELECT response_id, waters_id, fetched_at, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS load_date, body
+  FROM feed_responses WHERE feed = 'forecasts' AND http_status = 200),
+fc_valid AS (
+  SELECT *, json_transform(body, '{_FORECAST_BODY}').forecasts AS fl FROM fc_resp WHERE json_valid(body)),
+fc_elems AS (
+  SELECT response_id, waters_id, fetched_at, load_date, unnest(fl) AS f,
+         CAST(generate_subscripts(fl, 1) - 1 AS INTEGER) AS list_idx
+  FROM fc_valid),
+forecasts AS (
+  SELECT response_id, waters_id, fetched_at, load_date, list_idx, try_cast(f.forecastDate AS DATE) AS forecast_date,
+         f.algaeRisk AS algae_risk, f.bacteriaRisk AS bacteria_risk, f.waterTemp AS water_temp
+  FROM fc_elems),
+latest_forecasts AS (
+  SELECT waters_id, list_idx, forecast_date, algae_risk, bacteria_risk, water_temp FROM forecasts
+  WHERE load_date = (SELECT max(load_date) FROM fc_resp))"""
+
+SITE_LIST_RECORDS_SQL = _with(SITE_RECORDS_CTE) + """SELECT response_id, list_idx, load_date, id, name,
+  municipality_name, dissuasion_type, dissuasion_issued_at, advisory_level FROM site_records"""
+
+FAILED_SITE_LIST_LOADS_SQL = _with(SITE_RECORDS_CTE, SITE_VERSIONS_CTE) + """SELECT * FROM site_load_checks
+WHERE n_bad_records > 0"""
+
+SITE_LIST_VERSIONS_SQL = _with(SITE_RECORDS_CTE, SITE_VERSIONS_CTE) + "SELECT * FROM site_versions"
+
+CURRENT_SITE_LIST_SQL = _with(SITE_RECORDS_CTE, SITE_VERSIONS_CTE) + "SELECT * FROM current_sites"
+
+SITE_LIST_FIELD_DRIFT_SQL = """WITH resp AS (
+  SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS load_date, json_extract(body, '$[*]') AS elems
+  FROM feed_responses WHERE feed = 'waters' AND http_status = 200),
+rec AS (SELECT load_date, unnest(elems) AS e FROM resp),
+l1 AS (SELECT load_date, k AS path, json_extract(e, '$."' || k || '"') AS v FROM (SELECT load_date, e, unnest(json_keys(e)) AS k FROM rec)),
+l2 AS (SELECT load_date, path || '.' || k AS path, json_extract(v, '$."' || k || '"') AS v
+       FROM (SELECT load_date, path, v, unnest(json_keys(v)) AS k FROM l1 WHERE json_type(v) = 'OBJECT')),
+l3 AS (SELECT load_date, path || '.' || k AS path, json_extract(v, '$."' || k || '"') AS v
+       FROM (SELECT load_date, path, v, unnest(json_keys(v)) AS k FROM l2 WHERE json_type(v) = 'OBJECT')),
+l4 AS (SELECT load_date, path || '.' || k AS path, json_extract(v, '$."' || k || '"') AS v
+       FROM (SELECT load_date, path, v, unnest(json_keys(v)) AS k FROM l3 WHERE json_type(v) = 'OBJECT')),
+paths AS (SELECT load_date, path FROM l1 UNION ALL SELECT load_date, path FROM l2
+          UNION ALL SELECT load_date, path FROM l3 UNION ALL SELECT load_date, path FROM l4)
+SELECT path AS field_path, min(load_date) AS first_load_date, max(load_date) AS last_load_date, count(*) AS n_records
+FROM paths GROUP BY path"""
+
+FEED_RESPONSE_ERRORS_SQL = """SELECT feed, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date, count(*) AS n_responses,
+  count(*) FILTER (WHERE http_status <> 200) AS n_http_errors,
+  count(*) FILTER (WHERE http_status = 200 AND NOT json_valid(body)) AS n_invalid_json
+FROM feed_responses GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE http_status <> 200) > 0 OR count(*) FILTER (WHERE http_status = 200 AND NOT json_valid(body)) > 0"""
+
+FORECAST_HISTORY_SQL = _with(FORECASTS_CTE) + """SELECT response_id, waters_id, fetched_at, list_idx, forecast_date,
+  algae_risk, bacteria_risk, water_temp FROM forecasts"""
+
+LATEST_FORECASTS_SQL = _with(FORECASTS_CTE) + "SELECT * FROM latest_forecasts"
+
+FORECASTS_FOR_LISTED_SITES_SQL = _with(FORECASTS_CTE, SITE_RECORDS_CTE, SITE_VERSIONS_CTE) + """SELECT * FROM latest_forecasts
+WHERE waters_id IN (SELECT id FROM current_sites)"""
+
+SITE_LIST_PROFILE_MISMATCH_SQL = _with(SITE_RECORDS_CTE, SITE_VERSIONS_CTE, PROFILE_VERSIONS_CTE) + """, listed AS (
+  SELECT DISTINCT id FROM current_sites), profiled AS (SELECT DISTINCT waters_id AS id FROM versions WHERE _valid_to IS NULL)
+SELECT id, 'list_only' AS side FROM listed WHERE id NOT IN (SELECT id FROM profiled)
+UNION ALL SELECT id, 'profile_only' FROM profiled WHERE id NOT IN (SELECT id FROM listed WHERE id IS NOT NULL)"""

@@ -15,7 +15,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoreline.operators import quality, versioning
-from shoreline.plans import audits, loads, marts, seasons, serving, star
+from shoreline.plans import audits, feeds, loads, marts, seasons, serving, star
+from shoreline.sources import feeds as feeds_source
 from shoreline.sources import landed
 
 
@@ -237,3 +238,49 @@ def orphan_result_sites(spark: SparkSession, landing_dir: str) -> DataFrame:
     stats = seasons.site_week_stats(fact_water_samples(spark, landing_dir))
     return audits.orphan_result_sites(stats, dim_bathing_waters(spark, landing_dir),
                                       ingest_profiles(spark, landing_dir))
+
+
+# ---------------------------------------------------------------- JSON feeds
+
+def site_list_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    records = feeds_source.site_list_records(landed.read_feed_responses(spark, landing_dir))
+    return records.select(*feeds.SITE_RECORD_COLUMNS)
+
+
+def failed_site_list_loads(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return feeds.failed_site_list_loads(
+        feeds_source.site_list_records(landed.read_feed_responses(spark, landing_dir)))
+
+
+def ingest_site_list(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return feeds.site_list_versions(landed.read_feed_responses(spark, landing_dir))
+
+
+def current_site_list(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return feeds.current_site_list(ingest_site_list(spark, landing_dir))
+
+
+def site_list_field_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return feeds.field_drift(landed.read_feed_responses(spark, landing_dir))
+
+
+def feed_response_errors(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return feeds_source.response_errors(landed.read_feed_responses(spark, landing_dir))
+
+
+def forecast_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return feeds.forecast_history(landed.read_feed_responses(spark, landing_dir))
+
+
+def ingest_forecasts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return feeds.latest_forecasts(landed.read_feed_responses(spark, landing_dir))
+
+
+def forecasts_for_listed_sites(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return feeds.forecasts_for_listed_sites(ingest_forecasts(spark, landing_dir),
+                                            current_site_list(spark, landing_dir))
+
+
+def site_list_profile_mismatch(spark: SparkSession, landing_dir: str) -> DataFrame:
+    current = versioning.open_versions(ingest_profiles(spark, landing_dir))
+    return feeds.site_list_profile_mismatch(current_site_list(spark, landing_dir), current)

@@ -73,28 +73,72 @@ def resolve_municipality(df: DataFrame, raw_col: str, geography: DataFrame,
             .drop("_alias_source", "_alias_target", "_resolved", "_geo_municipality"))
 
 
+def _dimension(sites: DataFrame, geography: DataFrame, aliases: DataFrame,
+               keep_resolution: bool) -> DataFrame:
+    """Decode, parse and resolve a site table with canonical raw columns."""
+    wt = F.col("_water_type")
+    decoded = sites.select(
+        "id", "name",
+        codes.known_code(wt, codes.WATER_TYPE_STATUS).alias("water_type_id"),
+        codes.decode(wt, codes.WATER_TYPE_STATUS).alias("water_type_status_code"),
+        "is_eu_designated",
+        F.col("_class_year").alias("classification_year"),
+        codes.decode(F.col("_class_id"), codes.QUALITY_CLASS_STATUS).alias("quality_status_code"),
+        "algae_bloom_risk", "cyanobacteria_risk",
+        trim_name(F.col("_municipality")).alias("municipality_raw"),
+        parse_decimal(F.col("_longitude"), allow_nan=True).alias("longitude"),
+        parse_decimal(F.col("_latitude"), allow_nan=True).alias("latitude"),
+        "_load_id", "_row_id")
+    resolved = resolve_municipality(decoded, "municipality_raw", geography, aliases)
+    return resolved.select(*(DIM_COLUMNS + (["_via_alias"] if keep_resolution else [])))
+
+
 def dim_bathing_waters(open_versions: DataFrame, geography: DataFrame, aliases: DataFrame,
                        keep_resolution: bool = False) -> DataFrame:
-    """Site dimension: one row per open profile version (nested layout)."""
+    """Site dimension from open profile versions with the payload nested."""
     bw = F.col("bathing_water")
     pick = latest_eligible_class(F.col("last_four_classifications"))
     sites = open_versions.select(
-        F.col("waters_id").alias("id"),
-        bw["name"].alias("name"),
-        codes.known_code(bw["water_type_id"], codes.WATER_TYPE_STATUS).alias("water_type_id"),
-        codes.decode(bw["water_type_id"], codes.WATER_TYPE_STATUS).alias("water_type_status_code"),
-        bw["eu_type"].alias("is_eu_designated"),
-        pick["year"].alias("classification_year"),
-        codes.decode(pick["cls"], codes.QUALITY_CLASS_STATUS).alias("quality_status_code"),
-        F.col("algae").alias("algae_bloom_risk"),
-        F.col("cyano").alias("cyanobacteria_risk"),
-        trim_name(bw["municipality"]["name"]).alias("municipality_raw"),
-        parse_decimal(bw["sampling_point_position"]["longitude"], allow_nan=True).alias("longitude"),
-        parse_decimal(bw["sampling_point_position"]["latitude"], allow_nan=True).alias("latitude"),
+        F.col("waters_id").alias("id"), bw["name"].alias("name"),
+        bw["water_type_id"].alias("_water_type"), bw["eu_type"].alias("is_eu_designated"),
+        pick["year"].alias("_class_year"), pick["cls"].alias("_class_id"),
+        F.col("algae").alias("algae_bloom_risk"), F.col("cyano").alias("cyanobacteria_risk"),
+        bw["municipality"]["name"].alias("_municipality"),
+        bw["sampling_point_position"]["longitude"].alias("_longitude"),
+        bw["sampling_point_position"]["latitude"].alias("_latitude"),
+        "_load_id", "_row_id")
+    return _dimension(sites, geography, aliases, keep_resolution)
+
+
+def dim_from_raw_tables(profiles: DataFrame, classifications: DataFrame, geography: DataFrame,
+                        aliases: DataFrame) -> DataFrame:
+    """Site dimension from the stored raw layer: the flat versioned profiles
+    table and its classification child table.
+
+    The child rows of open versions are reduced to the chosen entry per
+    parent with ``max_by`` (partial aggregation, at most four rows per
+    parent), then left-joined to the parent version on its row id.
+    """
+    current = profiles.filter(F.col("_valid_to").isNull())
+    eligible = classifications.filter(F.col("quality_class_id").isNotNull()
+                                      & (F.col("quality_class_id") != codes.PENDING_QUALITY_CLASS))
+    rank = F.struct(F.col("year").isNotNull(), F.coalesce("year", F.lit(0).cast("bigint")),
+                    -F.col("list_idx"))
+    picks = eligible.join(current.select(F.col("_row_id").alias("_parent_id")).distinct(),
+                          "_parent_id", "left_semi").groupBy("_parent_id").agg(
+        F.max_by(F.struct("year", "quality_class_id"), rank).alias("_pick"))
+    sites = current.join(picks, current["_row_id"] == picks["_parent_id"], "left").select(
+        F.col("waters_id").alias("id"), F.col("bathing_water__name").alias("name"),
+        F.col("bathing_water__water_type_id").alias("_water_type"),
+        F.col("bathing_water__eu_type").alias("is_eu_designated"),
+        F.col("_pick")["year"].alias("_class_year"),
+        F.col("_pick")["quality_class_id"].alias("_class_id"),
+        F.col("algae").alias("algae_bloom_risk"), F.col("cyano").alias("cyanobacteria_risk"),
+        F.col("bathing_water__municipality__name").alias("_municipality"),
+        F.col("bathing_water__sampling_point_position__longitude").alias("_longitude"),
+        F.col("bathing_water__sampling_point_position__latitude").alias("_latitude"),
         "_load_id", "_row_id")
-    resolved = resolve_municipality(sites, "municipality_raw", geography, aliases)
-    cols = DIM_COLUMNS + (["_via_alias"] if keep_resolution else [])
-    return resolved.select(*cols)
+    return _dimension(sites, geography, aliases, keep_resolution=False)
 
 
 def _indicator(prefix: str, assess_col: str, count_col: str, prefix_col: str) -> dict[str, Column]:

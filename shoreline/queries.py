@@ -10,12 +10,13 @@ reflects the whole landed history.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoreline.operators import quality, versioning
-from shoreline.plans import audits, feeds, loads, marts, seasons, serving, star
+from shoreline.plans import audits, feeds, jobs, loads, marts, seasons, serving, star
+from shoreline.session import new_run_dir
 from shoreline.sources import feeds as feeds_source
 from shoreline.sources import landed
 
@@ -284,3 +285,28 @@ def forecasts_for_listed_sites(spark: SparkSession, landing_dir: str) -> DataFra
 def site_list_profile_mismatch(spark: SparkSession, landing_dir: str) -> DataFrame:
     current = versioning.open_versions(ingest_profiles(spark, landing_dir))
     return feeds.site_list_profile_mismatch(current_site_list(spark, landing_dir), current)
+
+
+# ---------------------------------------------------------------- scheduled runs
+# Each writes into a fresh run folder under the warehouse root
+# (``shoreline.session.warehouse_root``) and returns its write report.
+
+def daily_refresh(spark: SparkSession, landing_dir: str, run_time: datetime | None = None) -> DataFrame:
+    return jobs.run_daily_refresh(spark, landing_dir, new_run_dir(spark, "daily_refresh"),
+                                  run_time or datetime.now(timezone.utc))
+
+
+def weekly_refresh(spark: SparkSession, landing_dir: str, run_time: datetime | None = None) -> DataFrame:
+    return jobs.run_weekly_refresh(spark, landing_dir, new_run_dir(spark, "weekly_refresh"),
+                                   run_time or datetime.now(timezone.utc))
+
+
+def ingest_all_feeds(spark: SparkSession, landing_dir: str, run_time: datetime | None = None) -> DataFrame:
+    return jobs.run_ingest_all_feeds(spark, landing_dir, new_run_dir(spark, "ingest_all_feeds"),
+                                     run_time or datetime.now(timezone.utc))
+
+
+def model_write_profiles(spark: SparkSession, landing_dir: str,
+                         run_time: datetime | None = None) -> DataFrame:
+    return jobs.run_model_writes(spark, landing_dir, new_run_dir(spark, "model_writes"),
+                                 run_time or datetime.now(timezone.utc))

@@ -17,7 +17,6 @@ NAME_SPACES = (
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # ISO-8601 date-time with optional fraction and a Z or +-HH:MM offset.
-ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 ISO_INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 MICROS_PER_DAY = 86_400_000_000
@@ -42,9 +41,12 @@ def parse_decimal(col: Column, allow_nan: bool = False) -> Column:
 
 
 def parse_instant(col: Column) -> Column:
-    """ISO-8601 text with a zone offset to a UTC instant; NULL if unparsable."""
-    return F.when(col.rlike(ISO_INSTANT_SHAPE),
-                  F.try_to_timestamp(col, F.lit(ISO_INSTANT_FORMAT)))
+    """ISO-8601 text with a zone offset to a UTC instant; NULL if unparsable.
+
+    The shape check admits only date-time text with an explicit offset; the
+    cast then rejects impossible dates and times.
+    """
+    return F.when(col.rlike(ISO_INSTANT_SHAPE), col.try_cast("timestamp"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, functions as F
 
 
 def content_hash(*cols: str | Column) -> Column:
-    """SHA-256 of the JSON form of the given columns.
+    """A 128-bit hash of the given columns, as text.
 
-    Field names are part of the JSON, so a NULL in one column never collides
-    with a value moved to another, and nested structs and list order count.
-    The hash is computed row by row inside the scan stage; no shuffle.
+    Two independent 64-bit xxHash values (the second over a salted, reversed
+    column order) make accidental collisions negligible even over trillions
+    of rows.  Spark's hash skips NULL inputs, so a bit mask of the NULL
+    columns is hashed too: (a, NULL) and (NULL, a) get different ids.  Nested
+    structs and list order count.  The hash is computed row by row inside the
+    scan stage.
     """
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+    columns = [F.col(c) if isinstance(c, str) else c for c in cols]
+    bits = [F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(columns)]
+    mask = reduce(lambda a, b: a + b, bits)
+    first = F.xxhash64(mask, *columns)
+    second = F.xxhash64(F.lit("shoreline"), *reversed(columns), mask)
+    return F.concat_ws("-", F.hex(first), F.hex(second))

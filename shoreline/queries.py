@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoreline.operators import quality, versioning
 from shoreline.plans import audits, feeds, jobs, loads, marts, seasons, serving, star
-from shoreline.session import new_run_dir
+from shoreline.session import checkpoint_root, new_run_dir
 from shoreline.sources import feeds as feeds_source
 from shoreline.sources import landed
 
@@ -58,8 +58,20 @@ def dim_bathing_waters(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _dim(spark, landing_dir)
 
 
-def _site_weeks(spark: SparkSession, landing_dir: str) -> DataFrame:
-    stats = seasons.site_week_stats(fact_water_samples(spark, landing_dir))
+def _site_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Site-week statistics of the whole fact, checkpointed.
+
+    The table is small (sites x years x weeks) and feeds the season bounds,
+    the marts and the headline figures; checkpointing it to the shared
+    checkpoint folder runs the cursor load once per query and keeps the
+    downstream plans short.
+    """
+    checkpoint_root(spark)
+    return seasons.site_week_stats(fact_water_samples(spark, landing_dir)).checkpoint()
+
+
+def _site_weeks(spark: SparkSession, landing_dir: str, stats: DataFrame | None = None) -> DataFrame:
+    stats = stats if stats is not None else _site_stats(spark, landing_dir)
     return seasons.attach_sites(stats, dim_bathing_waters(spark, landing_dir))
 
 
@@ -105,9 +117,10 @@ def kpi_summary(spark: SparkSession, landing_dir: str, as_of: date | None = None
     stored sample, so that the dashboard shows the latest season with data
     even when loads lag behind the calendar.
     """
-    site_weeks = _site_weeks(spark, landing_dir)
+    stats = _site_stats(spark, landing_dir)
+    site_weeks = _site_weeks(spark, landing_dir, stats)
     if as_of is None:
-        latest = fact_water_samples(spark, landing_dir).select(F.max("sample_date")).scalar()
+        latest = stats.select(F.make_date(F.max("sample_year"), F.lit(1), F.lit(1))).scalar()
         return serving.kpi_summary(site_weeks, latest)
     return serving.kpi_summary(site_weeks, as_of)
 
@@ -138,7 +151,7 @@ def latest_sample_per_site(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def site_year_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return serving.site_year_summary(seasons.site_week_stats(fact_water_samples(spark, landing_dir)))
+    return serving.site_year_summary(_site_stats(spark, landing_dir))
 
 
 # ---------------------------------------------------------------- raw-layer audits
@@ -236,7 +249,7 @@ def classification_history(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def orphan_result_sites(spark: SparkSession, landing_dir: str) -> DataFrame:
-    stats = seasons.site_week_stats(fact_water_samples(spark, landing_dir))
+    stats = _site_stats(spark, landing_dir)
     return audits.orphan_result_sites(stats, dim_bathing_waters(spark, landing_dir),
                                       ingest_profiles(spark, landing_dir))
 

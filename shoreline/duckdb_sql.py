@@ -289,6 +289,12 @@ WEEKLY_COUNTS_UNFILTERED_SQL = _with(*_SAMPLES) + """SELECT nuts2_name, water_ty
   count(DISTINCT id) AS n_locations
 FROM observed GROUP BY nuts2_name, water_type_status_code, sample_week"""
 
+WATER_TEMPERATURE_BY_WEEK_SQL = _with(*_SAMPLES) + """SELECT nuts2_name AS region,
+  water_type_status_code AS water_type, sample_week AS week, count(*) AS n_samples,
+  count(DISTINCT id) AS n_locations, avg(water_temp) AS mean_water_temp,
+  min(water_temp) AS min_water_temp, max(water_temp) AS max_water_temp
+FROM samples WHERE water_temp IS NOT NULL GROUP BY nuts2_name, water_type_status_code, sample_week"""
+
 IN_SEASON_SHARE_SQL = _with(*_BOUNDS) + """, share AS (
   SELECT o.nuts2_name, o.water_type_status_code, count(*) AS n_observed,
     count(*) FILTER (WHERE o.sample_week BETWEEN b.effective_start_week AND b.effective_end_week) AS n_in_season
@@ -532,3 +538,20 @@ SITE_LIST_PROFILE_MISMATCH_SQL = _with(SITE_RECORDS_CTE, SITE_VERSIONS_CTE, PROF
   SELECT DISTINCT id FROM current_sites), profiled AS (SELECT DISTINCT waters_id AS id FROM versions WHERE _valid_to IS NULL)
 SELECT id, 'list_only' AS side FROM listed WHERE id NOT IN (SELECT id FROM profiled)
 UNION ALL SELECT id, 'profile_only' FROM profiled WHERE id NOT IN (SELECT id FROM listed WHERE id IS NOT NULL)"""
+
+
+def _site_list_periods(cols: str, where: str = "") -> str:
+    """Runs of consecutive accepted site-list loads holding the same ``cols``."""
+    return _with(SITE_RECORDS_CTE, SITE_VERSIONS_CTE) + f""", p_present AS (
+  SELECT DISTINCT {cols}, s.seq FROM site_records r JOIN site_seq s USING (load_date) {where}),
+p_runs AS (
+  SELECT *, seq - row_number() OVER (PARTITION BY {cols} ORDER BY seq) AS run FROM p_present)
+SELECT {cols}, o.lt AS valid_from, c.next_lt AS valid_to
+FROM (SELECT {cols}, min(seq) AS open_seq, max(seq) AS last_seq FROM p_runs GROUP BY {cols}, run) v
+JOIN site_seq o ON o.seq = v.open_seq JOIN site_seq c ON c.seq = v.last_seq"""
+
+
+ADVISORY_LEVEL_HISTORY_SQL = _site_list_periods("id, advisory_level")
+
+DISSUASION_PERIODS_SQL = _site_list_periods("id, dissuasion_type, dissuasion_issued_at",
+                                            "WHERE dissuasion_type IS NOT NULL")

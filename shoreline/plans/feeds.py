@@ -37,19 +37,62 @@ def failed_site_list_loads(records: DataFrame) -> DataFrame:
     return site_list_load_checks(records).filter(F.col("n_bad_records") > 0)
 
 
-def site_list_versions(responses: DataFrame) -> DataFrame:
-    """Versions of the site list from every accepted load."""
+def accepted_site_list(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of every accepted site-list load, and those loads numbered.
+
+    A load is one UTC fetch date; it is accepted when none of its records
+    lacks a site id.
+    """
     records = feeds.site_list_records(responses)
     accepted = site_list_load_checks(records).filter(F.col("n_bad_records") == 0).select("load_date")
     ok = feeds.successful(responses, feeds.SITE_LIST_FEED).withColumn(
         "load_date", utc_date(F.col("fetched_at")))
     loads = versioning.number_loads(ok.join(accepted, "load_date", "left_semi"), "load_date", "fetched_at")
-    snapshots = records.join(accepted, "load_date", "left_semi")
+    return records.join(accepted, "load_date", "left_semi"), loads
+
+
+def _periods(snapshots: DataFrame, loads: DataFrame, content_cols: list[str]) -> DataFrame:
+    """Maximal runs of consecutive loads holding the same ``content_cols``."""
+    periods = versioning.snapshot_versions(snapshots, load_col="load_date", time_col="fetched_at",
+                                           content_cols=content_cols, loads=loads)
+    return periods.select(*content_cols, F.col("_valid_from").alias("valid_from"),
+                          F.col("_valid_to").alias("valid_to"))
+
+
+def site_list_versions(responses: DataFrame) -> DataFrame:
+    """Versions of the site list from every accepted load."""
+    snapshots, loads = accepted_site_list(responses)
     versions = versioning.snapshot_versions(snapshots, load_col="load_date", time_col="fetched_at",
                                             content_cols=SITE_CONTENT_COLUMNS, loads=loads)
     return versions.select(*SITE_CONTENT_COLUMNS, "_valid_from", "_valid_to")
 
 
+def advisory_level_periods(responses: DataFrame) -> DataFrame:
+    """Per site, the periods during which the site list gave it one advisory level.
+
+    A period is a maximal run of consecutive accepted loads listing the site
+    at that level (a NULL level is a level of its own): it starts at the
+    first load of the run and ends at the next load, NULL while it lasts.
+    Changes of name or dissuasion do not split a period, and a load missing
+    the site ends it.  The plan is the versioned load restricted to the site
+    id and level, so it shuffles once by (site, level) hash.
+    """
+    snapshots, loads = accepted_site_list(responses)
+    return _periods(snapshots, loads, ["id", "advisory_level"])
+
+
+def dissuasion_periods(responses: DataFrame) -> DataFrame:
+    """Per site, the periods during which the site list advised against bathing.
+
+    Like ``advisory_level_periods`` over the listed dissuasions: a period is
+    a maximal run of consecutive accepted loads listing the site with the
+    same dissuasion type and issue time.
+    """
+    snapshots, loads = accepted_site_list(responses)
+    advised = snapshots.filter(F.col("dissuasion_type").isNotNull())
+    return _periods(advised, loads, ["id", "dissuasion_type", "dissuasion_issued_at"])
+
+
 def current_site_list(versions: DataFrame) -> DataFrame:
     return versioning.open_versions(versions).select(
         "id", "name", "municipality_name", "advisory_level", "_valid_from")

@@ -96,6 +96,35 @@ def weekly_counts_unfiltered(site_weeks: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("n_locations"))
 
 
+def site_week_temperatures(fact: DataFrame) -> DataFrame:
+    """Per (id, sample_year, sample_week): count, sum, minimum and maximum of
+    the parsed water temperatures.
+
+    All four aggregates have a map-side partial phase, so a heavily sampled
+    site collapses before the shuffle, as in ``site_week_stats``.
+    """
+    temp = F.col("water_temp")
+    return fact.filter(temp.isNotNull()).groupBy("id", "sample_year", "sample_week").agg(
+        F.count(F.lit(1)).alias("n_temps"), F.sum(temp).alias("sum_temp"),
+        F.min(temp).alias("min_temp"), F.max(temp).alias("max_temp"))
+
+
+def water_temperature_by_week(site_weeks: DataFrame) -> DataFrame:
+    """Per region, water type and ISO week (years pooled): temperature readings,
+    sites with a reading, and the mean, minimum and maximum temperature.
+
+    No season filter applies; sites without a region or water type form
+    groups with a NULL key.
+    """
+    return site_weeks.groupBy(F.col(REGION).alias("region"), F.col(WATER_TYPE).alias("water_type"),
+                              F.col("sample_week").alias("week")).agg(
+        F.sum("n_temps").cast("bigint").alias("n_samples"),
+        F.count_distinct("id").alias("n_locations"),
+        (F.sum("sum_temp") / F.sum("n_temps")).alias("mean_water_temp"),
+        F.min("min_temp").alias("min_water_temp"),
+        F.max("max_temp").alias("max_water_temp"))
+
+
 def approx_weekly_site_counts(site_weeks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Weekly observed samples with a HyperLogLog estimate of distinct sites.
 

@@ -99,6 +99,13 @@ def weekly_counts_unfiltered(spark: SparkSession, landing_dir: str) -> DataFrame
     return marts.weekly_counts_unfiltered(_site_weeks(spark, landing_dir))
 
 
+def water_temperature_by_week(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Weekly water temperature per region and water type, all samples, years pooled."""
+    temps = marts.site_week_temperatures(fact_water_samples(spark, landing_dir))
+    return marts.water_temperature_by_week(
+        seasons.attach_sites(temps, dim_bathing_waters(spark, landing_dir)))
+
+
 def approx_weekly_site_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.approx_weekly_site_counts(_site_weeks(spark, landing_dir))
 
@@ -274,6 +281,16 @@ def current_site_list(spark: SparkSession, landing_dir: str) -> DataFrame:
     return feeds.current_site_list(ingest_site_list(spark, landing_dir))
 
 
+def advisory_level_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per site, the periods during which each advisory level of the site list applied."""
+    return feeds.advisory_level_periods(landed.read_feed_responses(spark, landing_dir))
+
+
+def dissuasion_periods(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per site, the periods under a dissuasion (advice against bathing)."""
+    return feeds.dissuasion_periods(landed.read_feed_responses(spark, landing_dir))
+
+
 def site_list_field_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
     return feeds.field_drift(landed.read_feed_responses(spark, landing_dir))
 

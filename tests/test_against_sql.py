@@ -52,6 +52,9 @@ CASES = {
     "ingest_forecasts": sql.LATEST_FORECASTS_SQL,
     "forecasts_for_listed_sites": sql.FORECASTS_FOR_LISTED_SITES_SQL,
     "site_list_profile_mismatch": sql.SITE_LIST_PROFILE_MISMATCH_SQL,
+    "water_temperature_by_week": sql.WATER_TEMPERATURE_BY_WEEK_SQL,
+    "advisory_level_history": sql.ADVISORY_LEVEL_HISTORY_SQL,
+    "dissuasion_periods": sql.DISSUASION_PERIODS_SQL,
 }
 
 # The odd tables carry NULLs, repeated rows and repeated keys; the core chain
@@ -61,7 +64,8 @@ ODD = ["ingest_results", "fact_water_samples", "ingest_profiles", "dim_bathing_w
        "kpi_by_year", "late_results", "results_load_audit", "distinct_landed_results",
        "site_change_log", "unparsable_value_counts", "municipality_resolution",
        "duplicate_open_profiles", "classification_history", "ingest_site_list",
-       "site_list_field_drift", "feed_response_errors", "ingest_forecasts"]
+       "site_list_field_drift", "feed_response_errors", "ingest_forecasts",
+       "water_temperature_by_week", "advisory_level_history", "dissuasion_periods"]
 
 PARAMS = [(name, "sf0.001") for name in CASES] + [(name, "odd") for name in ODD]
 

@@ -1,6 +1,6 @@
 """Worked cases of the models' rules, on rows built by the tests."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import builders
 from shoreline.functions import exprs
 from shoreline.operators.quality import check_constraints, coverage_check, require_no_violations, ConstraintViolation
-from shoreline.plans import loads, marts, seasons, serving, star
+from shoreline.plans import feeds, loads, marts, seasons, serving, star
 from shoreline.operators import versioning
 
 
@@ -220,3 +220,55 @@ def test_constraint_report_and_refusal(spark):
                    ("source_name", "unique", "a", 2)]
     with pytest.raises(ConstraintViolation):
         require_no_violations(check_constraints(aliases, "aliases", unique=["source_name"]))
+
+
+def _week(i):
+    return builders.T0 + timedelta(days=7 * i)
+
+
+def test_advisory_level_periods(spark):
+    # Site A: level 1, 1 (renamed), 2, absent, 2; site B: NULL level, then 0.
+    responses = builders.site_list_loads(spark, [
+        [{"id": "A", "level": 1}, {"id": "B"}],
+        [{"id": "A", "level": 1, "name": "Renamed"}, {"id": "B", "level": 0}],
+        [{"id": "A", "level": 2}, {"id": "B", "level": 0}],
+        [{"id": "B", "level": 0}],
+        [{"id": "A", "level": 2}, {"id": "B", "level": 0}],
+    ])
+    got = sorted(((r.id, r.advisory_level, r.valid_from, r.valid_to)
+                  for r in feeds.advisory_level_periods(responses).collect()), key=repr)
+    naive = lambda i: _week(i).replace(tzinfo=None)
+    assert got == sorted([
+        ("A", 1, naive(0), naive(2)), ("A", 2, naive(2), naive(3)), ("A", 2, naive(4), None),
+        ("B", None, naive(0), naive(1)), ("B", 0, naive(1), None)], key=repr)
+
+
+def test_dissuasion_periods(spark):
+    issued = "2024-06-02T10:00:00Z"
+    reissued = "2024-06-20T10:00:00Z"
+    responses = builders.site_list_loads(spark, [
+        [{"id": "A", "dissuasion": ("algae", issued)}, {"id": "B"}],
+        [{"id": "A", "dissuasion": ("algae", issued), "level": 2}, {"id": "B"}],
+        [{"id": "A", "dissuasion": ("algae", reissued)}, {"id": "B", "dissuasion": ("other", issued)}],
+        [{"id": "A"}, {"id": "B"}],
+    ])
+    got = sorted((r.id, r.dissuasion_type, r.dissuasion_issued_at.isoformat(), r.valid_from, r.valid_to)
+                 for r in feeds.dissuasion_periods(responses).collect())
+    naive = lambda i: _week(i).replace(tzinfo=None)
+    assert got == [("A", "algae", "2024-06-02T10:00:00", naive(0), naive(2)),
+                   ("A", "algae", "2024-06-20T10:00:00", naive(2), naive(3)),
+                   ("B", "other", "2024-06-02T10:00:00", naive(2), naive(3))]
+
+
+def test_water_temperature_by_week(spark):
+    fact = spark.createDataFrame(
+        [("s1", 2023, 27, 14.0), ("s1", 2024, 27, 18.0), ("s1", 2024, 27, None), ("s2", 2024, 27, 22.0),
+         ("s3", 2024, 28, 9.5)],
+        "id string, sample_year int, sample_week int, water_temp double")
+    dim = spark.createDataFrame([("s1", "R", "lake"), ("s2", "R", "lake"), ("s3", None, "sea")],
+                                "id string, nuts2_name string, water_type_status_code string")
+    cells = marts.water_temperature_by_week(
+        seasons.attach_sites(marts.site_week_temperatures(fact), dim)).collect()
+    got = sorted((tuple(r) for r in cells), key=repr)
+    assert got == sorted([("R", "lake", 27, 3, 2, 18.0, 14.0, 22.0),
+                          (None, "sea", 28, 1, 1, 9.5, 9.5, 9.5)], key=repr)

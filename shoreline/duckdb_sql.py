@@ -555,3 +555,18 @@ ADVISORY_LEVEL_HISTORY_SQL = _site_list_periods("id, advisory_level")
 
 DISSUASION_PERIODS_SQL = _site_list_periods("id, dissuasion_type, dissuasion_issued_at",
                                             "WHERE dissuasion_type IS NOT NULL")
+
+FORECAST_VS_OBSERVED_SQL = _with(*_FACT, FORECASTS_CTE) + f""", site_day AS (
+  SELECT id, sample_date, count(*) FILTER (WHERE has_algae_data) AS n_algae, count(*) FILTER (WHERE is_bloom) AS n_blooms,
+    count(*) FILTER (WHERE has_bacteria_data) AS n_bacteria, count(*) FILTER (WHERE is_bacteria_fail) AS n_fails
+  FROM fact GROUP BY id, sample_date),
+fo AS (
+  SELECT f.algae_risk, f.bacteria_risk, coalesce(d.n_algae, 0) AS na, coalesce(d.n_blooms, 0) AS nb,
+    coalesce(d.n_bacteria, 0) AS nc, coalesce(d.n_fails, 0) AS nf
+  FROM forecasts f LEFT JOIN site_day d ON d.id = f.waters_id AND d.sample_date = f.forecast_date),
+fo_long AS (
+  SELECT 'algae' AS indicator, algae_risk AS risk_level, na AS ns, nb AS ne FROM fo
+  UNION ALL SELECT 'bacteria', bacteria_risk, nc, nf FROM fo)
+SELECT indicator, risk_level, count(*) AS n_forecasts, count(*) FILTER (WHERE ns > 0) AS n_forecasts_observed,
+  sum(ns) AS n_samples, sum(ne) AS n_events, {_rate("sum(ne)", "sum(ns)", 2)} AS event_rate_pct
+FROM fo_long GROUP BY indicator, risk_level"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from shoreline.functions.exprs import utc_date
+from shoreline.functions.exprs import count_where, rate_pct, utc_date
 from shoreline.operators import versioning
 from shoreline.sources import feeds
 
@@ -126,6 +126,47 @@ def forecasts_for_listed_sites(forecasts: DataFrame, site_list: DataFrame) -> Da
     return forecasts.join(listed, "waters_id", "left_semi")
 
 
+def site_day_outcomes(fact: DataFrame) -> DataFrame:
+    """Per site and sampling date: samples with algae and bacteria data, blooms
+    and bacteria failures (partial aggregation before the shuffle)."""
+    return fact.groupBy(F.col("id").alias("waters_id"), F.col("sample_date").alias("forecast_date")).agg(
+        count_where(F.col("has_algae_data")).alias("n_algae"),
+        count_where(F.col("is_bloom")).alias("n_blooms"),
+        count_where(F.col("has_bacteria_data")).alias("n_bacteria"),
+        count_where(F.col("is_bacteria_fail")).alias("n_fails"))
+
+
+def forecast_vs_observed(forecasts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """How forecast risk levels turned out, per indicator and risk level.
+
+    Every forecast record (each issue counts) is matched with the samples of
+    its site taken on the forecast date (UTC), by an equi-join on site and
+    date with ``site_day_outcomes``.  Per indicator ('algae': blooms among
+    samples with algae data; 'bacteria': failures among samples with bacteria
+    data) and risk level (NULL is a level): forecasts, forecasts with at
+    least one such sample, the samples, the events and the event rate in
+    percent (2 decimals, NULL without samples).
+    """
+    joined = forecasts.select("waters_id", "forecast_date", "algae_risk", "bacteria_risk").join(
+        outcomes, ["waters_id", "forecast_date"], "left")
+
+    def count(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit(0))
+
+    long = joined.select(F.explode(F.array(
+        F.struct(F.lit("algae").alias("indicator"), F.col("algae_risk").alias("risk_level"),
+                 count("n_algae").alias("n_samples"), count("n_blooms").alias("n_events")),
+        F.struct(F.lit("bacteria").alias("indicator"), F.col("bacteria_risk").alias("risk_level"),
+                 count("n_bacteria").alias("n_samples"), count("n_fails").alias("n_events")))).alias("f")
+    ).select("f.*")
+    return long.groupBy("indicator", "risk_level").agg(
+        F.count(F.lit(1)).alias("n_forecasts"),
+        F.count_if(F.col("n_samples") > 0).alias("n_forecasts_observed"),
+        F.sum("n_samples").cast("bigint").alias("n_samples"),
+        F.sum("n_events").cast("bigint").alias("n_events"),
+        rate_pct(F.sum("n_events"), F.sum("n_samples"), 2).alias("event_rate_pct"))
+
+
 def site_list_profile_mismatch(site_list: DataFrame, open_profiles: DataFrame) -> DataFrame:
     """Ids on exactly one of the current site list and the current profiles."""
     listed = site_list.select("id").distinct().withColumn("_listed", F.lit(True))

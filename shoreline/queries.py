@@ -312,6 +312,12 @@ def forecasts_for_listed_sites(spark: SparkSession, landing_dir: str) -> DataFra
                                             current_site_list(spark, landing_dir))
 
 
+def forecast_vs_observed(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Forecast risk levels against the samples taken at the site on the forecast date."""
+    return feeds.forecast_vs_observed(forecast_history(spark, landing_dir),
+                                      feeds.site_day_outcomes(fact_water_samples(spark, landing_dir)))
+
+
 def site_list_profile_mismatch(spark: SparkSession, landing_dir: str) -> DataFrame:
     current = versioning.open_versions(ingest_profiles(spark, landing_dir))
     return feeds.site_list_profile_mismatch(current_site_list(spark, landing_dir), current)

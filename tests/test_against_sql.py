@@ -55,6 +55,7 @@ CASES = {
     "water_temperature_by_week": sql.WATER_TEMPERATURE_BY_WEEK_SQL,
     "advisory_level_history": sql.ADVISORY_LEVEL_HISTORY_SQL,
     "dissuasion_periods": sql.DISSUASION_PERIODS_SQL,
+    "forecast_vs_observed": sql.FORECAST_VS_OBSERVED_SQL,
 }
 
 # The odd tables carry NULLs, repeated rows and repeated keys; the core chain
@@ -65,7 +66,8 @@ ODD = ["ingest_results", "fact_water_samples", "ingest_profiles", "dim_bathing_w
        "site_change_log", "unparsable_value_counts", "municipality_resolution",
        "duplicate_open_profiles", "classification_history", "ingest_site_list",
        "site_list_field_drift", "feed_response_errors", "ingest_forecasts",
-       "water_temperature_by_week", "advisory_level_history", "dissuasion_periods"]
+       "water_temperature_by_week", "advisory_level_history", "dissuasion_periods",
+       "forecast_vs_observed"]
 
 PARAMS = [(name, "sf0.001") for name in CASES] + [(name, "odd") for name in ODD]
 

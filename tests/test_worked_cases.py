@@ -272,3 +272,26 @@ def test_water_temperature_by_week(spark):
     got = sorted((tuple(r) for r in cells), key=repr)
     assert got == sorted([("R", "lake", 27, 3, 2, 18.0, 14.0, 22.0),
                           (None, "sea", 28, 1, 1, 9.5, 9.5, 9.5)], key=repr)
+
+
+def test_forecast_vs_observed(spark):
+    fact = spark.createDataFrame(
+        [("A", date(2024, 7, 1), True, True, True, False),
+         ("A", date(2024, 7, 1), True, False, None, None),
+         ("A", date(2024, 7, 2), False, False, True, True),
+         ("B", date(2024, 7, 1), None, None, True, False)],
+        "id string, sample_date date, has_algae_data boolean, is_bloom boolean, "
+        "has_bacteria_data boolean, is_bacteria_fail boolean")
+    forecasts = spark.createDataFrame(
+        [("A", date(2024, 7, 1), "high", "low"), ("A", date(2024, 7, 1), "high", "high"),
+         ("A", date(2024, 7, 2), "low", "high"), ("B", date(2024, 7, 1), None, "low"),
+         ("C", date(2024, 7, 1), "low", "low"), ("A", None, "low", "low")],
+        "waters_id string, forecast_date date, algae_risk string, bacteria_risk string")
+    got = sorted((tuple(r) for r in feeds.forecast_vs_observed(
+        forecasts, feeds.site_day_outcomes(fact)).collect()), key=repr)
+    assert got == sorted([
+        ("algae", "high", 2, 2, 4, 2, 50.0),
+        ("algae", "low", 3, 0, 0, 0, None),
+        ("algae", None, 1, 0, 0, 0, None),
+        ("bacteria", "low", 4, 2, 2, 0, 0.0),
+        ("bacteria", "high", 2, 2, 2, 1, 50.0)], key=repr)

@@ -71,8 +71,14 @@ def cursor_decisions(landed: DataFrame, *, batch_col: str, order_col: str, insta
     rows = (landed.withColumn("_instant", instant)
             .withColumn("_record_hash", content_hash(*record_cols)))
     start = F.lit(initial)
+    stored_max = None
     if stored is not None:
-        start = F.greatest(start, stored.select(F.max(stored_instant_col)).scalar())
+        # One number fetched to the driver, as epoch microseconds (exact and
+        # free of the driver's zone), so that it becomes a literal that the
+        # Parquet scans below can filter on.
+        micros = stored.select(F.unix_micros(F.max(stored_instant_col))).first()[0]
+        stored_max = F.timestamp_micros(F.lit(micros).cast("bigint"))
+        start = F.greatest(start, stored_max)
     batches = batch_cursors(rows, batch_col, order_col, "_instant", start)
     rows = rows.join(batches.select(batch_col, "_seq", "_cursor"), batch_col)
 
@@ -96,7 +102,11 @@ def cursor_decisions(landed: DataFrame, *, batch_col: str, order_col: str, insta
         cursors = F.broadcast(batches.select(F.col("_cursor").alias("_c")).distinct())
         doubtful = rows.filter(valid & on_cursor)
         earlier = rows.filter(candidate).join(cursors, F.col("_instant") == F.col("_c"), "left_semi")
-        history = None if stored is None else stored.join(
+        # Every cursor is at or after the stored maximum, so only stored rows
+        # exactly on that maximum can match; the literal filter reaches the
+        # Parquet scan and skips row groups by their statistics.
+        history = None if stored is None else stored.filter(
+            F.col(stored_instant_col) == stored_max).join(
             cursors, F.col(stored_instant_col) == F.col("_c"), "left_semi")
     keys = earlier.select("_record_hash", "_seq")
     if history is not None:

@@ -10,13 +10,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC rendering of instants, adaptive execution
 # (runtime broadcast of small aggregates, skew-join splitting, partition
-# coalescing) and parquet MIN/MAX pushdown for cursor lookups.
+# coalescing), and instants written as INT64 microseconds (INT96 has no
+# statistics, so filters on stored instants could not skip row groups).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shoreline.functions.exprs import count_where, rate_pct, utc_date
 from shoreline.operators import versioning
@@ -23,7 +23,7 @@ FORECAST_COLUMNS = ["waters_id", "list_idx", "forecast_date", "algae_risk", "bac
                     "water_temp"]
 
 
-def _missing_id() -> F.Column:
+def _missing_id() -> Column:
     return F.col("id").isNull() | (F.col("id") == "")
 
 
@@ -150,7 +150,7 @@ def forecast_vs_observed(forecasts: DataFrame, outcomes: DataFrame) -> DataFrame
     joined = forecasts.select("waters_id", "forecast_date", "algae_risk", "bacteria_risk").join(
         outcomes, ["waters_id", "forecast_date"], "left")
 
-    def count(c: str) -> F.Column:
+    def count(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0))
 
     long = joined.select(F.explode(F.array(

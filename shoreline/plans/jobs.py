@@ -9,8 +9,9 @@ A warehouse is a folder (shared storage on a cluster) with three layers:
   ``effective_season_bounds``;
 * ``mart/``: ``weekly_bloom_metrics``, ``weekly_bacteria_metrics``;
 
-plus ``meta/write_log`` with one row per table write and ``meta/checks``
-with data-check results.  Each layer is built from the stored layer below
+plus ``meta/write_log`` with one row per table write, ``meta/checks``
+with data-check results and ``meta/results_applied`` with the latest fetch
+time each results append covered.  Each layer is built from the stored layer below
 it, so every step reads Parquet with pruned columns and the lineage of a
 run never spans more than one layer.  Every write records its row count
 (observed during the write) and schema.
@@ -22,7 +23,7 @@ import logging
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from shoreline.operators.profiling import WriteProfile, path_exists, profiles_frame, write_observed
 from shoreline.operators.quality import coverage_check
@@ -45,6 +46,7 @@ MART_BLOOM = "mart/weekly_bloom_metrics"
 MART_BACTERIA = "mart/weekly_bacteria_metrics"
 META_WRITES = "meta/write_log"
 META_CHECKS = "meta/checks"
+META_RESULTS_APPLIED = "meta/results_applied"
 
 REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False),
                               T.StructField("row_count", T.LongType())])
@@ -91,11 +93,34 @@ def append_results(wh: Warehouse, landing_dir: str, run_id: str) -> tuple[WriteP
     The append goes to its own sub-folder, committed as a whole, so a failed
     run leaves no partial rows that would move the cursor.  Returns the write
     profile and the number of rows the table holds afterwards.
+
+    Only landed rows fetched after the window of earlier appends are read
+    (a filter on ``fetched_at`` pushed into the scan), so a run's scan grows
+    with what landed since the last run, not with the landed history.  The
+    window's end is fixed before the load, and recorded only after the rows
+    are committed: a run that fails in between is redone by the next one,
+    whose cursor drops what was already stored.
     """
     stored = wh.stored_results()
     before = stored.count() if stored is not None else 0
-    new = loads.ingest_results(landed.read_results(wh.spark, landing_dir), stored)
+    fetched = F.col("fetched_at")
+
+    def instant(micros: int) -> Column:
+        return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+    pending = landed.read_results(wh.spark, landing_dir)
+    if wh.exists(META_RESULTS_APPLIED):
+        done = wh.read(META_RESULTS_APPLIED).select(F.max("max_fetched_micros")).first()[0]
+        if done is not None:
+            pending = pending.filter(fetched > instant(done))
+    until = pending.select(F.unix_micros(F.max(fetched))).first()[0]
+    if until is not None:
+        pending = pending.filter(fetched <= instant(until))
+    new = loads.ingest_results(pending, stored)
     profile = write_observed(new, "results", f"{wh.path(RAW_RESULTS)}/_run={run_id}")
+    if until is not None:
+        wh.spark.createDataFrame([(run_id, until)], "run_id string, max_fetched_micros bigint") \
+            .write.mode("append").parquet(wh.path(META_RESULTS_APPLIED))
     return profile, before + (profile.row_count or 0)
 
 

@@ -65,3 +65,29 @@ def test_a_failing_feed_does_not_block_the_others(spark, tmp_path):
     report = counts(jobs.run_ingest_all_feeds(spark, broken, str(tmp_path / "wh"), RUN))
     assert report["waters"] is None and report["forecasts"] is None
     assert report["results"] == q.ingest_results(spark, landing).count()
+
+
+def test_daily_runs_read_only_newly_landed_results(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from shoreline.sources import landed as landed_tables
+    landing = data_dir("sf0.001")
+    full = landed_tables.read_results(spark, landing)
+    cut = full.select(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    early = str(tmp_path / "early")
+    import os
+    os.makedirs(early)
+    full.filter(F.col("fetched_at") < cut).write.parquet(os.path.join(early, "water_results.parquet"))
+    for name in ("water_profiles", "feed_responses", "geo_municipalities", "municipality_aliases"):
+        os.symlink(os.path.join(landing, f"{name}.parquet"), os.path.join(early, f"{name}.parquet"))
+    wh = str(tmp_path / "wh")
+    first = counts(jobs.run_daily_refresh(spark, early, wh, RUN))
+    assert first["results"] == q.ingest_results(spark, early).count()
+    second = counts(jobs.run_daily_refresh(spark, landing, wh, RUN))
+    third = counts(jobs.run_daily_refresh(spark, landing, wh, RUN))
+    w = jobs.Warehouse(spark, wh)
+    applied = w.read(jobs.META_RESULTS_APPLIED).collect()
+    assert len(applied) == 2
+    one_shot = q.ingest_results(spark, landing)
+    stored = w.read(jobs.RAW_RESULTS).select(*one_shot.columns)
+    assert second["results"] == third["results"] == one_shot.count()
+    assert stored.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(stored).count() == 0

@@ -55,7 +55,8 @@ def cursor_decisions(landed: DataFrame, *, batch_col: str, order_col: str, insta
                      record_cols: list[str], stored: DataFrame | None = None,
                      stored_instant_col: str | None = None, stored_hash_col: str = "_row_id",
                      initial: datetime = INITIAL_CURSOR,
-                     classify_dropped: bool = True) -> tuple[DataFrame, DataFrame]:
+                     classify_dropped: bool = True,
+                     stored_max_micros: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide the fate of every landed row.
 
     ``instant`` parses the cursor column; NULL means unparsable.  ``stored``
@@ -67,6 +68,10 @@ def cursor_decisions(landed: DataFrame, *, batch_col: str, order_col: str, insta
     'rejected', 'redelivered', 'late'; or 'dropped' for both of the latter
     when ``classify_dropped`` is False, which avoids joining every old row to
     the stored history), and the per-batch summary of ``batch_cursors``.
+
+    ``stored_max_micros`` is the stored maximum instant in epoch
+    microseconds when the caller keeps it; otherwise it is read from
+    ``stored``.
     """
     rows = (landed.withColumn("_instant", instant)
             .withColumn("_record_hash", content_hash(*record_cols)))
@@ -76,7 +81,9 @@ def cursor_decisions(landed: DataFrame, *, batch_col: str, order_col: str, insta
         # One number fetched to the driver, as epoch microseconds (exact and
         # free of the driver's zone), so that it becomes a literal that the
         # Parquet scans below can filter on.
-        micros = stored.select(F.unix_micros(F.max(stored_instant_col))).first()[0]
+        micros = stored_max_micros
+        if micros is None:
+            micros = stored.select(F.unix_micros(F.max(stored_instant_col))).first()[0]
         stored_max = F.timestamp_micros(F.lit(micros).cast("bigint"))
         start = F.greatest(start, stored_max)
     batches = batch_cursors(rows, batch_col, order_col, "_instant", start)

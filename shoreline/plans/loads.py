@@ -28,14 +28,15 @@ STORED_RESULT_COLUMNS = [
 
 def result_decisions(landed: DataFrame, stored: DataFrame | None = None,
                      initial: datetime = cursor.INITIAL_CURSOR,
-                     classify_dropped: bool = True) -> tuple[DataFrame, DataFrame]:
+                     classify_dropped: bool = True,
+                     stored_max_micros: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Per landed result row: parsed ``_instant``, batch ``_seq``, ``_cursor``
     and ``_decision``; plus the per-batch cursor summary."""
     return cursor.cursor_decisions(
         landed, batch_col="load_id", order_col="fetched_at",
         instant=parse_instant(F.col("taken_at")), record_cols=RESULT_RECORD_COLUMNS,
         stored=stored, stored_instant_col="taken_at", stored_hash_col="_row_id",
-        initial=initial, classify_dropped=classify_dropped)
+        initial=initial, classify_dropped=classify_dropped, stored_max_micros=stored_max_micros)
 
 
 def stored_rows(decisions: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ def plan(df) -> str:
 
 ALL = ["fact_water_samples", "dim_bathing_waters", "effective_season_bounds", "weekly_bloom_metrics",
        "weekly_bacteria_metrics", "kpi_by_year", "site_list_records", "ingest_site_list",
-       "ingest_forecasts", "late_results", "latest_sample_per_site", "classification_history"]
+       "ingest_forecasts", "late_results", "latest_sample_per_site", "classification_history",
+       "water_temperature_by_week", "advisory_level_history", "dissuasion_periods",
+       "forecast_vs_observed"]
 
 
 @pytest.mark.parametrize("name", ALL)
@@ -49,3 +51,18 @@ def test_marts_join_site_weeks_not_samples(spark):
     # aggregate (with its partial phase) sits below the join to the sites.
     text = plan(q.weekly_bloom_metrics(spark, data_dir("sf0.001")))
     assert "HashAggregate" in text and "percentile" in text
+
+
+def test_incremental_cursor_reads_only_rows_on_the_stored_maximum(spark, tmp_path):
+    # Against a stored table, the boundary check reads stored rows equal to
+    # the stored maximum instant; the equality reaches the Parquet scan.
+    from pyspark.sql import functions as F
+    from shoreline.plans import loads
+    from shoreline.sources import landed
+    results = landed.read_results(spark, data_dir("sf0.001"))
+    cut = results.select(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    path = str(tmp_path / "stored")
+    loads.ingest_results(results.filter(F.col("fetched_at") < cut)).write.parquet(path)
+    stored = spark.read.parquet(path)
+    text = plan(loads.ingest_results(results.filter(F.col("fetched_at") >= cut), stored))
+    assert "EqualTo(taken_at," in text

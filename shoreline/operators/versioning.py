@@ -8,9 +8,10 @@ new version with the same id.
 
 The computation is declarative over all loads at once: loads are numbered,
 each content's load numbers are split into runs of consecutive numbers
-(gaps and islands), and every run becomes a version.  Rows are shuffled once,
-by content hash; each hash group holds at most one row per load, so no group
-grows with the data, and a snapshot with no rows is simply not a load.
+(gaps and islands), and every run becomes a version.  Copies of a content
+within a load are combined before any shuffle; each hash group then holds at
+most one row per load, so no group grows with the data, and a snapshot with
+no rows is simply not a load.
 """
 
 from __future__ import annotations
@@ -44,8 +45,9 @@ def snapshot_versions(snapshots: DataFrame, *, load_col: str, time_col: str,
     loads = loads if loads is not None else number_loads(snapshots, load_col, time_col)
     keyed = (snapshots.select(load_col, *content_cols)
              .withColumn("_row_id", content_hash(*content_cols))
-             .join(loads.select(load_col, "_seq"), load_col)
-             .repartition("_row_id"))
+             .join(loads.select(load_col, "_seq"), load_col))
+    # Copies of one content in one load collapse in the aggregate's map-side
+    # phase, so the shuffles move at most one row per content and load.
     present = keyed.groupBy("_row_id", "_seq").agg(
         F.any_value(F.struct(*content_cols)).alias("_content"))
     runs = present.withColumn(

@@ -99,7 +99,9 @@ def append_results(wh: Warehouse, landing_dir: str, run_id: str) -> tuple[WriteP
     with what landed since the last run, not with the landed history.  The
     window's end is fixed before the load, and recorded only after the rows
     are committed: a run that fails in between is redone by the next one,
-    whose cursor drops what was already stored.
+    whose cursor drops what was already stored.  The same record keeps the
+    greatest stored sampling time, so the next run finds its cursor without
+    reading the stored rows.
     """
     stored = wh.stored_results()
     before = stored.count() if stored is not None else 0
@@ -109,17 +111,25 @@ def append_results(wh: Warehouse, landing_dir: str, run_id: str) -> tuple[WriteP
         return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
     pending = landed.read_results(wh.spark, landing_dir)
+    cursor = None
     if wh.exists(META_RESULTS_APPLIED):
-        done = wh.read(META_RESULTS_APPLIED).select(F.max("max_fetched_micros")).first()[0]
+        applied = wh.read(META_RESULTS_APPLIED)
+        kept = F.max("max_taken_micros") if "max_taken_micros" in applied.columns else F.lit(None)
+        done, cursor = applied.select(F.max("max_fetched_micros"), kept).first()
         if done is not None:
             pending = pending.filter(fetched > instant(done))
     until = pending.select(F.unix_micros(F.max(fetched))).first()[0]
     if until is not None:
         pending = pending.filter(fetched <= instant(until))
-    new = loads.ingest_results(pending, stored)
-    profile = write_observed(new, "results", f"{wh.path(RAW_RESULTS)}/_run={run_id}")
+    new = loads.ingest_results(pending, stored, stored_max_micros=cursor)
+    out = f"{wh.path(RAW_RESULTS)}/_run={run_id}"
+    profile = write_observed(new, "results", out)
     if until is not None:
-        wh.spark.createDataFrame([(run_id, until)], "run_id string, max_fetched_micros bigint") \
+        latest = wh.spark.read.parquet(out).select(F.unix_micros(F.max("taken_at"))).first()[0]
+        reached = max((m for m in (cursor, latest) if m is not None), default=None)
+        wh.spark.createDataFrame(
+            [(run_id, until, reached)],
+            "run_id string, max_fetched_micros bigint, max_taken_micros bigint") \
             .write.mode("append").parquet(wh.path(META_RESULTS_APPLIED))
     return profile, before + (profile.row_count or 0)
 

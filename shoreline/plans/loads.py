@@ -52,9 +52,12 @@ def stored_rows(decisions: DataFrame) -> DataFrame:
 
 
 def ingest_results(landed: DataFrame, stored: DataFrame | None = None,
-                   initial: datetime = cursor.INITIAL_CURSOR) -> DataFrame:
-    """Result rows a cursor load of ``landed`` appends after ``stored``."""
-    decisions, _ = result_decisions(landed, stored, initial, classify_dropped=False)
+                   initial: datetime = cursor.INITIAL_CURSOR,
+                   stored_max_micros: int | None = None) -> DataFrame:
+    """Result rows a cursor load of ``landed`` appends after ``stored``
+    (whose greatest sampling time, when known, is ``stored_max_micros``)."""
+    decisions, _ = result_decisions(landed, stored, initial, classify_dropped=False,
+                                    stored_max_micros=stored_max_micros)
     return stored_rows(decisions)
 
 

@@ -87,6 +87,8 @@ def test_daily_runs_read_only_newly_landed_results(spark, tmp_path):
     w = jobs.Warehouse(spark, wh)
     applied = w.read(jobs.META_RESULTS_APPLIED).collect()
     assert len(applied) == 2
+    stored_max = w.read(jobs.RAW_RESULTS).select(F.unix_micros(F.max("taken_at"))).first()[0]
+    assert max(r.max_taken_micros for r in applied) == stored_max
     one_shot = q.ingest_results(spark, landing)
     stored = w.read(jobs.RAW_RESULTS).select(*one_shot.columns)
     assert second["results"] == third["results"] == one_shot.count()

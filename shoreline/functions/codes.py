@@ -1,94 +1,46 @@
-"""Code lists of the monitoring data and their lookup tables.
-
-The code values, status codes, Swedish labels and sort orders are those the
-monitoring service publishes; models decode raw ids with them.
-"""
+"""Code lists of the monitoring data: the service's ids and what they mean."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, functions as F
 
-# Algae status codes: id, status_code, status_label_sv, sort_order.
+# Algae status codes.
 ALGAL_STATUS = [
-    (3, "bloom", "Blomning", 1),
-    (4, "no_bloom", "Ingen blomning", 2),
-    (5, "no_data", "Ingen uppgift", 3),
+    (3, "bloom"),
+    (4, "no_bloom"),
+    (5, "no_data"),
 ]
 
 # Bacteria assessment codes (E. coli and intestinal enterococci share them).
 ASSESSMENT_STATUS = [
-    (1, "pass", "Tjänligt", 1),
-    (2, "warning", "Tjänligt med anmärkning", 2),
-    (3, "fail", "Otjänligt", 3),
-    (0, "no_data", "Uppgift saknas", 4),
+    (1, "pass"),
+    (2, "warning"),
+    (3, "fail"),
+    (0, "no_data"),
 ]
 
 # Water type codes.
 WATER_TYPE_STATUS = [
-    (1, "sea", "Hav", 1),
-    (2, "river", "Vattendrag", 2),
-    (3, "lake", "Sjö", 3),
-    (4, "delta", "Delta", 4),
+    (1, "sea"),
+    (2, "river"),
+    (3, "lake"),
+    (4, "delta"),
 ]
 
 # EU bathing-water quality classes; 7 (pending) is never a site's class.
 QUALITY_CLASS_STATUS = [
-    (1, "excellent", "Utmärkt kvalitet", 1),
-    (2, "good", "Bra kvalitet", 2),
-    (3, "satisfactory", "Tillfredställande kvalitet", 3),
-    (4, "poor", "Dålig kvalitet", 4),
-    (6, "new", "Ny badplats", 10),
-    (5, "insufficient_data", "Otillräckligt provtagen", 11),
-    (7, "pending", "Klassificering pågår", 12),
-    (0, "not_classified", "Ej klassificerad", 99),
+    (1, "excellent"),
+    (2, "good"),
+    (3, "satisfactory"),
+    (4, "poor"),
+    (6, "new"),
+    (5, "insufficient_data"),
+    (7, "pending"),
+    (0, "not_classified"),
 ]
 
 PENDING_QUALITY_CLASS = 7
 
-# Known municipality spellings in profiles and their geography-master names.
-MUNICIPALITY_ALIASES = [
-    ("Malung", "Malung-Sälen"),
-    ("Upplands-Väsby", "Upplands Väsby"),
-]
-
-LOOKUP_SCHEMA = T.StructType([
-    T.StructField("id", T.IntegerType(), False),
-    T.StructField("status_code", T.StringType(), False),
-    T.StructField("status_label_sv", T.StringType(), False),
-    T.StructField("sort_order", T.IntegerType(), True),
-])
-
-ALIAS_SCHEMA = T.StructType([
-    T.StructField("source_name", T.StringType(), False),
-    T.StructField("canonical_name", T.StringType(), False),
-])
-
-
-def lookup_table(spark: SparkSession, rows: list[tuple], key_name: str) -> DataFrame:
-    """A code list as a typed table whose key column is named ``key_name``."""
-    df = spark.createDataFrame(rows, LOOKUP_SCHEMA)
-    return df.withColumnRenamed("id", key_name)
-
-
-def algal_lookup(spark: SparkSession) -> DataFrame:
-    return lookup_table(spark, ALGAL_STATUS, "algal_id")
-
-
-def assessment_lookup(spark: SparkSession) -> DataFrame:
-    return lookup_table(spark, ASSESSMENT_STATUS, "assess_id")
-
-
-def water_type_lookup(spark: SparkSession) -> DataFrame:
-    return lookup_table(spark, WATER_TYPE_STATUS, "water_type_id")
-
-
-def quality_class_lookup(spark: SparkSession) -> DataFrame:
-    return lookup_table(spark, QUALITY_CLASS_STATUS, "quality_class_id")
-
-
-def alias_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(MUNICIPALITY_ALIASES, ALIAS_SCHEMA)
-
 
 def decode(code: Column, rows: list[tuple]) -> Column:
     """Status code of ``code`` from a code list; NULL for unknown or NULL codes.
@@ -97,7 +49,7 @@ def decode(code: Column, rows: list[tuple]) -> Column:
     joined: the lookup stays inside the generated code of the projection.
     """
     pairs = []
-    for key, status, *_ in rows:
+    for key, status in rows:
         pairs += [F.lit(key).cast("bigint"), F.lit(status)]
     return F.create_map(*pairs)[code.cast("bigint")]
 

@@ -14,10 +14,10 @@ NAME_SPACES = (
 )
 
 # Plain decimal text: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # ISO-8601 date-time with optional fraction and a Z or +-HH:MM offset.
-ISO_INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -34,7 +34,7 @@ def capitalize_label(col: Column) -> Column:
 
 def parse_decimal(col: Column, allow_nan: bool = False) -> Column:
     """Plain decimal text to double; 'NaN' to NaN when allowed; else NULL."""
-    parsed = F.when(col.rlike(PLAIN_DECIMAL), col.cast("double"))
+    parsed = F.when(col.rlike(PLAIN_DECIMAL), col.try_cast("double"))
     if allow_nan:
         parsed = F.when(col == "NaN", F.lit(float("nan"))).otherwise(parsed)
     return parsed

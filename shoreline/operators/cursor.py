@@ -56,7 +56,7 @@ def cursor_decisions(landed: DataFrame, *, batch_col: str, order_col: str, insta
                      stored_instant_col: str | None = None, stored_hash_col: str = "_row_id",
                      initial: datetime = INITIAL_CURSOR,
                      classify_dropped: bool = True,
-                     stored_max_micros: int | None = None) -> tuple[DataFrame, DataFrame]:
+                     stored_batch_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide the fate of every landed row.
 
     ``instant`` parses the cursor column; NULL means unparsable.  ``stored``
@@ -69,24 +69,28 @@ def cursor_decisions(landed: DataFrame, *, batch_col: str, order_col: str, insta
     when ``classify_dropped`` is False, which avoids joining every old row to
     the stored history), and the per-batch summary of ``batch_cursors``.
 
-    ``stored_max_micros`` is the stored maximum instant in epoch
-    microseconds when the caller keeps it; otherwise it is read from
-    ``stored``.
+    Normally the stored rows count as earlier than every landed batch.  With
+    ``stored_batch_col``, which names their batch, and ``order_col`` equal to
+    ``batch_col``, each batch instead gets the cursor that the batches before
+    it left, wherever they are.  A batch may then arrive in parts, or after
+    later ones, with the same result as if all had been there at once.
     """
     rows = (landed.withColumn("_instant", instant)
             .withColumn("_record_hash", content_hash(*record_cols)))
     start = F.lit(initial)
     stored_max = None
-    if stored is not None:
+    seen = rows.select(batch_col, F.col(order_col).alias("_order"), "_instant")
+    if stored is not None and stored_batch_col:
+        seen = seen.unionByName(stored.select(F.col(stored_batch_col).alias(batch_col), F.col(stored_batch_col).alias("_order"),
+                                              F.col(stored_instant_col).alias("_instant")))
+    elif stored is not None:
         # One number fetched to the driver, as epoch microseconds (exact and
         # free of the driver's zone), so that it becomes a literal that the
         # Parquet scans below can filter on.
-        micros = stored_max_micros
-        if micros is None:
-            micros = stored.select(F.unix_micros(F.max(stored_instant_col))).first()[0]
+        micros = stored.select(F.unix_micros(F.max(stored_instant_col))).first()[0]
         stored_max = F.timestamp_micros(F.lit(micros).cast("bigint"))
         start = F.greatest(start, stored_max)
-    batches = batch_cursors(rows, batch_col, order_col, "_instant", start)
+    batches = batch_cursors(seen, batch_col, "_order", "_instant", start)
     rows = rows.join(batches.select(batch_col, "_seq", "_cursor"), batch_col)
 
     valid = F.col("_instant").isNotNull()
@@ -106,17 +110,20 @@ def cursor_decisions(landed: DataFrame, *, batch_col: str, order_col: str, insta
         direct = rows.filter(~valid | ~on_cursor).withColumn(
             "_decision", F.when(~valid, F.lit(REJECTED)).when(after, F.lit(STORED))
             .otherwise(F.lit(DROPPED)))
-        cursors = F.broadcast(batches.select(F.col("_cursor").alias("_c")).distinct())
+        cursors = batches.select(F.col("_cursor").alias("_c")).distinct()
         doubtful = rows.filter(valid & on_cursor)
         earlier = rows.filter(candidate).join(cursors, F.col("_instant") == F.col("_c"), "left_semi")
         # Every cursor is at or after the stored maximum, so only stored rows
         # exactly on that maximum can match; the literal filter reaches the
         # Parquet scan and skips row groups by their statistics.
-        history = None if stored is None else stored.filter(
-            F.col(stored_instant_col) == stored_max).join(
-            cursors, F.col(stored_instant_col) == F.col("_c"), "left_semi")
+        history = stored if stored_max is None else stored.filter(F.col(stored_instant_col) == stored_max)
+        if history is not None:
+            history = history.join(cursors, F.col(stored_instant_col) == F.col("_c"), "left_semi")
     keys = earlier.select("_record_hash", "_seq")
-    if history is not None:
+    if history is not None and stored_batch_col:
+        history = history.withColumnRenamed(stored_batch_col, batch_col).join(batches.select(batch_col, "_seq"), batch_col)
+        keys = keys.unionByName(history.select(F.col(stored_hash_col).alias("_record_hash"), "_seq"))
+    elif history is not None:
         keys = keys.unionByName(history.select(F.col(stored_hash_col).alias("_record_hash"),
                                                F.lit(0).alias("_seq")))
     firsts = keys.groupBy("_record_hash").agg(F.min("_seq").alias("_first_seq"))

@@ -13,9 +13,9 @@ def content_hash(*cols: str | Column) -> Column:
     Two independent 64-bit xxHash values (the second over a salted, reversed
     column order) make accidental collisions negligible even over trillions
     of rows.  Spark's hash skips NULL inputs, so a bit mask of the NULL
-    columns is hashed too: (a, NULL) and (NULL, a) get different ids.  Nested
-    structs and list order count.  The hash is computed row by row inside the
-    scan stage.
+    columns is hashed too: (a, NULL) and (NULL, a) get different ids.  The
+    mask covers the columns themselves; use :func:`nested_content_hash` for
+    structs and lists.  The hash is computed row by row inside the scan stage.
     """
     columns = [F.col(c) if isinstance(c, str) else c for c in cols]
     bits = [F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(columns)]
@@ -23,3 +23,13 @@ def content_hash(*cols: str | Column) -> Column:
     first = F.xxhash64(mask, *columns)
     second = F.xxhash64(F.lit("shoreline"), *reversed(columns), mask)
     return F.concat_ws("-", F.hex(first), F.hex(second))
+
+
+def nested_content_hash(*cols: str) -> Column:
+    """A 128-bit hash of columns that hold structs or lists, as text.
+
+    NULLs count at every level, as does list order: the columns are hashed as
+    JSON that spells NULLs out.
+    """
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    return F.concat_ws("-", F.hex(F.xxhash64(text)), F.hex(F.xxhash64(F.lit("shoreline"), F.reverse(text))))

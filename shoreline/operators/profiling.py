@@ -56,6 +56,13 @@ def profiles_frame(spark: SparkSession, profiles: list[WriteProfile]) -> DataFra
     return spark.createDataFrame(rows, PROFILE_SCHEMA)
 
 
+def committed_folders(spark: SparkSession, path: str, name: str) -> list[str]:
+    """Sub-folders ``name=...`` of ``path`` whose write was committed as a whole."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the path."""
     jvm = spark.sparkContext._jvm

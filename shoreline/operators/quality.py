@@ -43,16 +43,12 @@ def check_constraints(df: DataFrame, table_name: str, unique: list[str] = (),
 class ConstraintViolation(ValueError):
     """Raised when a table breaks its declared constraints."""
 
-    def __init__(self, report: list):
-        self.report = report
-        super().__init__(f"constraint violations: {report}")
 
-
-def require_no_violations(report: DataFrame, limit: int = 100) -> None:
-    """Raise ``ConstraintViolation`` with up to ``limit`` report rows."""
-    rows = report.limit(limit).collect()
-    if rows:
-        raise ConstraintViolation([r.asDict() for r in rows])
+def require_no_violations(report: DataFrame, path: str) -> None:
+    """Write the whole report to ``path`` and raise ``ConstraintViolation`` unless it is empty."""
+    if not report.isEmpty():
+        report.write.parquet(path)
+        raise ConstraintViolation(f"constraint violations, listed in {path}")
 
 
 def coverage_check(dim: DataFrame, column: str = "municipality") -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from shoreline.operators.hashing import content_hash
+from shoreline.operators.hashing import nested_content_hash
 
 
 def number_loads(snapshots: DataFrame, load_col: str, time_col: str) -> DataFrame:
@@ -44,7 +44,7 @@ def snapshot_versions(snapshots: DataFrame, *, load_col: str, time_col: str,
     """
     loads = loads if loads is not None else number_loads(snapshots, load_col, time_col)
     keyed = (snapshots.select(load_col, *content_cols)
-             .withColumn("_row_id", content_hash(*content_cols))
+             .withColumn("_row_id", nested_content_hash(*content_cols))
              .join(loads.select(load_col, "_seq"), load_col))
     # Copies of one content in one load collapse in the aggregate's map-side
     # phase, so the shuffles move at most one row per content and load.

@@ -9,9 +9,10 @@ A warehouse is a folder (shared storage on a cluster) with three layers:
   ``effective_season_bounds``;
 * ``mart/``: ``weekly_bloom_metrics``, ``weekly_bacteria_metrics``;
 
-plus ``meta/write_log`` with one row per table write, ``meta/checks``
-with data-check results and ``meta/results_applied`` with the latest fetch
-time each results append covered.  Each layer is built from the stored layer below
+plus ``reference/`` with the geography and alias tables, ``quarantine/`` with
+rejected input, ``meta/write_log`` with one row per table write,
+``meta/checks`` with data-check results and ``meta/results_applied`` with
+the loads each results append covered.  Each layer is built from the stored layer below
 it, so every step reads Parquet with pruned columns and the lineage of a
 run never spans more than one layer.  Every write records its row count
 (observed during the write) and schema.
@@ -23,13 +24,14 @@ import logging
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
-from shoreline.operators.profiling import WriteProfile, path_exists, profiles_frame, write_observed
-from shoreline.operators.quality import coverage_check
+from shoreline.functions.exprs import parse_instant
+from shoreline.operators import cursor
+from shoreline.operators.profiling import WriteProfile, committed_folders, path_exists, profiles_frame, write_observed
+from shoreline.operators.quality import check_constraints, coverage_check, require_no_violations
 from shoreline.plans import feeds, loads, marts, seasons, star
 from shoreline.sources import landed
-from shoreline.sources.landed import RESULTS_SCHEMA
 from shoreline.session import checkpoint_root
 
 log = logging.getLogger(__name__)
@@ -47,6 +49,12 @@ MART_BACTERIA = "mart/weekly_bacteria_metrics"
 META_WRITES = "meta/write_log"
 META_CHECKS = "meta/checks"
 META_RESULTS_APPLIED = "meta/results_applied"
+QUARANTINE_RESULTS = "quarantine/results"
+QUARANTINE_RULES = "quarantine/constraint_violations"
+GEOGRAPHY = "reference/geo_municipalities"
+ALIASES = "reference/municipality_aliases"
+
+APPLIED_SCHEMA = "run_id string, load_id string"
 
 REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False),
                               T.StructField("row_count", T.LongType())])
@@ -67,9 +75,9 @@ class Warehouse:
         return self.spark.read.parquet(self.path(table))
 
     def stored_results(self) -> DataFrame | None:
-        if not self.exists(RAW_RESULTS):
-            return None
-        return self.read(RAW_RESULTS).select(*loads.STORED_RESULT_COLUMNS)
+        """Rows of all committed appends; what a killed run left behind is ignored."""
+        runs = committed_folders(self.spark, self.path(RAW_RESULTS), "_run")
+        return self.spark.read.schema(loads.STORED_RESULTS_SCHEMA).parquet(*runs) if runs else None
 
 
 def _run_id(run_time: datetime) -> str:
@@ -87,53 +95,75 @@ def _report(spark: SparkSession, rows: list[tuple[str, int | None]]) -> DataFram
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def pending_results(wh: Warehouse, landing_dir: str, stored: DataFrame | None) -> DataFrame:
+    """Landed rows of the loads that no committed append covered.
+
+    Loads are told apart by id, so one that lands late is still read.  An
+    append that was committed but not recorded is recognised by its stored
+    rows.  The range of pending ids reaches the scan, which skips the history
+    below it.
+    """
+    results = landed.read_results(wh.spark, landing_dir)
+    loads_landed = results.select("load_id").distinct()
+    if stored is not None:
+        covered = stored.select("load_id")
+        if wh.exists(META_RESULTS_APPLIED):
+            covered = covered.union(wh.spark.read.schema(APPLIED_SCHEMA).parquet(wh.path(META_RESULTS_APPLIED)).select("load_id"))
+        loads_landed = loads_landed.join(covered.distinct(), "load_id", "left_anti")
+    checkpoint_root(wh.spark)
+    loads_landed = loads_landed.checkpoint()
+    first, last = loads_landed.agg(F.min("load_id"), F.max("load_id")).first()
+    return results.filter(F.col("load_id").between(first, last)).join(loads_landed, "load_id", "left_semi")
+
+
 def append_results(wh: Warehouse, landing_dir: str, run_id: str) -> tuple[WriteProfile, int]:
     """Cursor-append the landed results after the stored ones.
 
-    The append goes to its own sub-folder, committed as a whole, so a failed
-    run leaves no partial rows that would move the cursor.  Returns the write
-    profile and the number of rows the table holds afterwards.
-
-    Only landed rows fetched after the window of earlier appends are read
-    (a filter on ``fetched_at`` pushed into the scan), so a run's scan grows
-    with what landed since the last run, not with the landed history.  The
-    window's end is fixed before the load, and recorded only after the rows
-    are committed: a run that fails in between is redone by the next one,
-    whose cursor drops what was already stored.  The same record keeps the
-    greatest stored sampling time, so the next run finds its cursor without
-    reading the stored rows.
+    The append goes to its own sub-folder and counts once that is committed as
+    a whole.  The cursor is the greatest stored sampling time, read from the
+    stored rows themselves.  A run that dies before its commit leaves nothing;
+    one that dies after it has stored its loads, which the next run sees.
+
+    Rows without a valid sampling time go to ``quarantine/results``.  Returns
+    the write profile, whose ``extra`` counts landed, rejected and dropped
+    rows, and the number of rows the table holds afterwards.
     """
     stored = wh.stored_results()
     before = stored.count() if stored is not None else 0
-    fetched = F.col("fetched_at")
-
-    def instant(micros: int) -> Column:
-        return F.timestamp_micros(F.lit(micros).cast("bigint"))
-
-    pending = landed.read_results(wh.spark, landing_dir)
-    cursor = None
-    if wh.exists(META_RESULTS_APPLIED):
-        applied = wh.read(META_RESULTS_APPLIED)
-        kept = F.max("max_taken_micros") if "max_taken_micros" in applied.columns else F.lit(None)
-        done, cursor = applied.select(F.max("max_fetched_micros"), kept).first()
-        if done is not None:
-            pending = pending.filter(fetched > instant(done))
-    until = pending.select(F.unix_micros(F.max(fetched))).first()[0]
-    if until is not None:
-        pending = pending.filter(fetched <= instant(until))
-    new = loads.ingest_results(pending, stored, stored_max_micros=cursor)
-    out = f"{wh.path(RAW_RESULTS)}/_run={run_id}"
-    profile = write_observed(new, "results", out)
-    if until is not None:
-        latest = wh.spark.read.parquet(out).select(F.unix_micros(F.max("taken_at"))).first()[0]
-        reached = max((m for m in (cursor, latest) if m is not None), default=None)
-        wh.spark.createDataFrame(
-            [(run_id, until, reached)],
-            "run_id string, max_fetched_micros bigint, max_taken_micros bigint") \
-            .write.mode("append").parquet(wh.path(META_RESULTS_APPLIED))
+    pending = pending_results(wh, landing_dir, stored)
+    decisions, _ = loads.result_decisions(pending, stored, classify_dropped=False)
+    seen = Observation(f"decisions_{run_id}")
+    decisions = decisions.observe(seen, F.count(F.lit(1)).alias("landed"), *[
+        F.count_if(F.col("_decision") == d).alias(d) for d in (cursor.REJECTED, cursor.DROPPED)])
+    rejected = pending.filter(parse_instant(F.col("taken_at")).isNull()).withColumn("reason", F.lit("taken_at is no instant"))
+    rejected.write.parquet(f"{wh.path(QUARANTINE_RESULTS)}/_run={run_id}")
+    profile = write_observed(loads.stored_rows(decisions), "results", f"{wh.path(RAW_RESULTS)}/_run={run_id}")
+    profile.extra = seen.get
+    (pending.select(F.lit(run_id).alias("run_id"), "load_id").distinct()
+     .write.mode("append").parquet(wh.path(META_RESULTS_APPLIED)))
+    log.info("results append %s: %s", run_id, profile.extra)
     return profile, before + (profile.row_count or 0)
 
 
+def write_geography(wh: Warehouse, landing_dir: str) -> DataFrame:
+    """Replace the geography table if municipalities are unique and present."""
+    geography = landed.read_geography(wh.spark, landing_dir).select(*landed.GEOGRAPHY_COLUMNS)
+    return _replace_checked(wh, geography, GEOGRAPHY, unique=["municipality"], not_null=["municipality"])
+
+
+def write_aliases(wh: Warehouse, landing_dir: str) -> DataFrame:
+    """Replace the alias table if its names are unique and present."""
+    return _replace_checked(wh, landed.read_aliases(wh.spark, landing_dir), ALIASES,
+                            unique=["source_name"], not_null=["source_name", "canonical_name"])
+
+
+def _replace_checked(wh: Warehouse, table: DataFrame, name: str, **rules: list[str]) -> DataFrame:
+    report = check_constraints(table, name.rpartition("/")[2], **rules)
+    require_no_violations(report, f"{wh.path(QUARANTINE_RULES)}/{uuid.uuid4().hex}")
+    table.write.mode("overwrite").parquet(wh.path(name))
+    return wh.spark.read.schema(table.schema).parquet(wh.path(name))
+
+
 def write_profiles_layer(wh: Warehouse, landing_dir: str) -> list[WriteProfile]:
     """Versioned profiles and their classification child table."""
     nested = loads.profile_versions_nested(landed.read_profiles(wh.spark, landing_dir))

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from shoreline.functions.exprs import parse_instant
 from shoreline.operators import cursor, versioning
 from shoreline.operators.nested import flatten_structs, unnest_child
-from shoreline.sources.landed import PROFILE_CONTENT_COLUMNS, RESULT_RECORD_COLUMNS
+from shoreline.sources.landed import PROFILE_CONTENT_COLUMNS, RESULT_RECORD_COLUMNS, RESULTS_SCHEMA
 
 STORED_RESULT_COLUMNS = [
     "load_id", "waters_id", "taken_at", "algal_id", "escherichia_coli_assess_id",
@@ -25,18 +25,27 @@ STORED_RESULT_COLUMNS = [
     "_row_id",
 ]
 
+_LANDED_TYPES = {f.name: f.dataType for f in RESULTS_SCHEMA.fields}
+STORED_RESULTS_SCHEMA = T.StructType([
+    T.StructField(c, {**_LANDED_TYPES, "taken_at": T.TimestampType(), "_row_id": T.StringType()}[c])
+    for c in STORED_RESULT_COLUMNS])
+
 
 def result_decisions(landed: DataFrame, stored: DataFrame | None = None,
                      initial: datetime = cursor.INITIAL_CURSOR,
                      classify_dropped: bool = True,
-                     stored_max_micros: int | None = None) -> tuple[DataFrame, DataFrame]:
+                     by_load: bool = False) -> tuple[DataFrame, DataFrame]:
     """Per landed result row: parsed ``_instant``, batch ``_seq``, ``_cursor``
-    and ``_decision``; plus the per-batch cursor summary."""
+    and ``_decision``; plus the per-batch cursor summary.
+
+    With ``by_load`` the stored rows keep their place among the loads, whose
+    ids sort by time, so loads may arrive in parts or out of order.
+    """
     return cursor.cursor_decisions(
-        landed, batch_col="load_id", order_col="fetched_at",
+        landed, batch_col="load_id", order_col="load_id" if by_load else "fetched_at",
         instant=parse_instant(F.col("taken_at")), record_cols=RESULT_RECORD_COLUMNS,
         stored=stored, stored_instant_col="taken_at", stored_hash_col="_row_id",
-        initial=initial, classify_dropped=classify_dropped, stored_max_micros=stored_max_micros)
+        initial=initial, classify_dropped=classify_dropped, stored_batch_col="load_id" if by_load else None)
 
 
 def stored_rows(decisions: DataFrame) -> DataFrame:
@@ -52,12 +61,9 @@ def stored_rows(decisions: DataFrame) -> DataFrame:
 
 
 def ingest_results(landed: DataFrame, stored: DataFrame | None = None,
-                   initial: datetime = cursor.INITIAL_CURSOR,
-                   stored_max_micros: int | None = None) -> DataFrame:
-    """Result rows a cursor load of ``landed`` appends after ``stored``
-    (whose greatest sampling time, when known, is ``stored_max_micros``)."""
-    decisions, _ = result_decisions(landed, stored, initial, classify_dropped=False,
-                                    stored_max_micros=stored_max_micros)
+                   initial: datetime = cursor.INITIAL_CURSOR) -> DataFrame:
+    """Result rows a cursor load of ``landed`` appends after ``stored``."""
+    decisions, _ = result_decisions(landed, stored, initial, classify_dropped=False)
     return stored_rows(decisions)
 
 

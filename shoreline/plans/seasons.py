@@ -78,35 +78,3 @@ def effective_season_bounds(site_weeks: DataFrame, low: float = 0.1, high: float
         F.max(F.when(F.col("n_fails") > 0, F.col("sample_week"))).alias("last_fail"))
     return _bounds_from(per_group)
 
-
-def approx_season_bounds(site_weeks: DataFrame, low: float = 0.1, high: float = 0.9,
-                         copies: int = 20_000, accuracy: int = 10_000) -> DataFrame:
-    """Season bounds from ``percentile_approx`` sketches of the week values.
-
-    ``percentile_approx`` has no weight argument, so each (group, week) row
-    of the histogram is expanded to ``ceil(n / unit)`` rows, where
-    ``unit = max(1, floor(total / copies))``: a group never expands beyond
-    about ``copies + 54`` rows however many samples it has, and the rounding
-    moves any rank by at most 54 units, under 0.3 % of the group's samples
-    with the defaults.  The sketch adds at most ``1 / accuracy``.
-    """
-    keys = [REGION, WATER_TYPE]
-    hist = week_histogram(site_weeks).filter(F.col("n_observed") > 0)
-    events = hist.groupBy(*keys).agg(
-        F.sum("n_observed").alias("n_samples"),
-        F.max(F.when(F.col("n_blooms") > 0, F.col("sample_week"))).alias("last_bloom"),
-        F.max(F.when(F.col("n_fails") > 0, F.col("sample_week"))).alias("last_fail"))
-    unit = F.greatest(F.lit(1), F.floor(F.col("n_samples") / F.lit(copies)))
-    scaled = (hist.join(events.select(*[F.col(k).alias(f"_{k}") for k in keys], "n_samples"),
-                        [hist[k].eqNullSafe(F.col(f"_{k}")) for k in keys])
-              .withColumn("_copies", F.ceil(F.col("n_observed") / unit).cast("int")))
-    expanded = scaled.select(*keys, "sample_week",
-                             F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_one"))
-    sketch = expanded.groupBy(*keys).agg(
-        F.percentile_approx("sample_week", [low, high], accuracy).alias("_p"))
-    per_group = events.join(
-        sketch.select(*[F.col(k).alias(f"_{k}") for k in keys], "_p"),
-        [events[k].eqNullSafe(F.col(f"_{k}")) for k in keys]).select(
-        *keys, "n_samples", "last_bloom", "last_fail",
-        F.col("_p")[0].cast("int").alias("p10"), F.col("_p")[1].cast("int").alias("p90"))
-    return _bounds_from(per_group)

@@ -88,10 +88,9 @@ def latest_sample_per_site(fact: DataFrame, dim: DataFrame) -> DataFrame:
     ``max_by`` has a partial phase, so even a site holding a large share of
     all samples is reduced map-side before the shuffle.
     """
-    sites = dim.select("id").distinct()
-    latest = fact.join(sites, "id", "left_semi").groupBy("id").agg(
+    latest = fact.groupBy("id").agg(
         F.max_by(F.struct(*LATEST_SAMPLE_COLUMNS), F.col("taken_at")).alias("_s"))
-    return latest.select("id", *[F.col("_s")[c].alias(c) for c in LATEST_SAMPLE_COLUMNS])
+    return latest.join(dim.select("id"), "id", "left_semi").select("id", *[F.col("_s")[c].alias(c) for c in LATEST_SAMPLE_COLUMNS])
 
 
 def site_year_summary(site_weeks: DataFrame) -> DataFrame:

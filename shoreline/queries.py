@@ -19,6 +19,7 @@ from shoreline.plans import audits, feeds, jobs, loads, marts, seasons, serving,
 from shoreline.session import checkpoint_root, new_run_dir
 from shoreline.sources import feeds as feeds_source
 from shoreline.sources import landed
+from shoreline.streaming import results as streams
 
 
 # ---------------------------------------------------------------- raw layer
@@ -82,7 +83,12 @@ def effective_season_bounds(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def approx_season_bounds(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return seasons.approx_season_bounds(_site_weeks(spark, landing_dir))
+    """Season bounds for very long histories.
+
+    The exact percentiles come from a histogram of at most 54 weeks per group,
+    whatever the number of samples, so no sketch is cheaper.
+    """
+    return effective_season_bounds(spark, landing_dir)
 
 
 def weekly_bacteria_metrics(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -118,18 +124,13 @@ def in_season_share(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- serving
 
 def kpi_summary(spark: SparkSession, landing_dir: str, as_of: date | None = None) -> DataFrame:
-    """Headline figures for the year of ``as_of``.
+    """Headline figures for the calendar year of ``as_of`` (default: today).
 
-    Without ``as_of`` the figures describe the calendar year of the latest
-    stored sample, so that the dashboard shows the latest season with data
-    even when loads lag behind the calendar.
+    Only that year's samples are aggregated.
     """
-    stats = _site_stats(spark, landing_dir)
-    site_weeks = _site_weeks(spark, landing_dir, stats)
-    if as_of is None:
-        latest = stats.select(F.make_date(F.max("sample_year"), F.lit(1), F.lit(1))).scalar()
-        return serving.kpi_summary(site_weeks, latest)
-    return serving.kpi_summary(site_weeks, as_of)
+    as_of = as_of or date.today()
+    fact = fact_water_samples(spark, landing_dir).filter(F.col("sample_year") == as_of.year)
+    return serving.kpi_summary(_site_weeks(spark, landing_dir, seasons.site_week_stats(fact)), as_of)
 
 
 def kpi_by_year(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -215,17 +216,15 @@ def constraint_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def load_geography_seed(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The geography master with the six columns the models use."""
-    return landed.read_geography(spark, landing_dir).select(*landed.GEOGRAPHY_COLUMNS)
+    """Replace the stored geography master, keeping the six columns the models use."""
+    warehouse = jobs.Warehouse(spark, new_run_dir(spark, "geography"))
+    return jobs.write_geography(warehouse, landing_dir)
 
 
 def load_municipality_aliases(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The alias table, refused with a report if its key or not-null rules break."""
-    aliases = landed.read_aliases(spark, landing_dir)
-    quality.require_no_violations(quality.check_constraints(
-        aliases, "municipality_aliases", unique=["source_name"],
-        not_null=["source_name", "canonical_name"]))
-    return aliases
+    """Replace the stored alias table, unless its key or not-null rules are broken."""
+    warehouse = jobs.Warehouse(spark, new_run_dir(spark, "aliases"))
+    return jobs.write_aliases(warehouse, landing_dir)
 
 
 # ---------------------------------------------------------------- dimension reports
@@ -346,3 +345,35 @@ def model_write_profiles(spark: SparkSession, landing_dir: str,
                          run_time: datetime | None = None) -> DataFrame:
     return jobs.run_model_writes(spark, landing_dir, new_run_dir(spark, "model_writes"),
                                  run_time or datetime.now(timezone.utc))
+
+
+# ---------------------------------------------------------------- streams
+# Each streams everything landed so far into a fresh run folder.  A restart
+# with the same folders continues where the checkpoint ends.
+
+def _stream_results(spark: SparkSession, landing_dir: str, with_fact: bool) -> str:
+    run = new_run_dir(spark, "stream")
+    streams.start_results_append(
+        spark, landed.table_path(landing_dir, "water_results") + "*", f"{run}/results",  # a file or a folder
+        f"{checkpoint_root(spark)}/{run.rpartition('/')[2]}/results",
+        fact_dir=f"{run}/fact" if with_fact else None).awaitTermination()
+    return run
+
+
+def stream_results_append(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored results as the streaming load leaves them."""
+    return streams.read_batches(spark, f"{_stream_results(spark, landing_dir, with_fact=False)}/results")
+
+
+def stream_fact_samples(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The sample fact as the streaming load leaves it."""
+    return streams.read_batches(spark, f"{_stream_results(spark, landing_dir, with_fact=True)}/fact")
+
+
+def stream_weekly_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Weekly counts per region and water type, kept up to date by a stream over the sample fact."""
+    run = _stream_results(spark, landing_dir, with_fact=True)
+    dim_bathing_waters(spark, landing_dir).write.parquet(f"{run}/sites")
+    streams.start_weekly_counts(spark, f"{run}/fact", spark.read.parquet(f"{run}/sites"), f"{run}/site_weeks",
+                                f"{checkpoint_root(spark)}/{run.rpartition('/')[2]}/weekly_counts").awaitTermination()
+    return streams.weekly_counts_from_state(spark.read.parquet(f"{run}/site_weeks"))

@@ -64,6 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"{warehouse_root(spark)}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext

@@ -2,8 +2,8 @@
 
 Responses are landed as text, one row per HTTP response.  Bodies are parsed
 with declared schemas by ``from_json`` inside the scan stage; validity is
-checked with ``try_parse_json``, so a truncated body becomes NULL instead of
-failing the job.
+checked separately, so a truncated body is reported instead of failing the
+job.
 """
 
 from __future__ import annotations
@@ -41,8 +41,15 @@ FORECAST_BODY_TYPE = T.StructType([
 
 
 def is_valid_json(body: Column) -> Column:
-    """True when the text parses as JSON."""
-    return body.isNotNull() & F.try_parse_json(body).isNotNull()
+    """True when the text is exactly one JSON value; repeated keys are allowed.
+
+    Spark's parsers stop after the first complete value.  Inside a list the
+    text must therefore be the only element, and inside an object the only
+    member: no text that ends its value early passes both.
+    """
+    in_list = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}"))) == F.array(F.lit("v"))
+    return F.coalesce(in_list & in_object, F.lit(False))
 
 
 def successful(responses: DataFrame, feed: str) -> DataFrame:
@@ -72,24 +79,25 @@ def site_list_raw_records(responses: DataFrame) -> DataFrame:
         F.posexplode(F.from_json("body", T.ArrayType(T.StringType()))).alias("list_idx", "record"))
 
 
-def json_field_paths(records: DataFrame, json_col: str, keep: list[str],
-                     max_depth: int = 5) -> DataFrame:
+def json_field_paths(records: DataFrame, json_col: str, keep: list[str]) -> DataFrame:
     """One row per field path present in each JSON object of ``json_col``.
 
     Paths join keys with dots; a key whose value is null is present, and an
-    object counts as well as its members (down to ``max_depth`` levels).
-    Each level is a ``from_json`` into a string map and an ``explode``, so
-    the walk is row-local.
+    object counts as well as its members, at any depth.  Each level is a
+    ``from_json`` into a string map and an ``explode``, so the walk is
+    row-local; it ends at the first level without members.
     """
     as_map = T.MapType(T.StringType(), T.StringType())
     level = records.select(*keep, F.explode(F.from_json(json_col, as_map)).alias("field_path", "_v"))
     out = level
-    for _ in range(1, max_depth):
-        level = level.filter(F.ltrim("_v").startswith("{")).select(
+    while True:
+        level = level.filter(F.ltrim("_v").startswith("{"))
+        if level.isEmpty():
+            return out.drop("_v")
+        level = level.select(
             *keep, "field_path", F.explode(F.from_json("_v", as_map)).alias("_k", "_v2")).select(
             *keep, F.concat_ws(".", "field_path", "_k").alias("field_path"), F.col("_v2").alias("_v"))
         out = out.unionByName(level)
-    return out.drop("_v")
 
 
 def forecast_records(responses: DataFrame) -> DataFrame:

@@ -125,9 +125,3 @@ def read_geography(spark: SparkSession, landing_dir: str) -> DataFrame:
 def read_aliases(spark: SparkSession, landing_dir: str) -> DataFrame:
     return scan_table(spark, table_path(landing_dir, "municipality_aliases"), ALIASES_SCHEMA)
 
-
-def scan_csv_seed(spark: SparkSession, path: str, schema: T.StructType,
-                  columns: list[str] | None = None) -> DataFrame:
-    """Read a headed CSV seed with a declared schema, keeping ``columns``."""
-    df = spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
-    return df.select(*columns) if columns else df

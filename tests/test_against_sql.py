@@ -1,5 +1,7 @@
 """Every query equals its DuckDB restatement, on the small and the odd tables."""
 
+from datetime import date
+
 import pytest
 
 from shoreline import duckdb_sql as sql
@@ -17,7 +19,6 @@ CASES = {
     "weekly_bloom_metrics": sql.WEEKLY_BLOOM_METRICS_SQL,
     "weekly_counts_unfiltered": sql.WEEKLY_COUNTS_UNFILTERED_SQL,
     "in_season_share": sql.IN_SEASON_SHARE_SQL,
-    "kpi_summary": sql.KPI_SUMMARY_SQL,
     "kpi_by_year": sql.KPI_BY_YEAR_SQL,
     "bloom_heatmap_data": sql.BLOOM_HEATMAP_SQL,
     "bacteria_heatmap_data": sql.BACTERIA_HEATMAP_SQL,
@@ -79,6 +80,17 @@ def test_query_matches_sql(spark, name, scale):
     assert_same(df, CASES[name], landing, drop=("_row_id", "_parent_id"))
 
 
+def test_kpi_summary_of_the_latest_year(spark):
+    landing = data_dir("sf0.001")
+    assert_same(q.kpi_summary(spark, landing, date(2026, 8, 31)), sql.KPI_SUMMARY_SQL, landing)
+
+
+@pytest.mark.parametrize("name,statement", [("stream_results_append", sql.STORED_RESULTS_SQL), ("stream_weekly_counts", sql.WEEKLY_COUNTS_UNFILTERED_SQL)])
+def test_streams_equal_the_batch_results(spark, name, statement):
+    landing = data_dir("sf0.001")
+    assert_same(getattr(q, name)(spark, landing), statement, landing, drop=("_row_id",))
+
+
 def test_profile_versions_as_of_an_instant(spark):
     landing = data_dir("sf0.001")
     from datetime import datetime, timezone

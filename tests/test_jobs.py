@@ -1,8 +1,13 @@
 """Scheduled runs write every layer, report true counts and rerun cleanly."""
 
+import os
 from datetime import datetime, timezone
 
+import pytest
+
+from builders import results
 from shoreline import queries as q
+from shoreline.operators.quality import ConstraintViolation
 from shoreline.plans import jobs
 from support import data_dir
 
@@ -67,29 +72,56 @@ def test_a_failing_feed_does_not_block_the_others(spark, tmp_path):
     assert report["results"] == q.ingest_results(spark, landing).count()
 
 
-def test_daily_runs_read_only_newly_landed_results(spark, tmp_path):
-    from pyspark.sql import functions as F
-    from shoreline.sources import landed as landed_tables
-    landing = data_dir("sf0.001")
-    full = landed_tables.read_results(spark, landing)
-    cut = full.select(F.percentile_approx("fetched_at", 0.5)).first()[0]
-    early = str(tmp_path / "early")
-    import os
-    os.makedirs(early)
-    full.filter(F.col("fetched_at") < cut).write.parquet(os.path.join(early, "water_results.parquet"))
-    for name in ("water_profiles", "feed_responses", "geo_municipalities", "municipality_aliases"):
-        os.symlink(os.path.join(landing, f"{name}.parquet"), os.path.join(early, f"{name}.parquet"))
+def _append(spark, wh, landing, run):
+    return jobs.append_results(jobs.Warehouse(spark, wh), landing, run)
+
+
+def _land(rows, folder):
+    rows.write.mode("append").parquet(f"{folder}/water_results.parquet")
+    return str(folder)
+
+
+def _stored(spark, wh):
+    return sorted((r.load_id, r.taken_at.day) for r in jobs.Warehouse(spark, wh).stored_results().collect())
+
+
+def test_a_late_landed_load_and_reruns_store_each_load_once(spark, tmp_path):
     wh = str(tmp_path / "wh")
-    first = counts(jobs.run_daily_refresh(spark, early, wh, RUN))
-    assert first["results"] == q.ingest_results(spark, early).count()
-    second = counts(jobs.run_daily_refresh(spark, landing, wh, RUN))
-    third = counts(jobs.run_daily_refresh(spark, landing, wh, RUN))
-    w = jobs.Warehouse(spark, wh)
-    applied = w.read(jobs.META_RESULTS_APPLIED).collect()
-    assert len(applied) == 2
-    stored_max = w.read(jobs.RAW_RESULTS).select(F.unix_micros(F.max("taken_at"))).first()[0]
-    assert max(r.max_taken_micros for r in applied) == stored_max
-    one_shot = q.ingest_results(spark, landing)
-    stored = w.read(jobs.RAW_RESULTS).select(*one_shot.columns)
-    assert second["results"] == third["results"] == one_shot.count()
-    assert stored.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(stored).count() == 0
+    sample = lambda load, day: {"load_id": load, "taken_at": f"2024-06-{day:02d}T08:00:00Z"}
+    landing = _land(results(spark, [sample("1", 1), sample("3", 3), {"load_id": "3", "taken_at": "soon"}]), tmp_path / "in")
+    first, _ = _append(spark, wh, landing, "a")
+    assert first.extra == {"landed": 3, "rejected": 1, "dropped": 0}
+    _land(results(spark, [sample("2", 9), sample("2", 2)]), landing)  # fetched before load 3, landed after it
+    second, total = _append(spark, wh, landing, "b")
+    assert (second.extra["landed"], second.extra["dropped"], total) == (2, 1, 3)
+    assert _append(spark, wh, landing, "c")[1] == 3
+    assert _stored(spark, wh) == [("1", 1), ("2", 9), ("3", 3)]
+    rejected = spark.read.parquet(f"{wh}/{jobs.QUARANTINE_RESULTS}")
+    assert [(r.taken_at, r.reason) for r in rejected.collect()] == [("soon", "taken_at is no instant")]
+
+
+def test_an_append_that_died_before_or_after_its_commit(spark, tmp_path, monkeypatch):
+    wh = str(tmp_path / "wh")
+    landing = _land(results(spark, [{"load_id": "1", "taken_at": "2024-06-01T08:00:00Z"}]), tmp_path / "in")
+    os.makedirs(f"{wh}/{jobs.RAW_RESULTS}/_run=killed")
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "META_RESULTS_APPLIED", "meta/\0")  # no such name: the record can't be written
+        with pytest.raises(Exception):
+            _append(spark, wh, landing, "a")
+    assert _stored(spark, wh) == [("1", 1)]
+    assert _append(spark, wh, landing, "b")[1] == 1
+    assert _stored(spark, wh) == [("1", 1)]
+
+
+def test_reference_tables_are_written_only_if_their_rules_hold(spark, tmp_path):
+    landing = tmp_path / "in"
+    alias = lambda *names: spark.createDataFrame([(n, "Town") for n in names], "source_name string, canonical_name string")
+    alias("a", "b").write.parquet(f"{landing}/municipality_aliases.parquet")
+    wh = jobs.Warehouse(spark, str(tmp_path / "wh"))
+    assert jobs.write_aliases(wh, str(landing)).count() == 2
+    alias("c", "c").write.mode("overwrite").parquet(f"{landing}/municipality_aliases.parquet")
+    with pytest.raises(ConstraintViolation):
+        jobs.write_aliases(wh, str(landing))
+    assert sorted(r.source_name for r in wh.read(jobs.ALIASES).collect()) == ["a", "b"]
+    report = spark.read.option("recursiveFileLookup", True).parquet(wh.path(jobs.QUARANTINE_RULES)).collect()
+    assert [(r.column_name, r.rule, r.value, r.n_rows) for r in report] == [("source_name", "unique", "c", 2)]

@@ -210,7 +210,7 @@ def test_kpi_without_samples_in_the_year(spark):
         (0, 0, None, None)
 
 
-def test_constraint_report_and_refusal(spark):
+def test_constraint_report_and_refusal(spark, tmp_path):
     aliases = spark.createDataFrame([("a", "A"), ("a", "B"), (None, "C"), ("d", None)],
                                     "source_name string, canonical_name string")
     report = check_constraints(aliases, "aliases", unique=["source_name"],
@@ -219,7 +219,7 @@ def test_constraint_report_and_refusal(spark):
     assert got == [("canonical_name", "not_null", None, 1), ("source_name", "not_null", None, 1),
                    ("source_name", "unique", "a", 2)]
     with pytest.raises(ConstraintViolation):
-        require_no_violations(check_constraints(aliases, "aliases", unique=["source_name"]))
+        require_no_violations(check_constraints(aliases, "aliases", unique=["source_name"]), str(tmp_path / "report"))
 
 
 def _week(i):

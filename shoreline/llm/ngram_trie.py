@@ -48,25 +48,26 @@ class Level(NamedTuple):
     def size(self) -> int:
         return int(self.start[-1])
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Places of sorted ``keys`` on this level, -1 for unknown ones."""
+    def find(self, keys: np.ndarray, *names: str) -> tuple[np.ndarray, ...]:
+        """Places of sorted ``keys`` on this level, -1 for unknown ones, and the named values there (NaN)."""
         places = np.full(len(keys), -1, np.int64)
+        values = [np.full(len(keys), np.nan) for _ in names]
         bounds = [*np.searchsorted(keys, self.first), len(keys)]
         for path, start, at, to in zip(self.paths, self.start, bounds, bounds[1:]):
             if at < to:
-                found = elias_fano.find(_segment(path), keys[at:to])
-                places[at:to] = np.where(found >= 0, found + start, -1)
-        return places
-
-    def values(self, name: str, places: np.ndarray, missing: float) -> np.ndarray:
-        """The values at ``places``, ``missing`` where the place is -1."""
-        order = np.argsort(places, kind="stable")
-        ordered, result = places[order], np.full(len(places), missing, np.float64)
-        bounds = np.searchsorted(ordered, self.start)
-        for path, start, at, to in zip(self.paths, self.start, bounds, bounds[1:]):
-            if at < to:
-                result[order[at:to]] = _segment(path)[name][ordered[at:to] - start]
-        return result
+                segment = _segment(path)
+                found = elias_fano.find(segment, keys[at:to])
+                known = np.flatnonzero(found >= 0)
+                places[at + known] = found[known] + start
+                for name, value in zip(names, values):
+                    value[at + known] = segment[name][found[known]]
+        return places, *values
+
+    def at(self, places: np.ndarray, name: str) -> np.ndarray:
+        """The named values at sorted ``places``."""
+        bounds = np.searchsorted(places, self.start)
+        parts = zip(self.paths, self.start, bounds, bounds[1:])
+        return np.concatenate([_segment(path)[name][places[at:to] - start] for path, start, at, to in parts])
 
 
 def _write(entries: DataFrame, folder: str) -> Level:
@@ -94,52 +95,68 @@ def _unsigned(keys: np.ndarray) -> np.ndarray:
     return keys.astype(np.int64).view(np.uint64) ^ np.uint64(1 << 63)
 
 
+class Tokens(NamedTuple):
+    """Texts one after the other, each with an END before and after it."""
+
+    hashes: np.ndarray
+    position: np.ndarray  # in its text; 0 is the END before it
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray]) -> Tokens:
+        lengths = np.array([len(h) + 2 for h in texts])
+        position = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        return cls(np.concatenate([x for h in texts for x in ([END], h, [END])]).astype(np.int64), position)
+
+
 class Model(NamedTuple):
-    levels: list[Level]  # words first; with "count" there and "code" after
+    levels: list[Level]  # words first, with "count"; then also with "code"
     backoffs: list[Level]  # per context length, what the discounts leave for shorter contexts, as "left"
     train_tokens: int
 
-    def _places(self, hashes: list[np.ndarray], levels: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Tokens of the texts in one row, whether each is a start, and each n-gram's place per level."""
-        tokens = np.concatenate([x for h in hashes for x in ([END], h, [END])]).astype(np.int64)
-        lengths = np.array([len(h) + 2 for h in hashes])
-        position = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        distinct, where = np.unique(tokens, return_inverse=True)
-        places = [self.levels[0].find(_unsigned(distinct))[where]]
-        for n in range(1, levels):
-            places.append(_look_up(self.levels[n], self._keys(places, position, n)))
-        return tokens, position, places
-
-    def _keys(self, places: list[np.ndarray], position: np.ndarray, n: int) -> np.ndarray:
-        """Keys on level ``n`` of the n-grams that end at each token, -1 where there is none."""
-        context = np.concatenate([[-1], places[n - 1][:-1]])
-        known = (context >= 0) & (places[0] >= 0) & (position >= n)
-        return np.where(known, context * self.levels[0].size + places[0], -1)
-
-    def score(self, hashes: list[np.ndarray]) -> dict[str, np.ndarray]:
+    def ngrams(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per level, for the n-gram that ends at each token: its count or code, its place, and what it leaves as a context."""
+        words = place = None
+        for n, level in enumerate(self.levels):
+            keys = self.keys(words, place, tokens.position, n) if n else tokens.hashes
+            distinct, where = np.unique(keys, return_inverse=True)
+            found, value = level.find(_unsigned(distinct), "code" if n else "count")
+            left = np.ones(len(found))
+            if n < len(self.backoffs):
+                known = np.flatnonzero(found >= 0)
+                left[known] = np.nan_to_num(self.backoffs[n].find(_unsigned(found[known]), "left")[1], nan=1)
+            place = found[where]
+            words = place if n == 0 else words
+            yield value[where], place, left[where]
+
+    def keys(self, words: np.ndarray, context: np.ndarray, position: np.ndarray, n: int) -> np.ndarray:
+        """Keys on level ``n`` of the n-grams that end at each token, -1 where a part is unknown or missing."""
+        before = _previous(context, -1)
+        return np.where((before >= 0) & (words >= 0) & (position >= n), before * self.levels[0].size + words, -1)
+
+    def chances(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: its count, and its chance by words alone and after its context."""
+        for n, (value, _, left) in enumerate(self.ngrams(tokens)):
+            if n:
+                shorter = np.where(tokens.position >= n, _previous(context_left, 1), 1) * chance
+                chance = np.nan_to_num(10 ** (-value / STEPS), nan=0) + shorter
+            else:
+                count = np.nan_to_num(value, nan=0)
+                chance = alone = (count + SMOOTHING) / (self.train_tokens + SMOOTHING * (self.levels[0].size + 1))
+            context_left = left
+        return count, alone, chance
+
+    def score(self, texts: list[np.ndarray]) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and log10 probability by words alone and by the model."""
-        _, position, places = self._places(hashes, len(self.levels))
-        words = self.levels[0]
-        count = words.values("count", places[0], 0)
-        chance = base = (count + SMOOTHING) / (self.train_tokens + SMOOTHING * (words.size + 1))
-        for n, backoff in enumerate(self.backoffs, 1):
-            context = np.concatenate([[-1], places[n - 1][:-1]])
-            context = np.where(position >= n, context, -1)
-            left = _look_up(backoff, context, "left", 1)
-            code = self.levels[n].values("code", places[n], np.inf)
-            chance = 10 ** (-code / STEPS) + left * chance
-        counted = position > 0  # not the starts
-        starts = np.flatnonzero(~counted)
-        total = lambda x: np.add.reduceat(np.where(counted, x, 0), starts)
+        tokens = Tokens.of(texts)
+        count, alone, chance = self.chances(tokens)
+        counted = tokens.position > 0
+        total = lambda x: np.add.reduceat(np.where(counted, x, 0), np.flatnonzero(~counted))
         return {"n_tokens": total(1), "n_known": total(count > 0).astype(np.int64),
-                "base_score": total(np.log10(base)), "score": total(np.log10(chance))}
+                "base_score": total(np.log10(alone)), "score": total(np.log10(chance))}
 
 
-def _look_up(level: Level, keys: np.ndarray, name: str | None = None, missing: float = -1) -> np.ndarray:
-    """Places of ``keys`` (below 0: none) in any order, or their values."""
-    distinct, where = np.unique(keys, return_inverse=True)
-    places = level.find(_unsigned(distinct))
-    return (level.values(name, places, missing) if name else places)[where]
+def _previous(values: np.ndarray, first: float) -> np.ndarray:
+    return np.concatenate([[first], values[:-1]]).astype(values.dtype)
 
 
 def _hashed(docs: DataFrame, text: str, *columns) -> DataFrame:
@@ -165,13 +182,15 @@ def train(docs: DataFrame, text: str = "text", order: int = 2, min_count: int =
     def counts(n: int, model: Model) -> DataFrame:
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                hashes = list(batch["hashes"])
+                if not len(batch):
+                    continue
+                tokens = Tokens.of(list(batch["hashes"]))
                 if n:
-                    _, position, places = model._places(hashes, n)
-                    keys = model._keys(places, position, n)
+                    places = [place for _, place, _ in model.ngrams(tokens)]
+                    keys = model.keys(places[0], places[-1], tokens.position, n)
                     keys = keys[keys >= 0]
                 else:
-                    keys = np.concatenate([x for h in hashes for x in (h, [END])]).astype(np.int64)
+                    keys = tokens.hashes[tokens.position > 0]
                 key, times = np.unique(keys, return_counts=True)
                 yield pd.DataFrame({"key": key, "n": times})
 
@@ -184,8 +203,8 @@ def train(docs: DataFrame, text: str = "text", order: int = 2, min_count: int =
 
         def quantise(batches: Iterator[pd.DataFrame], upper: Level = upper) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                of_context = upper.values("count", batch["key"].to_numpy() // words.size, 1)
-                code = np.ceil(-np.log10((batch["n"] - DISCOUNT) / of_context) * STEPS)
+                contexts, where = np.unique(batch["key"].to_numpy() // words.size, return_inverse=True)
+                code = np.ceil(-np.log10((batch["n"] - DISCOUNT) / upper.at(contexts, "count")[where]) * STEPS)
                 yield pd.DataFrame({"key": batch["key"], "code": code.astype(np.int16), "count": batch["n"]})
 
         repeated = counts(n, model).filter(F.col("n") >= min_count)

@@ -25,5 +25,6 @@ def word_count(text: Column) -> Column:
 
 def word_hashes(text: Column) -> Column:
     """64-bit hashes of the lower-cased words, in order."""
-    words = F.split(lower_ascii(F.coalesce(text, F.lit(""))), SPACE)
-    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
+    inner = F.btrim(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(" \t\n\v\f\r"))
+    return F.when(inner == "", F.expr("cast(array() as array<bigint>)")).otherwise(
+        F.transform(F.split(inner, SPACE), lambda w: F.xxhash64(w)))

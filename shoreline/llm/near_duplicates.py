@@ -7,7 +7,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoreline.llm.components import connected_components
 from shoreline.llm.storage import stored
@@ -97,14 +97,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     hashed = lambda rows: rows.select("key", word_hashes(F.col("text")).alias("hashes"))
     described = stored(hashed(texts).mapInPandas(describe, f"key {key_type}, n_shingles long, content binary, signature array<long>"), "signatures")
     contents = stored(described.filter("n_shingles > 0 and key is not null").groupBy("content").agg(
-        F.min("key").alias("key"), F.count("*").alias("copies"), F.any_value("signature").alias("signature")), "contents")
+        F.min("key").alias("key"), F.any_value("n_shingles").alias("size"), F.count("*").alias("copies"),
+        F.any_value("signature").alias("signature")), "contents")
 
-    posted = contents.select("key", F.explode("signature").alias("pair"))
+    posted = contents.select("key", "size", F.explode("signature").alias("pair"))
     frequency = posted.groupBy("pair").agg(F.count("*").alias("n")).filter("n > 1")
     rarest = Window.partitionBy("key").orderBy("n", "pair")
     alone = coordinates - F.count("*").over(Window.partitionBy("key"))  # pairs that no other document has come first
     postings = stored(posted.join(frequency, "pair").withColumn("place", F.row_number().over(rarest) + alone)
-                      .filter(F.col("place") <= coordinates - matches + 1).select("pair", "key"), "postings")
+                      .filter(F.col("place") <= coordinates - matches + 1).select("pair", "key", "size"), "postings")
 
     signatures = lambda name: contents.select(F.col("key").alias(name), F.col("signature").alias(f"{name}_signature"))
 
@@ -116,22 +117,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.select("a", "b"), "pairs")
-        members = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+        members = stored(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "members")
         sets = hashed(texts.join(members, "key", "left_semi").dropDuplicates(["key"]))
         return stored(_linked(pairs, stored(sets.mapInPandas(shingle, f"key {key_type}, shingles array<long>"), "sets"), percent), "links")
 
-    leader = postings.groupBy("pair").agg(F.min_by("key", F.xxhash64("key", "pair")).alias("b"), F.count("*").alias("n"))
-    led = postings.join(leader.filter("n > 1"), "pair").select(F.col("key").alias("a"), "b").filter("a != b").distinct()
+    def sizes_fit(one: str, other: str) -> Column:
+        """Sets of too different sizes can't share enough of their union."""
+        return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
+    leader = postings.groupBy("pair").agg(F.min_by(F.struct("key", "size"), F.xxhash64("key", "pair")).alias("leader"), F.count("*").alias("n"))
+    led = (postings.join(leader.filter("n > 1"), "pair").filter(sizes_fit("size", "leader.size"))
+           .select(F.col("key").alias("a"), F.col("leader.key").alias("b")).filter("a != b").distinct())
     best = Window.partitionBy("a").orderBy(F.desc("matches"), "b")
     links = confirmed(alike(led).withColumn("place", F.row_number().over(best)).filter(F.col("place") <= leaders))
     grouped = connected_components(links)
 
-    labelled = postings.join(grouped.withColumnRenamed("node", "key"), "key", "left").select("pair", "key", F.coalesce("component", "key").alias("component"))
+    labelled = postings.join(grouped.withColumnRenamed("node", "key"), "key", "left").select("pair", "key", "size", F.coalesce("component", "key").alias("component"))
     mixed = labelled.groupBy("pair").agg(F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
     labelled = labelled.join(mixed.filter("low != high").select("pair", "main"), "pair")
-    outside = labelled.filter("component != main").select("pair", F.col("key").alias("a"), F.col("component").alias("a_component"))
-    others = labelled.select("pair", F.col("key").alias("b"), F.col("component").alias("b_component"), "main")
-    rest = outside.join(others, "pair").filter("a_component != b_component and (b_component = main or a < b)").select("a", "b").distinct()
+    outside = labelled.filter("component != main").select("pair", F.col("key").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"))
+    others = labelled.select("pair", F.col("key").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"), "main")
+    rest = (outside.join(others, "pair").filter("a_component != b_component and (b_component = main or a < b)")
+            .filter(sizes_fit("a_size", "b_size")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = links.union(confirmed(alike(rest)))
     grouped = connected_components(links)
 

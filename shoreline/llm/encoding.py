@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 # Words remembered per worker; at about 250 bytes each this bounds their memory.
 MAX_WORDS = 1_000_000
@@ -25,7 +26,7 @@ class Encoder(dict):
     def __init__(self, path: str):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.by_word = False
+        self.by_word = self.folds_case = False
         if path.endswith(".model"):
             from sentencepiece import SentencePieceProcessor
             processor = SentencePieceProcessor(model_file=path)
@@ -38,6 +39,7 @@ class Encoder(dict):
             self.encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
             added = tokenizer.get_added_tokens_decoder().values()
             self.by_word = not self.encode(" \t\r\n") and not any(t.content.split() != [t.content] for t in added)
+            self.folds_case = self.encode(ascii_uppercase) == self.encode(ascii_lowercase) and not any(t.content != t.content.lower() for t in added)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MAX_WORDS:
@@ -50,7 +52,8 @@ class Encoder(dict):
         if not text:
             return b""
         if self.by_word:
-            return b"".join(map(self.__getitem__, text.encode().split()))
+            content = text.encode()  # as bytes, lower() changes A-Z only and split() knows ASCII white space only
+            return b"".join(map(self.__getitem__, (content.lower() if self.folds_case else content).split()))
         return array("I", self.encode(text)).tobytes()
 
 

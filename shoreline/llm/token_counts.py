@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, key: str
     spark = docs.sparkSession
     tokenizer = tokenizer_digest(tokenizer_path)
     encode = encoder(tokenizer_path)
-    folds = encode.by_word and encode.ids("ABC xyz") == encode.ids("abc\nxyz")
+    folds = encode.by_word and encode.folds_case
 
     def normalised(content: Column) -> Column:
         return F.trim(F.regexp_replace(lower_ascii(content), SPACE, " ")) if folds else content

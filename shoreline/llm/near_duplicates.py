@@ -43,6 +43,18 @@ def signature(shingles: np.ndarray, coordinates: int, seed: int = 0) -> np.ndarr
     return (np.arange(coordinates, dtype=np.int64) << 32) | least.astype(np.int64)
 
 
+SKETCH_LONGS = 16
+
+
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell which of 1024 buckets hold an odd number of shingles.
+
+    Two sketches differ in at most as many bits as their sets differ in shingles.
+    """
+    odd = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     side = lambda name: sets.select(F.col("key").alias(name), F.col("shingles").alias(f"{name}_set"))
@@ -71,10 +83,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     rarest ``coordinates - matches + 1`` pairs are posted: two signatures with
     enough in common must meet there.  Frequent pairs are skipped.
 
-    Within a posting, members are first compared with a leader, which joins
-    most of a large group without pairing its members.  What a posting still
-    holds outside its main component is then compared with all its members.
-    Every link is confirmed on the full sets.
+    Within a posting, members are first compared with a leader: the one whose
+    signature is the most widely shared, as that of the text that others were
+    edited from.  It joins most of a large group without pairing its members.
+    What a posting still holds outside its main component is then compared
+    with all its members; a sketch of each set rules out most of these pairs
+    where they meet, and never one that is a link.  Every link is confirmed on
+    the full sets.
 
     Returns ``key``, ``n_shingles`` and ``component_id`` (smallest key
     reachable over links, its own included).
@@ -86,8 +101,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
             rows = []
             for doc, hashes in zip(batch["key"], batch["hashes"]):
                 shingles = shingle_set(hashes, words)
-                rows.append((doc, len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(), signature(shingles, coordinates)))
-            yield pd.DataFrame(rows, columns=["key", "n_shingles", "content", "signature"])
+                rows.append((doc, len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(),
+                             signature(shingles, coordinates), odd_sketch(shingles)))
+            yield pd.DataFrame(rows, columns=["key", "n_shingles", "content", "signature", "sketch"])
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -95,17 +111,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     hashed = lambda rows: rows.select("key", word_hashes(F.col("text")).alias("hashes"))
-    described = stored(hashed(texts).mapInPandas(describe, f"key {key_type}, n_shingles long, content binary, signature array<long>"), "signatures")
+    described = stored(hashed(texts).mapInPandas(describe, f"key {key_type}, n_shingles long, content binary, signature array<long>, sketch array<long>"), "signatures")
     contents = stored(described.filter("n_shingles > 0 and key is not null").groupBy("content").agg(
         F.min("key").alias("key"), F.any_value("n_shingles").alias("size"), F.count("*").alias("copies"),
-        F.any_value("signature").alias("signature")), "contents")
+        F.any_value("signature").alias("signature"), F.any_value("sketch").alias("sketch")), "contents")
 
     posted = contents.select("key", "size", F.explode("signature").alias("pair"))
     frequency = posted.groupBy("pair").agg(F.count("*").alias("n")).filter("n > 1")
     rarest = Window.partitionBy("key").orderBy("n", "pair")
-    alone = coordinates - F.count("*").over(Window.partitionBy("key"))  # pairs that no other document has come first
+    every = Window.partitionBy("key")
+    alone = coordinates - F.count("*").over(every)  # pairs that no other document has come first
     postings = stored(posted.join(frequency, "pair").withColumn("place", F.row_number().over(rarest) + alone)
-                      .filter(F.col("place") <= coordinates - matches + 1).select("pair", "key", "size"), "postings")
+                      .withColumn("company", F.sum("n").over(every))
+                      .filter(F.col("place") <= coordinates - matches + 1).select("pair", "key", "size", "company"), "postings")
 
     signatures = lambda name: contents.select(F.col("key").alias(name), F.col("signature").alias(f"{name}_signature"))
 
@@ -125,7 +143,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         """Sets of too different sizes can't share enough of their union."""
         return 100 * F.least(one, other) >= percent * F.greatest(one, other)
 
-    leader = postings.groupBy("pair").agg(F.min_by(F.struct("key", "size"), F.xxhash64("key", "pair")).alias("leader"), F.count("*").alias("n"))
+    def may_link() -> Column:
+        """Sets differ in at least as many shingles as their sketches do in bits, which may be too many for a link."""
+        differing = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
+        return (100 + percent) * differing <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+
+    leader = postings.groupBy("pair").agg(F.max_by(F.struct("key", "size"), F.struct("company", "key")).alias("leader"), F.count("*").alias("n"))
     led = (postings.join(leader.filter("n > 1"), "pair").filter(sizes_fit("size", "leader.size"))
            .select(F.col("key").alias("a"), F.col("leader.key").alias("b")).filter("a != b").distinct())
     best = Window.partitionBy("a").orderBy(F.desc("matches"), "b")
@@ -134,11 +157,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     labelled = postings.join(grouped.withColumnRenamed("node", "key"), "key", "left").select("pair", "key", "size", F.coalesce("component", "key").alias("component"))
     mixed = labelled.groupBy("pair").agg(F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    labelled = labelled.join(mixed.filter("low != high").select("pair", "main"), "pair")
-    outside = labelled.filter("component != main").select("pair", F.col("key").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"))
-    others = labelled.select("pair", F.col("key").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"), "main")
+    labelled = (labelled.join(mixed.filter("low != high").select("pair", "main"), "pair")
+                .join(contents.select("key", "sketch"), "key"))
+    outside = labelled.filter("component != main").select("pair", F.col("key").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"),
+                                                         F.col("sketch").alias("a_sketch"))
+    others = labelled.select("pair", F.col("key").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"),
+                             F.col("sketch").alias("b_sketch"), "main")
     rest = (outside.join(others, "pair").filter("a_component != b_component and (b_component = main or a < b)")
-            .filter(sizes_fit("a_size", "b_size")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            .filter(sizes_fit("a_size", "b_size")).filter(may_link()).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = links.union(confirmed(alike(rest)))
     grouped = connected_components(links)
 

@@ -119,6 +119,16 @@ def test_near_duplicates_equal_all_pairs(spark, words):
     assert sorted(map(tuple, found.collect())) == [(i, len(s), c) for i, (s, c) in enumerate(zip(sets, component))]
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    values = np.random.default_rng(6)
+    for size, shared in ((1, 0), (40, 39), (500, 450), (5000, 100)):
+        both = values.integers(0, 2**64 - 1, 2 * size - shared, np.uint64)
+        one, other = both[:size], both[size - shared:]
+        bits = np.bitwise_count(near_duplicates.odd_sketch(one) ^ near_duplicates.odd_sketch(other)).sum()
+        assert bits <= 2 * (size - shared) and (bits > 0 or shared == 0)
+    assert not near_duplicates.odd_sketch(both[:0]).any()
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(60, 50), (50, 50), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}

@@ -46,6 +46,15 @@ def _zero(steps: np.ndarray, zeros: np.ndarray, which: np.ndarray) -> np.ndarray
     return word * WORD + at
 
 
+def _next_zero(steps: np.ndarray, zeros: np.ndarray, at: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """Positions of the ``which``-th zeros, each the first one from ``at`` on."""
+    rest = ~steps[at // WORD] >> (at % WORD).astype(np.uint64)
+    found = at + np.bitwise_count((rest & (~rest + np.uint64(1))) - np.uint64(1))
+    further = np.flatnonzero(rest == 0)  # beyond the word that holds ``at``
+    found[further] = _zero(steps, zeros, which[further])
+    return found
+
+
 def find(packed: dict[str, np.ndarray], wanted: np.ndarray) -> np.ndarray:
     """Places (from 0) of the ``wanted`` values, -1 for those that aren't there."""
     first, last, _, width = packed["head"]
@@ -53,8 +62,8 @@ def find(packed: dict[str, np.ndarray], wanted: np.ndarray) -> np.ndarray:
     found = np.full(len(wanted), -1, np.int64)
     offset = wanted[inside] - first
     step = (offset >> width).astype(np.int64)
-    before = np.where(step > 0, _zero(packed["steps"], packed["zeros"], np.maximum(step - 1, 0)) - step + 1, 0)
-    after = _zero(packed["steps"], packed["zeros"], step) - step
+    opening = np.where(step > 0, _zero(packed["steps"], packed["zeros"], np.maximum(step - 1, 0)), -1)
+    before, after = opening - step + 1, _next_zero(packed["steps"], packed["zeros"], opening + 1, step) - step
     target = offset & np.uint64((1 << int(width)) - 1)
     data = packed["low"]
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # eight bytes from any byte on

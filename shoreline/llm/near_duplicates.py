@@ -99,19 +99,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, hashes in zip(batch["key"], batch["hashes"]):
-                shingles = shingle_set(hashes, words)
+            for doc, content in zip(batch["key"], batch["text"]):
+                shingles = shingle_set(word_hashes(content), words)
                 rows.append((doc, len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(),
                              signature(shingles, coordinates), odd_sketch(shingles)))
             yield pd.DataFrame(rows, columns=["key", "n_shingles", "content", "signature", "sketch"])
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"key": batch["key"], "shingles": [shingle_set(h, words).view(np.int64) for h in batch["hashes"]]})
+            yield pd.DataFrame({"key": batch["key"], "shingles": [shingle_set(word_hashes(t), words).view(np.int64) for t in batch["text"]]})
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    hashed = lambda rows: rows.select("key", word_hashes(F.col("text")).alias("hashes"))
-    described = stored(hashed(texts).mapInPandas(describe, f"key {key_type}, n_shingles long, content binary, signature array<long>, sketch array<long>"), "signatures")
+    described = stored(texts.mapInPandas(describe, f"key {key_type}, n_shingles long, content binary, signature array<long>, sketch array<long>"), "signatures")
     contents = stored(described.filter("n_shingles > 0 and key is not null").groupBy("content").agg(
         F.min("key").alias("key"), F.any_value("n_shingles").alias("size"), F.count("*").alias("copies"),
         F.any_value("signature").alias("signature"), F.any_value("sketch").alias("sketch")), "contents")
@@ -136,7 +135,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.select("a", "b"), "pairs")
         members = stored(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "members")
-        sets = hashed(texts.join(members, "key", "left_semi").dropDuplicates(["key"]))
+        sets = texts.join(members, "key", "left_semi").dropDuplicates(["key"])
         return stored(_linked(pairs, stored(sets.mapInPandas(shingle, f"key {key_type}, shingles array<long>"), "sets"), percent), "links")
 
     def sizes_fit(one: str, other: str) -> Column:

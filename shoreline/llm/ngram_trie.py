@@ -29,6 +29,7 @@ from shoreline.session import to_local_path
 END = 1  # stands among the word hashes for the end of a text, and for its start as a context
 SMOOTHING = 0.1  # added to each word's count, and to that of one unknown word
 DISCOUNT = 0.75  # taken from each n-gram's count for words not seen after its context
+SLICE = 1 << 20  # words looked up at a time, which bounds a worker's memory
 STEPS = 32  # codes per power of ten of a quantised probability
 
 
@@ -108,25 +109,40 @@ class Tokens(NamedTuple):
         return cls(np.concatenate([x for h in texts for x in ([END], h, [END])]).astype(np.int64), position)
 
 
+def _slices(texts: pd.Series) -> Iterator[list[np.ndarray]]:
+    """Word hashes of each text, in lists that reach SLICE words with their last text."""
+    part, n = [], 0
+    for text in texts:
+        part.append(word_hashes(text))
+        n += len(part[-1]) + 2
+        if n >= SLICE:
+            yield part
+            part, n = [], 0
+    if part:
+        yield part
+
+
 class Model(NamedTuple):
     levels: list[Level]  # words first, with "count"; then also with "code"
     backoffs: list[Level]  # per context length, what the discounts leave for shorter contexts, as "left"
     train_tokens: int
 
-    def ngrams(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def ngrams(self, tokens: Tokens, as_contexts: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
         """Per level, for the n-gram that ends at each token: its count or code, its place, and what it leaves as a context."""
-        words = place = None
+        words = place = left = None
         for n, level in enumerate(self.levels):
             keys = self.keys(words, place, tokens.position, n) if n else tokens.hashes
-            distinct, where = np.unique(keys, return_inverse=True)
+            distinct, where = _distinct(keys)
             found, value = level.find(_unsigned(distinct), "code" if n else "count")
-            left = np.ones(len(found))
-            if n < len(self.backoffs):
-                known = np.flatnonzero(found >= 0)
-                left[known] = np.nan_to_num(self.backoffs[n].find(_unsigned(found[known]), "left")[1], nan=1)
+            if as_contexts:
+                left = np.ones(len(found))
+                if n < len(self.backoffs):
+                    known = np.flatnonzero(found >= 0)
+                    left[known] = np.nan_to_num(self.backoffs[n].find(_unsigned(found[known]), "left")[1], nan=1)
+                left = left[where]
             place = found[where]
             words = place if n == 0 else words
-            yield value[where], place, left[where]
+            yield value[where], place, left
 
     def keys(self, words: np.ndarray, context: np.ndarray, position: np.ndarray, n: int) -> np.ndarray:
         """Keys on level ``n`` of the n-grams that end at each token, -1 where a part is unknown or missing."""
@@ -155,12 +171,17 @@ class Model(NamedTuple):
                 "base_score": total(np.log10(alone)), "score": total(np.log10(chance))}
 
 
-def _previous(values: np.ndarray, first: float) -> np.ndarray:
-    return np.concatenate([[first], values[:-1]]).astype(values.dtype)
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys, and where each key is among them."""
+    codes, values = pd.factorize(keys)
+    order = np.argsort(values)
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return values[order], rank[codes]
 
 
-def _hashed(docs: DataFrame, text: str, *columns) -> DataFrame:
-    return docs.select(*columns, word_hashes(F.col(text)).alias("hashes"))
+def _previous(values: np.ndarray, first: float) -> np.ndarray:
+    return np.concatenate([[first], values[:-1]]).astype(values.dtype)
 
 
 def train(docs: DataFrame, text: str = "text", order: int = 2, min_count: int = 2) -> Model:
@@ -176,25 +197,26 @@ def train(docs: DataFrame, text: str = "text", order: int = 2, min_count: int =
     (``spark.checkpoint.dir`` as a ``file:`` path), and grows with the corpus.
     """
     folder = to_local_path(new_folder(docs.sparkSession, "ngrams"))
-    hashed = _hashed(docs, text)
+    texts = docs.select(F.col(text).alias("text"))
     model = Model([], [], 0)
 
     def counts(n: int, model: Model) -> DataFrame:
+        def keys_of(tokens: Tokens) -> np.ndarray:
+            if n == 0:
+                return tokens.hashes[tokens.position > 0]
+            found = [(value, place) for value, place, _ in model.ngrams(tokens, as_contexts=False)]
+            keys = model.keys(found[0][1], found[-1][1], tokens.position, n)
+            # An n-gram is no more frequent than the shorter one at its end.
+            return keys[(keys >= 0) & (found[0][0] >= min_count if n == 1 else found[-1][1] >= 0)]
+
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                if not len(batch):
-                    continue
-                tokens = Tokens.of(list(batch["hashes"]))
-                if n:
-                    places = [place for _, place, _ in model.ngrams(tokens)]
-                    keys = model.keys(places[0], places[-1], tokens.position, n)
-                    keys = keys[keys >= 0]
-                else:
-                    keys = tokens.hashes[tokens.position > 0]
-                key, times = np.unique(keys, return_counts=True)
-                yield pd.DataFrame({"key": key, "n": times})
-
-        return hashed.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+                if len(batch):
+                    keys = np.concatenate([keys_of(Tokens.of(part)) for part in _slices(batch["text"])])
+                    key, times = np.unique(keys, return_counts=True)
+                    yield pd.DataFrame({"key": key, "n": times})
+
+        return texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
     words = _write(counts(0, model).withColumnRenamed("n", "count"), os.path.join(folder, "words"))
     model = Model([words], [], sum(int(_segment(path)["count"].sum()) for path in words.paths))
@@ -227,8 +249,10 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     """
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                yield pd.DataFrame({"key": batch["key"], **model.score(list(batch["hashes"]))})
+            at = 0
+            for part in _slices(batch["text"]):
+                yield pd.DataFrame({"key": batch["key"].iloc[at:at + len(part)], **model.score(part)})
+                at += len(part)
 
     result = f"key {docs.schema[key].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
-    return _hashed(docs, text, F.col(key).alias("key")).mapInPandas(scored, result).withColumnRenamed("key", key)
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(scored, result).withColumnRenamed("key", key)

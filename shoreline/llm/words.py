@@ -6,12 +6,15 @@ A word is a run of characters other than the six ASCII white-space characters
 
 from __future__ import annotations
 
+from hashlib import blake2b
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 from pyspark.sql import Column, functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
+MAX_WORDS = 500_000  # remembered per worker, at about 200 bytes each
 
 
 def lower_ascii(text: Column) -> Column:
@@ -23,8 +26,20 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def word_hashes(text: Column) -> Column:
-    """64-bit hashes of the lower-cased words, in order."""
-    inner = F.btrim(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(" \t\n\v\f\r"))
-    return F.when(inner == "", F.expr("cast(array() as array<bigint>)")).otherwise(
-        F.transform(F.split(inner, SPACE), lambda w: F.xxhash64(w)))
+class _Hashes(dict):
+    """Hashes of the words that this worker has met."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= MAX_WORDS:
+            self.clear()
+        value = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return value
+
+
+_hashes = _Hashes()
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of the lower-cased words, in order, inside a Python worker."""
+    words = (text or "").encode().lower().split()  # of bytes, both know ASCII only
+    return np.fromiter(map(_hashes.__getitem__, words), np.int64, len(words))

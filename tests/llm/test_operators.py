@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from shoreline.llm import (chat, components, elias_fano, mixing, near_duplicates, ngram_trie, packing, quality_rules,
                            ranking, token_counts, top_k, url_filter)
+from shoreline.llm.words import word_hashes
 
 
 def texts_of(docs):
@@ -149,7 +150,7 @@ def test_ngram_chances_add_up_to_one(spark, odd_documents):
     vocabulary = [chr(97 + i) for i in range(12)]
     texts = [" ".join(random.choices(vocabulary, weights=range(1, 13), k=30)) for _ in range(60)]
     model = ngram_trie.train(spark.createDataFrame([(t,) for t in texts], "text string"), order=3)
-    hashes = list(spark.range(1).select(*[F.xxhash64(F.lit(w)) for w in ["a", "l", "k", *vocabulary, "unseen"]]).first())
+    hashes = list(word_hashes(" ".join(["a", "l", "k", *vocabulary, "unseen"])))
     tokens = lambda last: ngram_trie.Tokens(np.array([ngram_trie.END, *hashes[:3], last]), np.arange(5))
     assert math.isclose(sum(model.chances(tokens(h))[2][-1] for h in [*hashes[3:], ngram_trie.END]), 1, rel_tol=1e-5)
     assert ngram_trie.score(odd_documents, model).count() == 9

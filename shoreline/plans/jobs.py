@@ -30,7 +30,7 @@ from shoreline.functions.exprs import parse_instant
 from shoreline.operators import cursor
 from shoreline.operators.profiling import WriteProfile, committed_folders, path_exists, profiles_frame, write_observed
 from shoreline.operators.quality import check_constraints, coverage_check, require_no_violations
-from shoreline.plans import feeds, loads, marts, seasons, star
+from shoreline.plans import feeds, loads, marts, quarantine, seasons, star
 from shoreline.sources import landed
 from shoreline.session import checkpoint_root
 
@@ -51,6 +51,8 @@ META_CHECKS = "meta/checks"
 META_RESULTS_APPLIED = "meta/results_applied"
 QUARANTINE_RESULTS = "quarantine/results"
 QUARANTINE_RULES = "quarantine/constraint_violations"
+REJECTED_RESULTS = "quarantine/landed_results"
+REJECTED_RESPONSES = "quarantine/feed_responses"
 GEOGRAPHY = "reference/geo_municipalities"
 ALIASES = "reference/municipality_aliases"
 
@@ -145,6 +147,15 @@ def append_results(wh: Warehouse, landing_dir: str, run_id: str) -> tuple[WriteP
     return profile, before + (profile.row_count or 0)
 
 
+def write_rejected_input(wh: Warehouse, landing_dir: str) -> DataFrame:
+    """Replace the tables of rejected input, every landed column kept; a rerun adds nothing."""
+    tables = {REJECTED_RESULTS: quarantine.rejected_results(landed.read_results(wh.spark, landing_dir)),
+              REJECTED_RESPONSES: quarantine.rejected_responses(landed.read_feed_responses(wh.spark, landing_dir))}
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(wh.path(name))
+    return quarantine.rejected_input(*[wh.spark.read.schema(t.schema).parquet(wh.path(n)) for n, t in tables.items()])
+
+
 def write_geography(wh: Warehouse, landing_dir: str) -> DataFrame:
     """Replace the geography table if municipalities are unique and present."""
     geography = landed.read_geography(wh.spark, landing_dir).select(*landed.GEOGRAPHY_COLUMNS)

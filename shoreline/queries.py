@@ -298,6 +298,12 @@ def feed_response_errors(spark: SparkSession, landing_dir: str) -> DataFrame:
     return feeds_source.response_errors(landed.read_feed_responses(spark, landing_dir))
 
 
+def quarantine_rejected_input(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every rejected result and response with its reason, from the tables that keep them."""
+    wh = jobs.Warehouse(spark, new_run_dir(spark, "quarantine_rejected_input"))
+    return jobs.write_rejected_input(wh, landing_dir)
+
+
 def forecast_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     return feeds.forecast_history(landed.read_feed_responses(spark, landing_dir))
 

@@ -58,8 +58,8 @@ def successful(responses: DataFrame, feed: str) -> DataFrame:
 
 
 def site_list_records(responses: DataFrame) -> DataFrame:
-    """One typed row per record of every successful site-list response."""
-    parsed = successful(responses, SITE_LIST_FEED).select(
+    """One typed row per record of every successful site-list response; a body that is no array has none."""
+    parsed = successful(responses, SITE_LIST_FEED).filter(F.json_array_length("body").isNotNull()).select(
         "response_id", "fetched_at", utc_date(F.col("fetched_at")).alias("load_date"),
         F.posexplode(F.from_json("body", T.ArrayType(SITE_RECORD_TYPE))).alias("list_idx", "r"))
     return parsed.select(

@@ -123,7 +123,7 @@ def _slices(texts: pd.Series) -> Iterator[list[np.ndarray]]:
 
 
 class Model(NamedTuple):
-    levels: list[Level]  # words first, with "count"; then also with "code"
+    levels: list[Level]  # words first, with "count"; then with "code", and "count" where a longer level follows
     backoffs: list[Level]  # per context length, what the discounts leave for shorter contexts, as "left"
     train_tokens: int
 
@@ -184,13 +184,14 @@ def _previous(values: np.ndarray, first: float) -> np.ndarray:
     return np.concatenate([[first], values[:-1]]).astype(values.dtype)
 
 
-def train(docs: DataFrame, text: str = "text", order: int = 2, min_count: int = 2) -> Model:
+def train(docs: DataFrame, text: str = "text", order: int = 2, min_count: int = 1) -> Model:
     """Count all n-grams of up to ``order`` words and store them as a trie.
 
     Word counts are smoothed by addition.  Longer n-grams are discounted, and
     what the discounts free goes to the model with one word less of context, so
-    the chances of all words after a context add up to one.  N-grams seen fewer
-    than ``min_count`` times are left to the shorter context; all words stay.
+    the chances of all words after a context add up to one.  All n-grams are
+    kept, as a run of words seen once still tells what follows; with a greater
+    ``min_count``, rarer ones are left to the shorter context.
 
     A token is a word (A-Z lower-cased) or the end of a text; NULL texts count as empty.
     The trie lies in the shared folder, which every node must have mounted
@@ -231,7 +232,7 @@ def train(docs: DataFrame, text: str = "text", order: int = 2, min_count: int =
 
         repeated = counts(n, model).filter(F.col("n") >= min_count)
         repeated = stored(repeated.mapInPandas(quantise, "key long, code short, count long"), "ngram-counts")
-        level = _write(repeated, os.path.join(folder, f"level-{n}"))
+        level = _write(repeated if n + 1 < order else repeated.drop("count"), os.path.join(folder, f"level-{n}"))
         left = (1 - F.sum(F.pow(F.lit(10.0), -F.col("code") / STEPS))).cast("float").alias("left")
         backoff = _write(repeated.groupBy(F.expr(f"key div {words.size}").alias("key")).agg(left), os.path.join(folder, f"backoff-{n}"))
         model = Model([*model.levels, level], [*model.backoffs, backoff], model.train_tokens)

@@ -156,6 +156,15 @@ def test_ngram_chances_add_up_to_one(spark, odd_documents):
     assert ngram_trie.score(odd_documents, model).count() == 9
 
 
+def test_runs_of_words_seen_once_are_kept(spark):
+    texts = ["the old river froze in winter", "a stone in the old garden", "winter letter"]
+    model = ngram_trie.train(spark.createDataFrame([(t,) for t in texts], "text string"), order=3)
+    padded = [["", *t.split(), ""] for t in texts]
+    assert [level.size for level in model.levels] == [len({tuple(t[i:i + n]) for t in padded for i in range(len(t) - n + 1)}) for n in (1, 2, 3)]
+    shared, shuffled = model.score([word_hashes(t) for t in ("river froze in winter", "in froze winter river")])["score"]
+    assert shared > shuffled + 1
+
+
 def test_ranking_orders_held_out_texts(spark, odd_documents):
     random.seed(4)
     prose = lambda: " ".join(random.choice(["the", "river", "old", "stone", "of", "letter"]) for _ in range(random.randint(20, 90)))

@@ -24,7 +24,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose characters, words and repetition are those of running text."""
     references = quality_rules.language_references(docs)
-    return docs.filter(quality_rules.judge(F.col("text"), F.col("lang"), references)["kept"])
+    return quality_rules.judge(docs, references, *docs.columns).filter("verdict.kept").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether the rules keep it."""
     documents = _table(spark, folder, "documents")
     references = quality_rules.language_references(documents)
-    return documents.select("doc_id", quality_rules.judge(F.col("text"), F.col("lang"), references).alias("r")).select("doc_id", "r.*")
+    return quality_rules.judge(documents, references, "doc_id").select("doc.*", "verdict.*")
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

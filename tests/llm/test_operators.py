@@ -89,11 +89,20 @@ def test_rules_keep_running_text(spark, odd_documents):
     junk = [(100, " ".join(word().upper() + "!!" for _ in range(120)), "en"), (101, "same line again and again\n" * 30, "en")]
     docs = spark.createDataFrame(prose + junk, "doc_id long, text string, lang string")
     references = quality_rules.language_references(docs)
-    judged = lambda d: {r.doc_id: r.r for r in d.select("doc_id", quality_rules.judge(F.col("text"), F.col("lang"), references).alias("r")).collect()}
+    judged = lambda d: {r.doc.doc_id: r.verdict for r in quality_rules.judge(d, references, "doc_id").collect()}
     assert {k for k, r in judged(docs).items() if not r.kept} == {100, 101}
     assert [judged(odd_documents)[i].n_words for i in range(5)] == [0, 0, 0, 1, 2]
 
 
+def test_every_language_has_its_own_reference(spark):
+    latin = " ".join(f"word{i} of" for i in range(60))
+    greek = " ".join(chr(945 + i % 17) + chr(945 + i // 17) for i in range(60))  # made up: the smallest of many languages
+    rows = [(i, latin, f"l{i}") for i in range(1001)] + [(2000, greek, "el"), (2001, greek, None), (2002, greek, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality_rules.judge(docs, quality_rules.language_references(docs), "doc_id")
+    assert [r.doc.doc_id for r in judged.filter("not verdict.kept").collect()] == [2001]
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates_equal_all_pairs(spark, words):
     random.seed(2)
@@ -220,7 +229,7 @@ def test_empty_tables(spark, tokenizer, tmp_path):
     assert packing.pack(docs, tokenizer).count() == mixing.mix(docs).count() == near_duplicates.near_duplicates(docs).count() == 0
     assert token_counts.count_tokens(docs, tokenizer, str(tmp_path / "c")).count() == 0
     assert ngram_trie.score(docs, ngram_trie.train(docs)).count() == 0
-    assert quality_rules.language_references(docs) == {}
+    assert quality_rules.language_references(docs).count() == 0
     learned = ranking.train(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert docs.select(ranking.score(F.col("text"), learned)).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")

@@ -12,7 +12,7 @@ A warehouse is a folder (shared storage on a cluster) with three layers:
 plus ``reference/`` with the geography and alias tables, ``quarantine/`` with
 rejected input, ``meta/write_log`` with one row per table write,
 ``meta/checks`` with data-check results and ``meta/results_applied`` with
-the loads each results append covered.  Each layer is built from the stored layer below
+the loads each results append read and their landed rows by then.  Each layer is built from the stored layer below
 it, so every step reads Parquet with pruned columns and the lineage of a
 run never spans more than one layer.  Every write records its row count
 (observed during the write) and schema.
@@ -56,7 +56,7 @@ REJECTED_RESPONSES = "quarantine/feed_responses"
 GEOGRAPHY = "reference/geo_municipalities"
 ALIASES = "reference/municipality_aliases"
 
-APPLIED_SCHEMA = "run_id string, load_id string"
+APPLIED_SCHEMA = "run_id string, load_id string, n_rows long"
 
 REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False),
                               T.StructField("row_count", T.LongType())])
@@ -97,25 +97,46 @@ def _report(spark: SparkSession, rows: list[tuple[str, int | None]]) -> DataFram
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def pending_results(wh: Warehouse, landing_dir: str, stored: DataFrame | None) -> DataFrame:
-    """Landed rows of the loads that no committed append covered.
+def unread_loads(wh: Warehouse, results: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Loads with landed rows that no committed append read.
 
-    Loads are told apart by id, so one that lands late is still read.  An
-    append that was committed but not recorded is recognised by its stored
-    rows.  The range of pending ids reaches the scan, which skips the history
-    below it.
+    Per load: ``n_rows`` landed, and ``n_read`` of them read before, NULL for a
+    new load.  Loads are told apart by id, so one that lands late is still
+    read, and one that lands in parts is read until its last.  An append that
+    was committed but not recorded is recognised by its stored rows.
     """
-    results = landed.read_results(wh.spark, landing_dir)
-    loads_landed = results.select("load_id").distinct()
-    if stored is not None:
-        covered = stored.select("load_id")
+    unread = results.groupBy("load_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    if stored is None:
+        unread = unread.withColumn("n_read", F.lit(None).cast("long"))
+    else:
+        read = stored.groupBy("load_id").agg(F.count(F.lit(1)).alias("n_read"))
         if wh.exists(META_RESULTS_APPLIED):
-            covered = covered.union(wh.spark.read.schema(APPLIED_SCHEMA).parquet(wh.path(META_RESULTS_APPLIED)).select("load_id"))
-        loads_landed = loads_landed.join(covered.distinct(), "load_id", "left_anti")
+            applied = wh.spark.read.schema(APPLIED_SCHEMA).parquet(wh.path(META_RESULTS_APPLIED))
+            read = read.unionByName(applied.select("load_id", F.coalesce("n_rows", F.lit(0)).alias("n_read")))
+        unread = unread.join(read.groupBy("load_id").agg(F.max("n_read").alias("n_read")), "load_id", "left")
+        unread = unread.filter(F.col("n_read").isNull() | (F.col("n_rows") > F.col("n_read")))
     checkpoint_root(wh.spark)
-    loads_landed = loads_landed.checkpoint()
-    first, last = loads_landed.agg(F.min("load_id"), F.max("load_id")).first()
-    return results.filter(F.col("load_id").between(first, last)).join(loads_landed, "load_id", "left_semi")
+    return unread.checkpoint()
+
+
+def rows_of(results: DataFrame, some_loads: DataFrame) -> DataFrame:
+    """Landed rows of some loads.  The range of their ids reaches the scan, which skips the history below it."""
+    first, last = some_loads.agg(F.min("load_id"), F.max("load_id")).first()
+    return results.filter(F.col("load_id").between(first, last)).join(some_loads, "load_id", "left_semi")
+
+
+def later_parts(landed_rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows to store of loads that were read before, when only a part of them had landed.
+
+    The loads are decided anew as a whole, each with the cursor that earlier
+    loads left.  Copies that are stored already, and records that another load
+    has stored since, are left out.
+    """
+    decisions, _ = loads.result_decisions(landed_rows, stored, classify_dropped=False, by_load=True)
+    elsewhere = stored.select(F.col("_row_id").alias("_record"), F.col("load_id").alias("_by"))
+    rows = loads.stored_rows(decisions).join(
+        elsewhere, (F.col("_row_id") == F.col("_record")) & (F.col("load_id") != F.col("_by")), "left_anti")
+    return rows.exceptAll(stored.select(*rows.columns)).checkpoint()
 
 
 def append_results(wh: Warehouse, landing_dir: str, run_id: str) -> tuple[WriteProfile, int]:
@@ -123,8 +144,9 @@ def append_results(wh: Warehouse, landing_dir: str, run_id: str) -> tuple[WriteP
 
     The append goes to its own sub-folder and counts once that is committed as
     a whole.  The cursor is the greatest stored sampling time, read from the
-    stored rows themselves.  A run that dies before its commit leaves nothing;
-    one that dies after it has stored its loads, which the next run sees.
+    stored rows themselves; what has landed since of loads read before comes
+    first.  A run that dies before its commit leaves nothing; one that dies
+    after it has stored its loads, which the next run sees.
 
     Rows without a valid sampling time go to ``quarantine/results``.  Returns
     the write profile, whose ``extra`` counts landed, rejected and dropped
@@ -132,16 +154,31 @@ def append_results(wh: Warehouse, landing_dir: str, run_id: str) -> tuple[WriteP
     """
     stored = wh.stored_results()
     before = stored.count() if stored is not None else 0
-    pending = pending_results(wh, landing_dir, stored)
-    decisions, _ = loads.result_decisions(pending, stored, classify_dropped=False)
+    results = landed.read_results(wh.spark, landing_dir)
+    unread = unread_loads(wh, results, stored)
+    begun = unread.filter(F.col("n_read").isNotNull())
+    n_more = begun.agg(F.sum(F.col("n_rows") - F.col("n_read"))).first()[0]
+    parts = later_parts(rows_of(results, begun), stored) if n_more else None
+
+    decisions, _ = loads.result_decisions(rows_of(results, unread.filter(F.col("n_read").isNull())),
+                                          stored.unionByName(parts) if n_more else stored, classify_dropped=False)
     seen = Observation(f"decisions_{run_id}")
     decisions = decisions.observe(seen, F.count(F.lit(1)).alias("landed"), *[
         F.count_if(F.col("_decision") == d).alias(d) for d in (cursor.REJECTED, cursor.DROPPED)])
-    rejected = pending.filter(parse_instant(F.col("taken_at")).isNull()).withColumn("reason", F.lit("taken_at is no instant"))
-    rejected.write.parquet(f"{wh.path(QUARANTINE_RESULTS)}/_run={run_id}")
-    profile = write_observed(loads.stored_rows(decisions), "results", f"{wh.path(RAW_RESULTS)}/_run={run_id}")
-    profile.extra = seen.get
-    (pending.select(F.lit(run_id).alias("run_id"), "load_id").distinct()
+    rejected = (rows_of(results, unread).filter(parse_instant(F.col("taken_at")).isNull())
+                .select(*results.columns, F.lit("taken_at is no instant").alias("reason")))
+    if known := committed_folders(wh.spark, wh.path(QUARANTINE_RESULTS), "_run"):
+        rejected = rejected.exceptAll(wh.spark.read.schema(rejected.schema).parquet(*known))
+    quarantined = f"{wh.path(QUARANTINE_RESULTS)}/_run={run_id}"
+    rejected.write.parquet(quarantined)
+    rows = loads.stored_rows(decisions)
+    profile = write_observed(rows.unionByName(parts) if n_more else rows, "results", f"{wh.path(RAW_RESULTS)}/_run={run_id}")
+    profile.extra = dict(seen.get)
+    if n_more:
+        n_rejected = wh.spark.read.schema(rejected.schema).parquet(quarantined).join(begun, "load_id", "left_semi").count()
+        more = {"landed": n_more, cursor.REJECTED: n_rejected, cursor.DROPPED: n_more - n_rejected - parts.count()}
+        profile.extra = {name: n + more[name] for name, n in profile.extra.items()}
+    (unread.select(F.lit(run_id).alias("run_id"), "load_id", "n_rows")
      .write.mode("append").parquet(wh.path(META_RESULTS_APPLIED)))
     log.info("results append %s: %s", run_id, profile.extra)
     return profile, before + (profile.row_count or 0)

@@ -100,6 +100,23 @@ def test_a_late_landed_load_and_reruns_store_each_load_once(spark, tmp_path):
     assert [(r.taken_at, r.reason) for r in rejected.collect()] == [("soon", "taken_at is no instant")]
 
 
+def test_a_load_that_lands_in_parts_is_read_to_its_end(spark, tmp_path):
+    wh = str(tmp_path / "wh")
+    sample = lambda load, day: {"load_id": load, "taken_at": f"2024-06-{day:02d}T08:00:00Z"}
+    landing = _land(results(spark, [sample("1", 2), sample("2", 5), {"load_id": "2", "taken_at": "soon"}]), tmp_path / "in")
+    _append(spark, wh, landing, "a")
+    _land(results(spark, [sample("2", 1), sample("2", 4), sample("2", 5), {"load_id": "2", "taken_at": "later"}, sample("3", 6)]), landing)
+    second, total = _append(spark, wh, landing, "b")
+    assert (second.extra, total) == ({"landed": 5, "rejected": 1, "dropped": 1}, 5)
+    _land(results(spark, [sample("2", 6), sample("2", 7)]), landing)  # load 3 has stored the first of them
+    third, total = _append(spark, wh, landing, "c")
+    assert (third.extra, total) == ({"landed": 2, "rejected": 0, "dropped": 1}, 6)
+    assert _append(spark, wh, landing, "d")[1] == 6
+    assert _stored(spark, wh) == [("1", 2), ("2", 4), ("2", 5), ("2", 5), ("2", 7), ("3", 6)]
+    rejected = spark.read.parquet(f"{wh}/{jobs.QUARANTINE_RESULTS}")
+    assert sorted(r.taken_at for r in rejected.collect()) == ["later", "soon"]
+
+
 def test_an_append_that_died_before_or_after_its_commit(spark, tmp_path, monkeypatch):
     wh = str(tmp_path / "wh")
     landing = _land(results(spark, [{"load_id": "1", "taken_at": "2024-06-01T08:00:00Z"}]), tmp_path / "in")

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shoreline.llm import mixing, near_duplicates, ngram_trie, packing, quality_rules, ranking, token_counts, top_k, url_filter
+from shoreline.llm import bpe, collocations, mixing, near_duplicates, ngram_trie, packing, quality_rules, ranking, token_counts, top_k, url_filter
 from shoreline.llm.storage import new_folder
 
 URL_RULES = [
@@ -92,3 +92,15 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return top_k.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations.phrases(_table(spark, folder, "documents"))
+
+
+def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    ids = bpe.encode_texts(_table(spark, folder, "documents"), tokenizer_file())
+    return ids.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+                      F.sha2(bpe.decoded(F.col("token_ids"), tokenizer_file()), 256).alias("decoded_sha256"))

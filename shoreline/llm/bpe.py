@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from shoreline.llm.encoding import encoder
 
-MAX_WORDS = 1_000_000  # remembered per worker, at about 200 bytes each
-SLICE = 1 << 21  # characters encoded at a time, which bounds a worker's memory
+MAX_WORDS = 400_000  # remembered per worker, at about 200 bytes each
+SLICE = 1 << 20  # characters encoded at a time, which bounds a worker's memory
 SHORT = 100  # symbols of a piece that is merged along with others
 NEVER = np.iinfo(np.int64).max
 
@@ -301,7 +301,7 @@ def _slices(texts: pd.Series) -> Iterator[list[str | None]]:
         yield part
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", decode: bool = False) -> DataFrame:
     """Token ids of every whole text, as the ``tokenizers`` library gives them.
 
     No special tokens are added; special strings inside texts get their ids.
@@ -309,21 +309,24 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     text is encoded whole.  Only ``key`` and ``text`` are read, so other columns
     may have any name; an empty table gives an empty table.
 
-    Returns ``key`` and ``token_ids`` (little-endian unsigned 32-bit integers).
+    Returns ``key`` and ``token_ids`` (little-endian unsigned 32-bit integers);
+    with ``decode`` also ``decoded``, the text that the ids stand for.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             at = 0
             for part in _slices(batch["text"]):
-                yield pd.DataFrame({"key": batch["key"].iloc[at:at + len(part)].to_numpy(), "token_ids": codec(tokenizer_path).encode(part)})
+                ids = codec(tokenizer_path).encode(part)
+                texts = {"decoded": list(map(codec(tokenizer_path).decode, ids))} if decode else {}
+                yield pd.DataFrame({"key": batch["key"].iloc[at:at + len(part)].to_numpy(), "token_ids": ids, **texts})
                 at += len(part)
 
-    result = f"key {docs.schema[key].dataType.simpleString()}, token_ids binary"
+    result = f"key {docs.schema[key].dataType.simpleString()}, token_ids binary" + ", decoded string" * decode
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(encode, result).withColumnRenamed("key", key)
 
 
 def decoded(token_ids: Column, tokenizer_path: str) -> Column:
-    """The text of ``token_ids``, special tokens included; NULL counts as no ids."""
+    """The text of stored ``token_ids``, special tokens included; NULL counts as no ids."""
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
         return ids.map(codec(tokenizer_path).decode)

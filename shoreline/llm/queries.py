@@ -101,6 +101,6 @@ def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    ids = bpe.encode_texts(_table(spark, folder, "documents"), tokenizer_file())
+    ids = bpe.encode_texts(_table(spark, folder, "documents"), tokenizer_file(), decode=True)
     return ids.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
-                      F.sha2(bpe.decoded(F.col("token_ids"), tokenizer_file()), 256).alias("decoded_sha256"))
+                      F.sha2("decoded", 256).alias("decoded_sha256"))

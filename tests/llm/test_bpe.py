@@ -42,12 +42,12 @@ def test_only_wrong_proposals_are_merged(path):
 
 def test_tables(spark, odd_documents, path):
     library = Tokenizer.from_file(path)
-    encoded = bpe.encode_texts(odd_documents, path)
-    rows = encoded.withColumn("decoded", bpe.decoded(F.col("token_ids"), path)).collect()
+    encoded = bpe.encode_texts(odd_documents, path, decode=True)
+    rows = encoded.withColumn("again", bpe.decoded(F.col("token_ids"), path)).collect()
     texts = dict(odd_documents.select("doc_id", "text").collect())
     assert len(rows) == 9
     for row in rows:
         expected = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert array("I", bytes(row.token_ids)).tolist() == expected
-        assert row.decoded == library.decode(expected, skip_special_tokens=False)
+        assert row.decoded == row.again == library.decode(expected, skip_special_tokens=False)
     assert bpe.encode_texts(odd_documents.limit(0), path).count() == 0

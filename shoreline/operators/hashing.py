@@ -28,8 +28,8 @@ def content_hash(*cols: str | Column) -> Column:
 def nested_content_hash(*cols: str) -> Column:
     """A 128-bit hash of columns that hold structs or lists, as text.
 
-    NULLs count at every level, as does list order: the columns are hashed as
-    JSON that spells NULLs out.
+    NULLs count at every level, as do list order and the microseconds of
+    instants: the columns are hashed as JSON that spells them out.
     """
-    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     return F.concat_ws("-", F.hex(F.xxhash64(text)), F.hex(F.xxhash64(F.lit("shoreline"), F.reverse(text))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass, field
 
@@ -46,13 +47,14 @@ PROFILE_SCHEMA = T.StructType([
     T.StructField("column_count", T.IntegerType()),
     T.StructField("column_names", T.StringType()),
     T.StructField("column_types", T.StringType()),
+    T.StructField("extra", T.StringType()),
 ])
 
 
 def profiles_frame(spark: SparkSession, profiles: list[WriteProfile]) -> DataFrame:
-    """The write summaries of one run as a small table (one row per write)."""
+    """The write summaries of one run as a small table (one row per write); the caller's extras are JSON."""
     rows = [(p.table_name, p.row_count, p.column_count, ",".join(p.column_names),
-             ",".join(p.column_types)) for p in profiles]
+             ",".join(p.column_types), json.dumps(p.extra)) for p in profiles]
     return spark.createDataFrame(rows, PROFILE_SCHEMA)
 
 

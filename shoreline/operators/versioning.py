@@ -35,9 +35,14 @@ def number_loads(snapshots: DataFrame, load_col: str, time_col: str) -> DataFram
 
 
 def snapshot_versions(snapshots: DataFrame, *, load_col: str, time_col: str,
-                      content_cols: list[str], loads: DataFrame | None = None) -> DataFrame:
+                      content_cols: list[str], loads: DataFrame | None = None,
+                      before: DataFrame | None = None) -> DataFrame:
     """Versions of the content in ``snapshots``.
 
+    ``before`` holds the versions that earlier loads left open.  They count as
+    the content of the load ahead of the first one here: each stays open, or
+    is closed, or continues as it was.
+
     Returns the content columns plus ``_row_id`` (content hash), ``_load_id``
     (the opening load's key), ``_valid_from`` (its load time) and
     ``_valid_to`` (the closing load's time, NULL while open).
@@ -50,16 +55,23 @@ def snapshot_versions(snapshots: DataFrame, *, load_col: str, time_col: str,
     # phase, so the shuffles move at most one row per content and load.
     present = keyed.groupBy("_row_id", "_seq").agg(
         F.any_value(F.struct(*content_cols)).alias("_content"))
+    since = F.struct("_load_id", "_valid_from")
+    if before is None:
+        present = present.withColumn("_since", F.lit(None).cast("struct<_load_id: string, _valid_from: timestamp>"))
+    else:
+        present = present.withColumn("_since", F.lit(None)).unionByName(before.select(
+            "_row_id", F.lit(0).alias("_seq"), F.struct(*content_cols).alias("_content"), since.alias("_since")))
     runs = present.withColumn(
         "_run", F.col("_seq") - F.row_number().over(Window.partitionBy("_row_id").orderBy("_seq")))
     versions = runs.groupBy("_row_id", "_run").agg(
         F.min("_seq").alias("_open_seq"), F.max("_seq").alias("_last_seq"),
-        F.any_value("_content").alias("_content"))
-    opened = loads.select(F.col("_seq").alias("_open_seq"), F.col(load_col).alias("_load_id"),
-                          F.col("_load_time").alias("_valid_from"))
-    closed = loads.select(F.col("_seq").alias("_last_seq"), F.col("_next_time").alias("_valid_to"))
-    return (versions.join(opened, "_open_seq").join(closed, "_last_seq")
-            .select("_content.*", "_load_id", "_valid_from", "_valid_to", "_row_id"))
+        F.any_value("_content").alias("_content"), F.max("_since").alias("_since"))
+    opened = loads.select(F.col("_seq").alias("_open_seq"), F.struct(
+        F.col(load_col).cast("string").alias("_load_id"), F.col("_load_time").alias("_valid_from")).alias("_opened"))
+    closed = loads.select((F.col("_seq") - 1).alias("_last_seq"), F.col("_load_time").alias("_valid_to"))
+    return (versions.join(opened, "_open_seq", "left").join(closed, "_last_seq", "left")
+            .withColumn("_opened", F.coalesce("_since", "_opened"))
+            .select("_content.*", "_opened.*", "_valid_to", "_row_id"))
 
 
 def open_versions(versions: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def current_site_list(versions: DataFrame) -> DataFrame:
 def field_drift(responses: DataFrame) -> DataFrame:
     """Per JSON field path of site-list records: first and last load, records."""
     raw = feeds.site_list_raw_records(responses)
-    paths = feeds.json_field_paths(raw, "record", ["load_date"])
+    paths = feeds.json_field_paths(raw, "record", ["response_id", "list_idx", "load_date"]).distinct()  # keys may repeat
     return paths.groupBy("field_path").agg(F.min("load_date").alias("first_load_date"),
                                            F.max("load_date").alias("last_load_date"),
                                            F.count(F.lit(1)).alias("n_records"))

@@ -3,6 +3,7 @@
 A warehouse is a folder (shared storage on a cluster) with three layers:
 
 * ``raw/``: ``results`` (cursor-appended, one sub-folder per run),
+  ``profile_history`` (every profile version, merged load by load), from it
   ``profiles`` and ``profiles__last_four_classifications`` (versioned),
   ``waters`` (versioned site list) and ``forecasts`` (replaced);
 * ``core/``: ``dim_bathing_waters``, ``fact_water_samples``,
@@ -13,7 +14,7 @@ plus ``reference/`` with the geography and alias tables, ``quarantine/`` with
 rejected input, ``meta/write_log`` with one row per table write,
 ``meta/checks`` with data-check results and ``meta/results_applied`` with
 the loads each results append read and their landed rows by then.  Each layer is built from the stored layer below
-it, so every step reads Parquet with pruned columns and the lineage of a
+it and replaced as a whole (:mod:`shoreline.operators.editions`), so every step reads Parquet with pruned columns and the lineage of a
 run never spans more than one layer.  Every write records its row count
 (observed during the write) and schema.
 """
@@ -27,10 +28,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from shoreline.functions.exprs import parse_instant
-from shoreline.operators import cursor
+from shoreline.operators import cursor, editions, versioning
 from shoreline.operators.profiling import WriteProfile, committed_folders, path_exists, profiles_frame, write_observed
 from shoreline.operators.quality import check_constraints, coverage_check, require_no_violations
-from shoreline.plans import feeds, loads, marts, quarantine, seasons, star
+from shoreline.plans import feeds, loads, marts, profile_history, quarantine, seasons, star
+from shoreline.sources import feeds as feeds_source
 from shoreline.sources import landed
 from shoreline.session import checkpoint_root
 
@@ -39,6 +41,7 @@ log = logging.getLogger(__name__)
 RAW_RESULTS = "raw/results"
 RAW_PROFILES = "raw/profiles"
 RAW_CLASSIFICATIONS = "raw/profiles__last_four_classifications"
+PROFILE_HISTORY = "raw/profile_history"
 RAW_WATERS = "raw/waters"
 RAW_FORECASTS = "raw/forecasts"
 CORE_DIM = "core/dim_bathing_waters"
@@ -71,10 +74,16 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, self.path(table))
+        return bool(editions.complete_editions(self.spark, self.path(table))) or path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        """A replaced table's latest edition, or all rows of one that grows."""
+        latest = editions.read_latest(self.spark, self.path(table), table.rpartition("/")[2])
+        return self.spark.read.parquet(self.path(table)) if latest is None else latest
+
+    def replace(self, rows: DataFrame, table: str) -> WriteProfile:
+        """Replace a table as a whole; until that is done, readers see the previous one."""
+        return editions.publish(self.path(table), {table.rpartition("/")[2]: rows})[0]
 
     def stored_results(self) -> DataFrame | None:
         """Rows of all committed appends; what a killed run left behind is ignored."""
@@ -189,8 +198,8 @@ def write_rejected_input(wh: Warehouse, landing_dir: str) -> DataFrame:
     tables = {REJECTED_RESULTS: quarantine.rejected_results(landed.read_results(wh.spark, landing_dir)),
               REJECTED_RESPONSES: quarantine.rejected_responses(landed.read_feed_responses(wh.spark, landing_dir))}
     for name, table in tables.items():
-        table.write.mode("overwrite").parquet(wh.path(name))
-    return quarantine.rejected_input(*[wh.spark.read.schema(t.schema).parquet(wh.path(n)) for n, t in tables.items()])
+        wh.replace(table, name)
+    return quarantine.rejected_input(*map(wh.read, tables))
 
 
 def write_geography(wh: Warehouse, landing_dir: str) -> DataFrame:
@@ -208,30 +217,75 @@ def write_aliases(wh: Warehouse, landing_dir: str) -> DataFrame:
 def _replace_checked(wh: Warehouse, table: DataFrame, name: str, **rules: list[str]) -> DataFrame:
     report = check_constraints(table, name.rpartition("/")[2], **rules)
     require_no_violations(report, f"{wh.path(QUARANTINE_RULES)}/{uuid.uuid4().hex}")
-    table.write.mode("overwrite").parquet(wh.path(name))
-    return wh.spark.read.schema(table.schema).parquet(wh.path(name))
+    wh.replace(table, name)
+    return wh.read(name)
 
 
-def write_profiles_layer(wh: Warehouse, landing_dir: str) -> list[WriteProfile]:
-    """Versioned profiles and their classification child table."""
-    nested = loads.profile_versions_nested(landed.read_profiles(wh.spark, landing_dir))
+def merge_profiles(wh: Warehouse, landing_dir: str) -> DataFrame | None:
+    """Merge landed profile snapshots into the stored version history; returns the history.
+
+    Only loads that no earlier run merged are read, and of the history only the
+    open versions take part, so older snapshots can be archived.  History, merged
+    loads and what changed are published together: a run that dies changes
+    nothing, and without new loads nothing is written.  A load that lands after a
+    later one was merged can't be put in its place any more; it is logged and left.
+    """
+    snapshots = landed.read_profiles(wh.spark, landing_dir)
+    stored = lambda name: editions.read_latest(wh.spark, wh.path(PROFILE_HISTORY), name)
+    history, merged = stored("versions"), stored("loads")
+    pending = loads.profile_loads(snapshots if merged is None else snapshots.join(merged, "load_id", "left_anti")).select("load_id", "_load_time")
+    if merged is not None:
+        last = F.lit(merged.agg(F.max("_load_time")).first()[0])
+        if n_late := pending.filter(F.col("_load_time") <= last).count():
+            log.warning("%s profile loads landed after later ones were merged", n_late)
+        pending = pending.filter(F.col("_load_time") > last)
     checkpoint_root(wh.spark)
-    nested = nested.checkpoint()
-    return [
-        write_observed(loads.flat_profile_versions(nested), "profiles", wh.path(RAW_PROFILES)),
-        write_observed(loads.profile_classifications(nested), "profiles__last_four_classifications",
-                       wh.path(RAW_CLASSIFICATIONS)),
-    ]
+    pending = pending.checkpoint()
+    if pending.isEmpty():
+        return history
+    new = rows_of(snapshots, pending)
+    numbered = loads.profile_loads(new).checkpoint()
+    before = None if history is None else versioning.open_versions(history)
+    versions = loads.profile_versions_nested(new, numbered, before)
+    if history is not None:
+        versions = history.filter(F.col("_valid_to").isNotNull()).unionByName(versions)
+    editions.publish(wh.path(PROFILE_HISTORY), {
+        "versions": versions, "changes": profile_history.profile_changes(new, numbered, before),
+        "loads": pending if merged is None else merged.unionByName(pending)})
+    return stored("versions")
+
+
+def profile_changes(wh: Warehouse) -> DataFrame:
+    """What every merge so far found changed, per load, site and field."""
+    return editions.read_all(wh.spark, wh.path(PROFILE_HISTORY), "changes").select(*profile_history.CHANGE_COLUMNS)
+
+
+def write_profiles_layer(wh: Warehouse, landing_dir: str) -> list[WriteProfile]:
+    """Versioned profiles and their classification child table, from the merged history."""
+    nested = merge_profiles(wh, landing_dir)
+    if nested is None:
+        nested = loads.profile_versions_nested(landed.read_profiles(wh.spark, landing_dir))
+    return [wh.replace(loads.flat_profile_versions(nested), RAW_PROFILES),
+            wh.replace(loads.profile_classifications(nested), RAW_CLASSIFICATIONS)]
 
 
 def write_site_list(wh: Warehouse, landing_dir: str) -> WriteProfile:
-    versions = feeds.site_list_versions(landed.read_feed_responses(wh.spark, landing_dir))
-    return write_observed(versions, "waters", wh.path(RAW_WATERS))
+    """Versioned site list; loads rejected for a missing site id are logged and counted."""
+    responses = landed.read_feed_responses(wh.spark, landing_dir)
+    profile = wh.replace(feeds.site_list_versions(responses), RAW_WATERS)
+    failed = feeds.failed_site_list_loads(feeds_source.site_list_records(responses)).orderBy("load_date").collect()
+    profile.extra = {"rejected_loads": [str(r.load_date) for r in failed]}
+    if failed:
+        log.warning("site-list loads rejected for a missing site id: %s", profile.extra["rejected_loads"])
+    return profile
 
 
 def write_forecasts(wh: Warehouse, landing_dir: str) -> WriteProfile:
+    """Replace the forecasts; rejected responses of all feeds are kept with their reasons."""
+    rejected = quarantine.rejected_responses(landed.read_feed_responses(wh.spark, landing_dir))
+    wh.replace(rejected, REJECTED_RESPONSES)
     latest = feeds.latest_forecasts(landed.read_feed_responses(wh.spark, landing_dir))
-    return write_observed(latest, "forecasts", wh.path(RAW_FORECASTS))
+    return wh.replace(latest, RAW_FORECASTS)
 
 
 def write_dimension(wh: Warehouse, landing_dir: str) -> tuple[WriteProfile, dict]:
@@ -242,7 +296,7 @@ def write_dimension(wh: Warehouse, landing_dir: str) -> tuple[WriteProfile, dict
     dim = star.dim_from_raw_tables(wh.read(RAW_PROFILES), wh.read(RAW_CLASSIFICATIONS),
                                    landed.read_geography(wh.spark, landing_dir),
                                    landed.read_aliases(wh.spark, landing_dir))
-    profile = write_observed(dim, "dim_bathing_waters", wh.path(CORE_DIM))
+    profile = wh.replace(dim, CORE_DIM)
     check = coverage_check(wh.read(CORE_DIM)).first().asDict()
     if not check["passed"]:
         log.warning("municipality coverage check failed: %s", check)
@@ -259,14 +313,11 @@ def _site_weeks(wh: Warehouse, fact: DataFrame) -> DataFrame:
 
 def write_seasons_and_marts(wh: Warehouse, fact: DataFrame, with_marts: bool) -> list[WriteProfile]:
     site_weeks = _site_weeks(wh, fact)
-    out = [write_observed(seasons.effective_season_bounds(site_weeks), "effective_season_bounds",
-                          wh.path(CORE_BOUNDS))]
+    out = [wh.replace(seasons.effective_season_bounds(site_weeks), CORE_BOUNDS)]
     if with_marts:
         bounds = wh.read(CORE_BOUNDS)
-        out.append(write_observed(marts.weekly_bloom_metrics(site_weeks, bounds),
-                                  "weekly_bloom_metrics", wh.path(MART_BLOOM)))
-        out.append(write_observed(marts.weekly_bacteria_metrics(site_weeks, bounds),
-                                  "weekly_bacteria_metrics", wh.path(MART_BACTERIA)))
+        out.append(wh.replace(marts.weekly_bloom_metrics(site_weeks, bounds), MART_BLOOM))
+        out.append(wh.replace(marts.weekly_bacteria_metrics(site_weeks, bounds), MART_BACTERIA))
     return out
 
 
@@ -302,8 +353,7 @@ def run_daily_refresh(spark: SparkSession, landing_dir: str, warehouse: str,
         write_profiles_layer(wh, landing_dir)
         write_dimension(wh, landing_dir)
     results_profile, results_total = append_results(wh, landing_dir, run_id)
-    fact_profile = write_observed(star.fact_water_samples(wh.stored_results()), "fact_water_samples",
-                                  wh.path(CORE_FACT))
+    fact_profile = wh.replace(star.fact_water_samples(wh.stored_results()), CORE_FACT)
     written = [results_profile, fact_profile,
                *write_seasons_and_marts(wh, wh.read(CORE_FACT), with_marts=True)]
     _log_writes(wh, run_id, run_time, "daily_refresh", written)
@@ -357,8 +407,7 @@ def run_model_writes(spark: SparkSession, landing_dir: str, warehouse: str,
     write_profiles_layer(wh, landing_dir)
     dim_profile, _ = write_dimension(wh, landing_dir)
     stored = loads.ingest_results(landed.read_results(spark, landing_dir))
-    fact_profile = write_observed(star.fact_water_samples(stored), "fact_water_samples",
-                                  wh.path(CORE_FACT))
+    fact_profile = wh.replace(star.fact_water_samples(stored), CORE_FACT)
     written = [dim_profile, fact_profile, *write_seasons_and_marts(wh, wh.read(CORE_FACT), True)]
     _log_writes(wh, run_id, run_time, "model_writes", written)
     by_name = {p.table_name: p for p in written}

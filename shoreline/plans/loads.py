@@ -99,11 +99,12 @@ def profile_loads(landed_profiles: DataFrame) -> DataFrame:
     return versioning.number_loads(landed_profiles, "load_id", "fetched_at")
 
 
-def profile_versions_nested(landed_profiles: DataFrame, loads: DataFrame | None = None) -> DataFrame:
-    """Versions of profile content with the payload still nested."""
+def profile_versions_nested(landed_profiles: DataFrame, loads: DataFrame | None = None,
+                            before: DataFrame | None = None) -> DataFrame:
+    """Versions of profile content with the payload still nested, after those left open ``before``."""
     return versioning.snapshot_versions(
         landed_profiles, load_col="load_id", time_col="fetched_at",
-        content_cols=PROFILE_CONTENT_COLUMNS, loads=loads)
+        content_cols=PROFILE_CONTENT_COLUMNS, loads=loads, before=before)
 
 
 def flat_profile_versions(versions_nested: DataFrame) -> DataFrame:

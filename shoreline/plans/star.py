@@ -74,7 +74,7 @@ def resolve_municipality(df: DataFrame, raw_col: str, geography: DataFrame,
 
 
 def _dimension(sites: DataFrame, geography: DataFrame, aliases: DataFrame,
-               keep_resolution: bool) -> DataFrame:
+               keep_resolution: bool, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode, parse and resolve a site table with canonical raw columns."""
     wt = F.col("_water_type")
     decoded = sites.select(
@@ -88,14 +88,17 @@ def _dimension(sites: DataFrame, geography: DataFrame, aliases: DataFrame,
         trim_name(F.col("_municipality")).alias("municipality_raw"),
         parse_decimal(F.col("_longitude"), allow_nan=True).alias("longitude"),
         parse_decimal(F.col("_latitude"), allow_nan=True).alias("latitude"),
-        "_load_id", "_row_id")
+        "_load_id", "_row_id", *keep)
     resolved = resolve_municipality(decoded, "municipality_raw", geography, aliases)
-    return resolved.select(*(DIM_COLUMNS + (["_via_alias"] if keep_resolution else [])))
+    return resolved.select(*DIM_COLUMNS, *keep, *(["_via_alias"] if keep_resolution else []))
 
 
 def dim_bathing_waters(open_versions: DataFrame, geography: DataFrame, aliases: DataFrame,
-                       keep_resolution: bool = False) -> DataFrame:
-    """Site dimension from open profile versions with the payload nested."""
+                       keep_resolution: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Site dimension from open profile versions with the payload nested.
+
+    Columns named in ``keep`` are carried along.
+    """
     bw = F.col("bathing_water")
     pick = latest_eligible_class(F.col("last_four_classifications"))
     sites = open_versions.select(
@@ -106,8 +109,8 @@ def dim_bathing_waters(open_versions: DataFrame, geography: DataFrame, aliases:
         bw["municipality"]["name"].alias("_municipality"),
         bw["sampling_point_position"]["longitude"].alias("_longitude"),
         bw["sampling_point_position"]["latitude"].alias("_latitude"),
-        "_load_id", "_row_id")
-    return _dimension(sites, geography, aliases, keep_resolution)
+        "_load_id", "_row_id", *keep)
+    return _dimension(sites, geography, aliases, keep_resolution, keep)
 
 
 def dim_from_raw_tables(profiles: DataFrame, classifications: DataFrame, geography: DataFrame,

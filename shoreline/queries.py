@@ -15,7 +15,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoreline.operators import quality, versioning
-from shoreline.plans import audits, feeds, jobs, loads, marts, seasons, serving, star
+from shoreline.plans import audits, evolving, feeds, jobs, loads, marts, reconcile, seasons, serving, star, surveillance
 from shoreline.session import checkpoint_root, new_run_dir
 from shoreline.sources import feeds as feeds_source
 from shoreline.sources import landed
@@ -38,6 +38,26 @@ def ingest_profiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     return loads.flat_profile_versions(_profile_versions(spark, landing_dir))
 
 
+def merge_profile_snapshots(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Merge all landed profile snapshots into a stored history and list what changed per load, site and field."""
+    wh = jobs.Warehouse(spark, new_run_dir(spark, "merge_profile_snapshots"))
+    jobs.merge_profiles(wh, landing_dir)
+    return jobs.profile_changes(wh)
+
+
+def reconcile_results(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One row per sample from all deliveries, with the models rebuilt on it."""
+    wh = jobs.Warehouse(spark, new_run_dir(spark, "reconcile_results"))
+    return reconcile.rebuild_from_all_deliveries(wh, landing_dir)
+
+
+def ingest_evolving_feeds(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load both JSON feeds with whatever fields they carry, and describe the columns found."""
+    wh = jobs.Warehouse(spark, new_run_dir(spark, "ingest_evolving_feeds"))
+    evolving.append_feeds(wh, landing_dir, "first")
+    return evolving.column_report(wh)
+
+
 def unnest_profile_classifications(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Child table of the classification lists of distinct profile contents."""
     return loads.profile_classifications(_profile_versions(spark, landing_dir))
@@ -162,6 +182,38 @@ def site_year_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     return serving.site_year_summary(_site_stats(spark, landing_dir))
 
 
+# ---------------------------------------------------------------- surveillance
+
+def samples_with_profile_at_sampling(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every sample with the site profile valid when it was taken."""
+    versions = star.dim_bathing_waters(_profile_versions(spark, landing_dir), landed.read_geography(spark, landing_dir),
+                                       landed.read_aliases(spark, landing_dir), keep=("_valid_from", "_valid_to"))
+    return surveillance.samples_with_profile(fact_water_samples(spark, landing_dir), versions)
+
+
+def advice_after_adverse_samples(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """After each bloom or bacteria failure, whether the next site list advised against bathing."""
+    records, lists = feeds.accepted_site_list(landed.read_feed_responses(spark, landing_dir))
+    return surveillance.advice_after_adverse_samples(fact_water_samples(spark, landing_dir), records, lists)
+
+
+def adverse_episodes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How long blooms and bacteria failures lasted at each site."""
+    return surveillance.adverse_episodes(fact_water_samples(spark, landing_dir))
+
+
+def nearest_clean_sites(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """For each site whose latest sample is adverse, the three nearest clean ones."""
+    checkpoint_root(spark)
+    return surveillance.nearest_clean_sites(surveillance.site_states(fact_water_samples(spark, landing_dir)),
+                                            surveillance.site_positions(map_points(spark, landing_dir)))
+
+
+def assess_water_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Bacterial quality class of each site and year, by the limits of the bathing-water directive."""
+    return surveillance.assess_water_quality(fact_water_samples(spark, landing_dir), dim_bathing_waters(spark, landing_dir))
+
+
 # ---------------------------------------------------------------- raw-layer audits
 
 def late_results(spark: SparkSession, landing_dir: str) -> DataFrame:

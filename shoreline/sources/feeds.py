@@ -52,6 +52,10 @@ def is_valid_json(body: Column) -> Column:
     return F.coalesce(in_list & in_object, F.lit(False))
 
 
+def is_json_array(body: Column) -> Column:
+    return is_valid_json(body) & F.json_array_length(body).isNotNull()
+
+
 def successful(responses: DataFrame, feed: str) -> DataFrame:
     """Responses of ``feed`` with HTTP status 200."""
     return responses.filter((F.col("feed") == feed) & (F.col("http_status") == HTTP_OK))
@@ -59,7 +63,7 @@ def successful(responses: DataFrame, feed: str) -> DataFrame:
 
 def site_list_records(responses: DataFrame) -> DataFrame:
     """One typed row per record of every successful site-list response; a body that is no array has none."""
-    parsed = successful(responses, SITE_LIST_FEED).filter(F.json_array_length("body").isNotNull()).select(
+    parsed = successful(responses, SITE_LIST_FEED).filter(is_json_array(F.col("body"))).select(
         "response_id", "fetched_at", utc_date(F.col("fetched_at")).alias("load_date"),
         F.posexplode(F.from_json("body", T.ArrayType(SITE_RECORD_TYPE))).alias("list_idx", "r"))
     return parsed.select(
@@ -69,13 +73,14 @@ def site_list_records(responses: DataFrame) -> DataFrame:
         F.col("r.bathingWater.municipality.name").alias("municipality_name"),
         F.col("r.dissuasion.type").alias("dissuasion_type"),
         parse_instant(F.col("r.dissuasion.issuedAt")).alias("dissuasion_issued_at"),
-        F.col("r.advisoryLevel").alias("advisory_level"))
+        F.col("r.advisoryLevel").alias("advisory_level"),
+        F.col("r.dissuasion").isNotNull().alias("has_dissuasion"))
 
 
 def site_list_raw_records(responses: DataFrame) -> DataFrame:
     """Records of successful site-list responses as JSON text, with load date."""
-    return successful(responses, SITE_LIST_FEED).select(
-        "response_id", utc_date(F.col("fetched_at")).alias("load_date"),
+    return successful(responses, SITE_LIST_FEED).filter(is_json_array(F.col("body"))).select(
+        "response_id", "fetched_at", utc_date(F.col("fetched_at")).alias("load_date"),
         F.posexplode(F.from_json("body", T.ArrayType(T.StringType()))).alias("list_idx", "record"))
 
 

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     warehouse = str(tmp_path_factory.mktemp("warehouse"))
     session = build_session("shoreline-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.maxMetadataStringLength": "2000",  # plan checks read whole filter lists
         "spark.shoreline.warehouse": warehouse,
         "spark.sql.warehouse.dir": warehouse,
         "spark.checkpoint.dir": os.path.join(warehouse, "_checkpoints"),

@@ -26,8 +26,8 @@ def test_no_python_no_cartesian(spark, name):
 
 def test_feed_filters_reach_the_scan(spark):
     df = q.site_list_records(spark, data_dir("sf0.001"))
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(feed), IsNotNull(http_status), EqualTo(feed,waters), EqualTo(http_status,200)]" in text
+    pushed = plan(df).partition("PushedFilters: [")[2].partition("]")[0]
+    assert {"EqualTo(feed,waters)", "EqualTo(http_status,200)"} <= set(pushed.split(", "))
 
 
 def test_fact_projection_does_not_shuffle_beyond_the_cursor(spark):

@@ -40,7 +40,7 @@ def samples_with_profile(fact: DataFrame, profiles: DataFrame, salts: int = 16)
     columns = ["name", "water_type_status_code", "quality_status_code", "municipality", "nuts2_name"]
     version = F.struct(F.col("_valid_from").alias("profile_valid_from"), "_valid_to", *columns)
     sites = profiles.groupBy("id").agg(F.collect_list(version).alias("versions"))
-    sites = sites.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long"))
+    sites = sites.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     samples = fact.select("id", "taken_at", "is_bloom", "is_bacteria_fail", (F.crc32(F.col("taken_at").cast("string")) % salts).alias("salt"))
     first = F.array_min("versions.profile_valid_from")
     valid = F.filter("versions", lambda v: (v["profile_valid_from"] <= F.col("taken_at")) & (v["_valid_to"].isNull() | (F.col("taken_at") < v["_valid_to"])))
@@ -164,7 +164,7 @@ def assess_water_quality(fact: DataFrame, dim: DataFrame, years: int = 4) -> Dat
     site and year in one pass; those of several years are then combined.
     """
     indicators = list(INLAND_LIMITS)
-    logs = {i: F.log10(F.greatest(F.col(f"{i}_count"), F.lit(1))) for i in indicators}
+    logs = {i: F.when(F.col(f"{i}_count").isNotNull(), F.log10(F.greatest(F.col(f"{i}_count"), F.lit(1)))) for i in indicators}
     moments = lambda log: F.struct(F.count(log).alias("n"), F.avg(log).alias("mean"), F.var_pop(log).alias("variance"))
     sites = dim.groupBy("id").agg(F.bool_or(F.coalesce(F.col("water_type_status_code").isin(COASTAL_TYPES), F.lit(False))).alias("is_coastal"))
     yearly = fact.groupBy("id", F.col("sample_year").alias("assessment_year")).agg(*[moments(log).alias(i) for i, log in logs.items()]).join(sites, "id")

@@ -6,6 +6,7 @@ import pytest
 
 from shoreline import duckdb_sql as sql
 from shoreline import queries as q
+from shoreline import surveillance_sql
 from support import assert_same, data_dir
 
 CASES = {
@@ -57,6 +58,12 @@ CASES = {
     "advisory_level_history": sql.ADVISORY_LEVEL_HISTORY_SQL,
     "dissuasion_periods": sql.DISSUASION_PERIODS_SQL,
     "forecast_vs_observed": sql.FORECAST_VS_OBSERVED_SQL,
+    "samples_with_profile_at_sampling": surveillance_sql.SAMPLES_WITH_PROFILE_SQL,
+    "advice_after_adverse_samples": surveillance_sql.ADVICE_AFTER_ADVERSE_SAMPLES_SQL,
+    "adverse_episodes": surveillance_sql.ADVERSE_EPISODES_SQL,
+    "nearest_clean_sites": surveillance_sql.NEAREST_CLEAN_SITES_SQL,
+    "assess_water_quality": surveillance_sql.ASSESS_WATER_QUALITY_SQL,
+    "reconcile_results": surveillance_sql.RECONCILE_RESULTS_SQL,
 }
 
 # The odd tables carry NULLs, repeated rows and repeated keys; the core chain
@@ -68,7 +75,8 @@ ODD = ["ingest_results", "fact_water_samples", "ingest_profiles", "dim_bathing_w
        "duplicate_open_profiles", "classification_history", "ingest_site_list",
        "site_list_field_drift", "feed_response_errors", "ingest_forecasts",
        "water_temperature_by_week", "advisory_level_history", "dissuasion_periods",
-       "forecast_vs_observed"]
+       "forecast_vs_observed", "samples_with_profile_at_sampling", "advice_after_adverse_samples",
+       "adverse_episodes", "nearest_clean_sites", "assess_water_quality", "reconcile_results"]
 
 PARAMS = [(name, "sf0.001") for name in CASES] + [(name, "odd") for name in ODD]
 

@@ -27,11 +27,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
-from shoreline.functions.exprs import parse_instant
+from shoreline.functions.exprs import parse_instant, trim_name
 from shoreline.operators import cursor, editions, versioning
 from shoreline.operators.profiling import WriteProfile, committed_folders, path_exists, profiles_frame, write_observed
 from shoreline.operators.quality import check_constraints, coverage_check, require_no_violations
-from shoreline.plans import feeds, loads, marts, profile_history, quarantine, seasons, star
+from shoreline.plans import feeds, loads, marts, profile_history, quarantine, seasons, star, surveillance
 from shoreline.sources import feeds as feeds_source
 from shoreline.sources import landed
 from shoreline.session import checkpoint_root
@@ -102,6 +102,12 @@ def _log_writes(wh: Warehouse, run_id: str, run_time: datetime, job: str,
     frame.write.mode("append").parquet(wh.path(META_WRITES))
 
 
+def log_writes(wh: Warehouse, job: str, profiles: list[WriteProfile]) -> None:
+    """Record the writes of a run that ends now."""
+    now = datetime.now(timezone.utc)
+    _log_writes(wh, _run_id(now), now, job, profiles)
+
+
 def _report(spark: SparkSession, rows: list[tuple[str, int | None]]) -> DataFrame:
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
@@ -321,6 +327,31 @@ def write_seasons_and_marts(wh: Warehouse, fact: DataFrame, with_marts: bool) ->
     return out
 
 
+def repair_geography(wh: Warehouse, landing_dir: str) -> DataFrame:
+    """Fill in missing municipalities of the site dimension, then rebuild season bounds and marts.
+
+    Returns the rows that lacked one, with what was found and how.
+    """
+    checkpoint_root(wh.spark)
+    geography, aliases = landed.read_geography(wh.spark, landing_dir), landed.read_aliases(wh.spark, landing_dir)
+    if not wh.exists(CORE_DIM):
+        write_profiles_layer(wh, landing_dir)
+        write_dimension(wh, landing_dir)
+    dim = wh.read(CORE_DIM)
+    current = feeds.current_site_list(feeds.site_list_versions(landed.read_feed_responses(wh.spark, landing_dir)))
+    listed = star.resolve_municipality(current.select("id", trim_name(F.col("municipality_name")).alias("listed_name")), "listed_name", geography, aliases)
+    regions = geography.select(*landed.GEOGRAPHY_COLUMNS)
+    found = surveillance.repaired_geography(dim, listed.select("id", "municipality")).join(regions, "municipality", "left").checkpoint()
+    # All rows of a site get the same municipality.
+    offers = found.filter(F.col("municipality").isNotNull()).groupBy("id").agg(F.min(F.struct(*landed.GEOGRAPHY_COLUMNS)).alias("found"))
+    filled = dim.join(offers, "id", "left").withColumns({c: F.coalesce(c, f"found.{c}") for c in landed.GEOGRAPHY_COLUMNS}).select(*dim.columns)
+    wh.replace(filled, CORE_DIM)
+    if not wh.exists(CORE_FACT):
+        wh.replace(star.fact_water_samples(loads.ingest_results(landed.read_results(wh.spark, landing_dir))), CORE_FACT)
+    write_seasons_and_marts(wh, wh.read(CORE_FACT), with_marts=True)
+    return found.select("id", "municipality_raw", "method", "municipality", "nuts2_name", "distance_km")
+
+
 def run_weekly_refresh(spark: SparkSession, landing_dir: str, warehouse: str,
                        run_time: datetime) -> DataFrame:
     """Load site list and profile snapshots, rebuild the dimension (with its

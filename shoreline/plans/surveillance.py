@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -193,3 +194,65 @@ def assess_water_quality(fact: DataFrame, dim: DataFrame, years: int = 4) -> Dat
     worse = F.element_at(F.array(*map(F.lit, CLASSES)), F.greatest(*map(rank, indicators)) + 1)
     return yearly.select("id", "assessment_year", *[f"n_{i}" for i in indicators], *[f"{i}_{p}" for i in indicators for p in ("p95", "p90")],
                          F.when(few, "insufficient_data").otherwise(worse).alias("quality_status_code"))
+
+
+# ---------------------------------------------------------------- unusual weeks
+
+def _log_factorial(n: Column) -> Column:
+    """ln(n!), from a table for small numbers and Stirling's series above it."""
+    small = F.array(*[F.lit(math.lgamma(i + 1)) for i in range(20)])
+    x = F.greatest(n, F.lit(20)).cast("double")
+    series = x * F.ln(x) - x + F.ln(2 * math.pi * x) / 2 + 1 / (12 * x) - 1 / (360 * F.pow(x, 3)) + 1 / (1260 * F.pow(x, 5))
+    return F.when(n < 20, F.get(small, n.cast("int"))).otherwise(series)
+
+
+def chance_of_as_many(events: Column, samples: Column, all_events: Column, all_samples: Column) -> Column:
+    """Chance that ``events`` or more of ``all_events`` fall in ``samples`` of ``all_samples``, one in each at most."""
+    choose = lambda n, k: _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
+    least = F.greatest(events, samples + all_events - all_samples)
+    term = lambda k: F.exp(choose(all_events, k) + choose(all_samples - all_events, samples - k) - choose(all_samples, samples))
+    tail = F.aggregate(F.sequence(least, F.least(samples, all_events)), F.lit(0.0), lambda sum_, k: sum_ + term(k))
+    return F.when(events <= samples + all_events - all_samples, 1.0).when(events <= 0, 1.0).otherwise(F.least(tail, F.lit(1.0)))
+
+
+def unusual_weeks(site_weeks: DataFrame, year: int, limit: float = 0.01) -> DataFrame:
+    """Weeks of ``year`` in which a region and water type had more events than earlier years let expect.
+
+    ``site_weeks`` are site-week statistics with their region and water type.
+    ``probability`` is the chance of as many events or more, had all years'
+    events been spread over all years' samples at random.
+    """
+    group = ["indicator", "nuts2_name", "water_type_status_code", "sample_week"]
+    both = F.array(F.struct(F.lit("algae").alias("indicator"), F.col("n_algae").alias("n"), F.col("n_blooms").alias("events")),
+                   F.struct(F.lit("bacteria").alias("indicator"), F.col("n_bacteria").alias("n"), F.col("n_fails").alias("events")))
+    this = F.col("sample_year") == year
+    total = lambda name, when: F.coalesce(F.sum(F.when(when, F.col(name))), F.lit(0)).cast("bigint")
+    cells = site_weeks.filter(F.col("sample_year") <= year).select("nuts2_name", "water_type_status_code", "sample_week", "sample_year", F.inline(both)).groupBy(*group).agg(
+        total("n", this).alias("n_samples"), total("events", this).alias("n_events"), total("n", ~this).alias("earlier_samples"), total("events", ~this).alias("earlier_events"))
+    events, samples = F.col("n_events"), F.col("n_samples")
+    probability = chance_of_as_many(events, samples, events + F.col("earlier_events"), samples + F.col("earlier_samples"))
+    return cells.filter("n_samples > 0").withColumn("probability", probability).withColumn("is_unusual", F.col("probability") < limit)
+
+
+# ---------------------------------------------------------------- missing municipalities
+
+def repaired_geography(dim: DataFrame, listed: DataFrame, max_km: float = 50.0) -> DataFrame:
+    """A municipality for each row of ``dim`` that lacks one.
+
+    ``listed`` has the municipality of sites on the site list, as resolved
+    there.  Otherwise the nearest row with a municipality counts, if it is at most
+    ``max_km`` away.  Of equal offers the first in code point order is taken.
+    """
+    missing = dim.filter(F.col("municipality").isNull()).select("id", "municipality_raw", "latitude", "longitude").withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    position = lambda rows: site_positions(rows.withColumn("id", F.col("row")))
+    known = dim.filter(F.col("municipality").isNotNull()).select("latitude", "longitude", F.col("municipality").alias("row"))
+    there = position(known).select(F.col("id").alias("near_municipality"), F.col("position").alias("there"), _cells(max_km, around=False).alias("cell"))
+    here = position(missing).select(F.col("id").alias("row"), F.col("position").alias("here"), _cells(max_km, around=True).alias("cell"))
+    near = here.join(there, "cell").withColumn("distance_km", distance_km("here", "there")).filter(F.col("distance_km") <= max_km).groupBy("row").agg(
+        F.min(F.struct("distance_km", "near_municipality")).alias("near"))
+    names = listed.filter(F.col("municipality").isNotNull()).groupBy("id").agg(F.min("municipality").alias("listed_municipality"))
+    found = missing.join(names, "id", "left").join(near, "row", "left")
+    by_list, by_position = F.col("listed_municipality").isNotNull(), F.col("near").isNotNull()
+    return found.select("id", "municipality_raw", F.when(by_list, "site_list").when(by_position, "position").otherwise("none").alias("method"),
+                        F.coalesce("listed_municipality", "near.near_municipality").alias("municipality"),
+                        F.when(~by_list, F.col("near.distance_km")).alias("distance_km"))

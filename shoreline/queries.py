@@ -15,7 +15,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoreline.operators import quality, versioning
-from shoreline.plans import audits, evolving, feeds, jobs, loads, marts, reconcile, seasons, serving, star, surveillance
+from shoreline.plans import (audits, bloom_risk, evolving, feeds, jobs, loads, marts, published_models, reconcile, seasons, serving,
+                             star, surveillance)
 from shoreline.session import checkpoint_root, new_run_dir
 from shoreline.sources import feeds as feeds_source
 from shoreline.sources import landed
@@ -112,12 +113,12 @@ def approx_season_bounds(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def weekly_bacteria_metrics(spark: SparkSession, landing_dir: str) -> DataFrame:
-    site_weeks = _site_weeks(spark, landing_dir)
+    site_weeks = _site_weeks(spark, landing_dir).checkpoint()  # read for the season bounds and for the mart
     return marts.weekly_bacteria_metrics(site_weeks, seasons.effective_season_bounds(site_weeks))
 
 
 def weekly_bloom_metrics(spark: SparkSession, landing_dir: str) -> DataFrame:
-    site_weeks = _site_weeks(spark, landing_dir)
+    site_weeks = _site_weeks(spark, landing_dir).checkpoint()
     return marts.weekly_bloom_metrics(site_weeks, seasons.effective_season_bounds(site_weeks))
 
 
@@ -214,6 +215,39 @@ def assess_water_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
     return surveillance.assess_water_quality(fact_water_samples(spark, landing_dir), dim_bathing_waters(spark, landing_dir))
 
 
+def detect_unusual_weeks(spark: SparkSession, landing_dir: str, as_of: date | None = None) -> DataFrame:
+    """Regions and weeks of the year of ``as_of`` (default: today) with unusually many blooms or bacteria failures."""
+    return surveillance.unusual_weeks(_site_weeks(spark, landing_dir), (as_of or date.today()).year)
+
+
+def predict_bloom_risk(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Chance of a bloom for each sample of the latest year, from a model of the years before."""
+    checkpoint_root(spark)
+    fact, dim = fact_water_samples(spark, landing_dir).checkpoint(), dim_bathing_waters(spark, landing_dir).checkpoint()
+    cells = bloom_risk.site_weeks(fact, dim).checkpoint()
+    latest = cells.agg(F.max("sample_year")).first()[0]
+    samples = fact.filter(F.col("has_algae_data") & (F.col("sample_year") == latest)).select("id", "taken_at", "is_bloom", "sample_week").join(
+        dim.select("id", seasons.WATER_TYPE), "id")
+    model = f"{new_run_dir(spark, 'bloom_risk')}/model"
+    if latest is None or not bloom_risk.train(cells, latest, model):
+        return samples.limit(0).select("id", "taken_at", "is_bloom", F.lit(0.0).alias("bloom_probability"))
+    return bloom_risk.predict_with_saved(samples, model).select("id", "taken_at", "is_bloom", "bloom_probability")
+
+
+def publish_models(spark: SparkSession, landing_dir: str, previous_at: datetime) -> DataFrame:
+    """Publish the models as of ``previous_at`` and as of now, and list the weekly figures that differ."""
+    wh = jobs.Warehouse(spark, new_run_dir(spark, "publish_models"))
+    for until in (previous_at, None):
+        jobs.log_writes(wh, "publish_models", published_models.publish_models(wh, landing_dir, until))
+    return published_models.revised_cells(wh)
+
+
+def repair_site_geography(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Find the municipality of sites that lack one, and rebuild season bounds and marts with it."""
+    wh = jobs.Warehouse(spark, new_run_dir(spark, "repair_site_geography"))
+    return jobs.repair_geography(wh, landing_dir)
+
+
 # ---------------------------------------------------------------- raw-layer audits
 
 def late_results(spark: SparkSession, landing_dir: str) -> DataFrame:

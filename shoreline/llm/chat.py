@@ -56,7 +56,8 @@ def format_chats(turns: DataFrame, key: str = "conv_id", turn: str = "turn", rol
 
     ``turns`` has a row per turn; ``parts`` is a list as in :data:`PARTS_SCHEMA`.
     Parts of type ``text`` (or NULL) are text; any other type is an
-    attachment.  A chat's turns go by ``turn``, ties by role and then body,
+    attachment; one named like a marker is written with ``other`` before its name.
+    A chat's turns go by ``turn``, ties by role and then body,
     NULLs first.  NULL roles, texts and lists count as empty, repeated rows as
     turns of their own; rows with a NULL ``key`` form one chat.  Other columns
     may have any name.
@@ -67,8 +68,16 @@ def format_chats(turns: DataFrame, key: str = "conv_id", turn: str = "turn", rol
     placeholders) and ``attachment_tokens``.
     """
     listed = F.coalesce(F.col("parts"), F.expr(f"cast(array() as {PARTS_SCHEMA})"))
-    body = F.array_join(F.transform(listed, lambda p: F.when(_is_text(p), escaped(F.coalesce(p["text"], F.lit(""))))
-                                    .otherwise(F.concat(F.lit("<|"), escaped(p["type"]), F.lit("|>")))), "")
+    # A text that follows another one must not complete a marker begun there.
+    later_text = lambda text: F.when(text.startswith("|"), F.concat(F.lit("\\"), text)).otherwise(text)
+    own_name = lambda kind: F.when(kind.isin(*[m.strip("<|>") for m in (TURN, CONTENT, END)]), F.concat(F.lit("other "), kind)).otherwise(kind)
+
+    def written(part: Column, i: Column) -> Column:
+        text = escaped(F.coalesce(part["text"], F.lit("")))
+        return F.when(_is_text(part), F.when(i > 0, later_text(text)).otherwise(text)).otherwise(
+            F.concat(F.lit("<|"), escaped(own_name(part["type"])), F.lit("|>")))
+
+    body = F.array_join(F.transform(listed, written), "")
     attached = F.transform(F.filter(listed, lambda p: ~_is_text(p)), lambda p: F.struct(
         F.col("turn"), p["type"].alias("type"), p["ref"].alias("ref"), _tokens(p).alias("tokens")))
     row = turns.select(F.col(key).alias("key"), F.col(turn).alias("turn"), F.coalesce(role, F.lit("")).alias("role"),

@@ -86,9 +86,9 @@ def test_an_edition_shows_what_later_loads_revised(spark, tmp_path):
             {"load_id": "9", "taken_at": day(16), "algal_id": 4}]
     results(spark, rows).write.parquet(f"{landing}/water_results.parquet")
     profiles(spark, [{"load_id": "0", "waters_id": "SITE1"}]).write.parquet(f"{landing}/water_profiles.parquet")
-    for name in ("geo_municipalities", "municipality_aliases"):
-        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").limit(1).replace(
-            spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").first()[0], "Town").write.parquet(f"{landing}/{name}.parquet")
+    reference = lambda name: spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+    reference("geo_municipalities").limit(1).withColumn("municipality", F.lit("Town")).write.parquet(f"{landing}/geo_municipalities.parquet")
+    reference("municipality_aliases").write.parquet(f"{landing}/municipality_aliases.parquet")
     early = T0 + timedelta(days=5)
     for until in (early, early):
         published_models.publish_models(wh, landing, until)

@@ -233,8 +233,9 @@ def merge_profiles(wh: Warehouse, landing_dir: str) -> DataFrame | None:
     Only loads that no earlier run merged are read, and of the history only the
     open versions take part, so older snapshots can be archived.  History, merged
     loads and what changed are published together: a run that dies changes
-    nothing, and without new loads nothing is written.  A load that lands after a
-    later one was merged can't be put in its place any more; it is logged and left.
+    nothing, and without new loads nothing is written.  A load must have landed
+    as a whole before it is merged, and one that lands after a later one was merged
+    can't be put in its place any more; it is logged and left.
     """
     snapshots = landed.read_profiles(wh.spark, landing_dir)
     stored = lambda name: editions.read_latest(wh.spark, wh.path(PROFILE_HISTORY), name)

@@ -15,7 +15,7 @@ CHUNK = 1 << 16  # values unpacked to bits at a time; their bits fill whole byte
 
 
 def encode(values: np.ndarray) -> dict[str, np.ndarray]:
-    """Arrays that represent ``values``: sorted, distinct and unsigned 64-bit, at least one."""
+    """Arrays that represent ``values``: sorted and unsigned 64-bit, at least one; ``find`` needs distinct ones."""
     first, n = values[0], len(values)
     offsets = values - first
     width = min(max(0, int(offsets[-1] // np.uint64(n)).bit_length() - 1), 56)  # any eight bytes hold a whole one
@@ -55,6 +55,22 @@ def _next_zero(steps: np.ndarray, zeros: np.ndarray, at: np.ndarray, which: np.n
     return found
 
 
+def _low(packed: dict[str, np.ndarray], places: np.ndarray) -> np.ndarray:
+    """The low bits of the values at ``places``."""
+    data, width = packed["low"], int(packed["head"][3])
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # eight bytes from any byte on
+    bit = places * width
+    return words[bit >> 3] >> (bit & 7).astype(np.uint64) & np.uint64((1 << width) - 1)
+
+
+def at(packed: dict[str, np.ndarray], places: np.ndarray) -> np.ndarray:
+    """The values at ``places`` (from 0)."""
+    steps, zeros = packed["steps"], packed["zeros"]
+    ones = np.arange(len(zeros)) * WORD - zeros
+    high = _zero(~steps, ones, places) - places
+    return packed["head"][0] + (high.astype(np.uint64) << packed["head"][3] | _low(packed, places))
+
+
 def find(packed: dict[str, np.ndarray], wanted: np.ndarray) -> np.ndarray:
     """Places (from 0) of the ``wanted`` values, -1 for those that aren't there."""
     first, last, _, width = packed["head"]
@@ -65,20 +81,13 @@ def find(packed: dict[str, np.ndarray], wanted: np.ndarray) -> np.ndarray:
     opening = np.where(step > 0, _zero(packed["steps"], packed["zeros"], np.maximum(step - 1, 0)), -1)
     before, after = opening - step + 1, _next_zero(packed["steps"], packed["zeros"], opening + 1, step) - step
     target = offset & np.uint64((1 << int(width)) - 1)
-    data = packed["low"]
-    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # eight bytes from any byte on
-
-    def low(place: np.ndarray) -> np.ndarray:
-        bit = place * int(width)
-        return words[bit >> 3] >> (bit & 7).astype(np.uint64) & np.uint64((1 << int(width)) - 1)
-
     start, end = before.copy(), after.copy()
     while (open_ := start < end).any():
         middle = (start + end) // 2
-        less = open_ & (low(np.where(open_, middle, 0)) < target)
+        less = open_ & (_low(packed, np.where(open_, middle, 0)) < target)
         start = np.where(less, middle + 1, start)
         end = np.where(open_ & ~less, middle, end)
     hit = start < after
-    hit[hit] = low(start[hit]) == target[hit]
+    hit[hit] = _low(packed, start[hit]) == target[hit]
     found[inside] = np.where(hit, start, -1)
     return found

@@ -4,7 +4,7 @@ import math
 import random
 import zlib
 from array import array
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -154,22 +154,49 @@ def test_elias_fano_finds_what_is_there():
         assert elias_fano.find(elias_fano.encode(values), wanted).tolist() == [place.get(int(w), -1) for w in wanted]
 
 
-def test_ngram_chances_add_up_to_one(spark, odd_documents):
+@pytest.mark.parametrize("segment", [1 << 21, 97])  # the second cuts frequent words and pairs apart
+def test_ngram_chances_add_up_to_one(spark, odd_documents, segment):
     random.seed(3)
     vocabulary = [chr(97 + i) for i in range(12)]
     texts = [" ".join(random.choices(vocabulary, weights=range(1, 13), k=30)) for _ in range(60)]
-    model = ngram_trie.train(spark.createDataFrame([(t,) for t in texts], "text string"), order=3)
+    model = ngram_trie.train(spark.createDataFrame([(t,) for t in texts], "text string"), order=3, segment=segment)
     hashes = list(word_hashes(" ".join(["a", "l", "k", *vocabulary, "unseen"])))
     tokens = lambda last: ngram_trie.Tokens(np.array([ngram_trie.END, *hashes[:3], last]), np.arange(5))
     assert math.isclose(sum(model.chances(tokens(h))[2][-1] for h in [*hashes[3:], ngram_trie.END]), 1, rel_tol=1e-5)
     assert ngram_trie.score(odd_documents, model).count() == 9
 
 
+def test_a_cut_trie_scores_like_a_whole_one(spark):
+    random.seed(5)
+    texts = [" ".join(random.choices(["a", "b", *map(str, range(40))], weights=[60, 60, *[1] * 40], k=50)) for _ in range(40)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    hashes = [word_hashes(t) for t in [*texts, "a b unseen a b", ""]]
+    scores = []
+    for segment in (1 << 21, 13):
+        model = ngram_trie.train(docs, order=3, segment=segment)
+        scores.append([*model.sizes, *model.score(hashes)["score"]])
+    assert len(model.paths) > 50 and np.allclose(*scores, rtol=1e-5)
+    # The same by plain counting.
+    runs = Counter(tuple(t[i:i + n]) for t in ([None, *x.split(), None] for x in texts) for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    count = lambda *run: runs[run] // (2 if run == (None,) else 1)
+    words = [w for w in {r[0] for r in runs if len(r) == 1}]
+    total = sum(count(w) for w in words)
+
+    def chance(context, word):
+        if not context:
+            return (count(word) + 0.1) / (total + 0.1 * (len(words) + 1))
+        after = {r[-1]: n for r, n in runs.items() if r[:-1] == context}
+        code = lambda n: 10 ** (-math.ceil(-math.log10((n - 0.75) / sum(after.values())) * 32) / 32)
+        return (code(after[word]) if word in after else 0) + (1 - sum(map(code, after.values()))) * chance(context[1:], word)
+    text = [None, *"a b unseen a b".split(), None]
+    assert math.isclose(sum(math.log10(chance(tuple(text[max(0, i - 2):i]), text[i])) for i in range(1, len(text))), scores[0][-2], rel_tol=1e-5)
+
+
 def test_runs_of_words_seen_once_are_kept(spark):
     texts = ["the old river froze in winter", "a stone in the old garden", "winter letter"]
     model = ngram_trie.train(spark.createDataFrame([(t,) for t in texts], "text string"), order=3)
     padded = [["", *t.split(), ""] for t in texts]
-    assert [level.size for level in model.levels] == [len({tuple(t[i:i + n]) for t in padded for i in range(len(t) - n + 1)}) for n in (1, 2, 3)]
+    assert model.sizes == [len({tuple(t[i:i + n]) for t in padded for i in range(len(t) - n + 1)}) for n in (1, 2, 3)]
     shared, shuffled = model.score([word_hashes(t) for t in ("river froze in winter", "in froze winter river")])["score"]
     assert shared > shuffled + 1
 

@@ -20,7 +20,7 @@ COASTAL_TYPES = ["sea", "delta"]
 MIN_SAMPLES = 16
 
 
-def _true(*flags: str) -> Column:
+def any_true(*flags: str) -> Column:
     """Whether any of the flags is true; NULL is not."""
     return reduce(lambda a, b: a | b, [F.coalesce(flag, F.lit(False)) for flag in flags])
 
@@ -61,8 +61,8 @@ def advice_after_adverse_samples(fact: DataFrame, records: DataFrame, lists: Dat
     the first list or after the last one have no next list and are left out.
     ``is_advised`` is NULL for a site that the list doesn't name.
     """
-    adverse = fact.filter(_true("is_bloom", "is_bacteria_fail")).groupBy("id", "taken_at").agg(
-        F.bool_or(_true("is_bloom")).alias("is_bloom"), F.bool_or(_true("is_bacteria_fail")).alias("is_bacteria_fail"))
+    adverse = fact.filter(any_true("is_bloom", "is_bacteria_fail")).groupBy("id", "taken_at").agg(
+        F.bool_or(any_true("is_bloom")).alias("is_bloom"), F.bool_or(any_true("is_bacteria_fail")).alias("is_bacteria_fail"))
     times = lists.agg(F.collect_list("_load_time")).scalar()  # one instant per weekly load
     first, last = (lists.agg(f("_load_time")).scalar() for f in (F.min, F.max))
     next_list = F.array_min(F.filter("times", lambda t: t >= F.col("taken_at")))
@@ -82,8 +82,8 @@ def adverse_episodes(fact: DataFrame) -> DataFrame:
     is.  ``cleared_at`` is the year's next sampling after the run.
     """
     indicators = F.array(
-        F.struct(F.lit("algae").alias("indicator"), _true("has_algae_data").alias("has_data"), _true("is_bloom").alias("is_adverse")),
-        F.struct(F.lit("bacteria").alias("indicator"), _true("has_bacteria_data").alias("has_data"), _true("is_bacteria_fail").alias("is_adverse")))
+        F.struct(F.lit("algae").alias("indicator"), any_true("has_algae_data").alias("has_data"), any_true("is_bloom").alias("is_adverse")),
+        F.struct(F.lit("bacteria").alias("indicator"), any_true("has_bacteria_data").alias("has_data"), any_true("is_bacteria_fail").alias("is_adverse")))
     samplings = fact.select("id", "sample_year", "taken_at", F.inline(indicators)).filter("has_data").groupBy(
         "id", "indicator", "sample_year", "taken_at").agg(F.bool_or("is_adverse").alias("is_adverse"))
     by_time = Window.partitionBy("id", "indicator", "sample_year").orderBy("taken_at")
@@ -122,7 +122,7 @@ def _cells(size_km: float, around: bool) -> Column:
 
 def site_states(fact: DataFrame) -> DataFrame:
     """Each site's latest sampling: ``taken_at``, whether it was adverse, and whether it had any data."""
-    latest = F.max(F.struct("taken_at", _true("is_bloom", "is_bacteria_fail").alias("is_adverse"), _true("has_algae_data", "has_bacteria_data").alias("has_data")))
+    latest = F.max(F.struct("taken_at", any_true("is_bloom", "is_bacteria_fail").alias("is_adverse"), any_true("has_algae_data", "has_bacteria_data").alias("has_data")))
     return fact.groupBy("id").agg(latest.alias("s")).select("id", "s.*")
 
 

@@ -20,7 +20,7 @@ from shoreline.plans import (audits, bloom_risk, evolving, feeds, jobs, loads, m
 from shoreline.session import checkpoint_root, new_run_dir
 from shoreline.sources import feeds as feeds_source
 from shoreline.sources import landed
-from shoreline.streaming import results as streams
+from shoreline.streaming import alerts, results as streams
 
 
 # ---------------------------------------------------------------- raw layer
@@ -469,3 +469,11 @@ def stream_weekly_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     streams.start_weekly_counts(spark, f"{run}/fact", spark.read.parquet(f"{run}/sites"), f"{run}/site_weeks",
                                 f"{checkpoint_root(spark)}/{run.rpartition('/')[2]}/weekly_counts").awaitTermination()
     return streams.weekly_counts_from_state(spark.read.parquet(f"{run}/site_weeks"))
+
+
+def stream_site_alerts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One alert when a load turns a site from clean to adverse, and one when it is clean again."""
+    run = new_run_dir(spark, "site_alerts")
+    alerts.start_site_alerts(spark, landed.table_path(landing_dir, "water_results") + "*", run,
+                             f"{checkpoint_root(spark)}/{run.rpartition('/')[2]}/alerts").awaitTermination()
+    return streams.read_batches(spark, f"{run}/alerts")

@@ -83,3 +83,10 @@ counts AS (SELECT waters_id, taken_at, count(*) AS n_deliveries, min(fetched_at)
 SELECT waters_id, taken_at, {_MEASURED}, n_deliveries, n_contents, first_fetched_at, last_fetched_at,
   NOT EXISTS (SELECT 1 FROM stored s WHERE s.waters_id = r.waters_id AND s.taken_at = r.taken_at) AS is_restored
 FROM ranked r JOIN contents USING (waters_id, taken_at) JOIN counts USING (waters_id, taken_at) WHERE n = 1"""
+
+SITE_ALERTS_SQL = f"""{_FACT},
+known AS (SELECT _load_id AS load_id, id, taken_at, coalesce(is_bloom, false) OR coalesce(is_bacteria_fail, false) AS bad FROM fact WHERE has_algae_data OR has_bacteria_data),
+latest AS (SELECT l.load_id, l.id, max(k.taken_at) AS taken_at FROM (SELECT DISTINCT load_id, id FROM known) l JOIN known k ON k.id = l.id AND k.load_id <= l.load_id GROUP BY ALL),
+after AS (SELECT l.load_id, l.id, l.taken_at, bool_or(k.bad) AS bad FROM latest l JOIN known k ON k.id = l.id AND k.taken_at = l.taken_at AND k.load_id <= l.load_id GROUP BY ALL),
+steps AS (SELECT *, coalesce(lag(bad) OVER (PARTITION BY id ORDER BY load_id), false) AS was_bad FROM after)
+SELECT load_id, id, CASE WHEN bad THEN 'adverse' ELSE 'clean' END AS status, taken_at FROM steps WHERE bad <> was_bad"""

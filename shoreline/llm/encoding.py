@@ -20,13 +20,15 @@ class Encoder(dict):
 
     A tokenizer that gives white space no ids encodes each word by itself, so
     frequent words are encoded once per worker.  Other tokenizers get whole
-    texts.
+    texts.  Case is folded only in texts without a ``special`` string, which a
+    tokenizer knows in its own case alone.
     """
 
     def __init__(self, path: str):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.by_word = self.folds_case = False
+        self.special: list[str] = []
         if path.endswith(".model"):
             from sentencepiece import SentencePieceProcessor
             processor = SentencePieceProcessor(model_file=path)
@@ -37,9 +39,10 @@ class Encoder(dict):
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self.encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-            added = tokenizer.get_added_tokens_decoder().values()
-            self.by_word = not self.encode(" \t\r\n") and not any(t.content.split() != [t.content] for t in added)
-            self.folds_case = self.encode(ascii_uppercase) == self.encode(ascii_lowercase) and not any(t.content != t.content.lower() for t in added)
+            self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+            self.by_word = not self.encode(" \t\r\n") and not any(s.split() != [s] for s in self.special)
+            self.folds_case = self.encode(ascii_uppercase) == self.encode(ascii_lowercase) and not any(s != s.lower() for s in self.special)
+        self._special = [s.encode() for s in self.special]
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MAX_WORDS:
@@ -53,7 +56,10 @@ class Encoder(dict):
             return b""
         if self.by_word:
             content = text.encode()  # as bytes, lower() changes A-Z only and split() knows ASCII white space only
-            return b"".join(map(self.__getitem__, (content.lower() if self.folds_case else content).split()))
+            folded = content.lower() if self.folds_case else content
+            if any(s in folded for s in self._special):
+                folded = content
+            return b"".join(map(self.__getitem__, folded.split()))
         return array("I", self.encode(text)).tobytes()
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from importlib.metadata import version
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
@@ -31,7 +33,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, key: str
     without a stored count are encoded once each, however many documents share
     them, and appended.  For a tokenizer that drops white space, contents that
     differ only in the case of A-Z or in white space share a count if the
-    tokenizer also drops case.
+    tokenizer also drops case.  Case counts in texts that hold a special string
+    of the tokenizer in any case.
 
     NULL texts count as empty.  Repeated rows give repeated results.  Only
     ``key`` and ``text`` are read, so other columns may have any name.
@@ -43,7 +46,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, key: str
     folds = encode.by_word and encode.folds_case
 
     def normalised(content: Column) -> Column:
-        return F.trim(F.regexp_replace(lower_ascii(content), SPACE, " ")) if folds else content
+        if not folds:
+            return content
+        lower = lower_ascii(content)
+        special = reduce(or_, [F.contains(lower, F.lit(s)) for s in encode.special], F.lit(False))
+        return F.trim(F.regexp_replace(F.when(special, content).otherwise(lower), SPACE, " "))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = encoder(tokenizer_path).ids

@@ -58,6 +58,16 @@ def test_token_counts_come_from_the_cache(spark, odd_documents, tokenizer, tmp_p
     assert count(odd_documents) == expected and spark.read.parquet(cache).count() == stored
 
 
+def test_special_strings_count_in_their_own_case_only(spark, tokenizer, tmp_path):
+    texts = ["A <|endoftext|> b", "A <|ENDOFTEXT|> b", "a <|endoftext|> B", "x<|StartOfText|>Y", "x<|startoftext|>Y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encode = Tokenizer.from_file(tokenizer).encode
+    ids = [encode(t, add_special_tokens=False).ids for t in texts]
+    assert dict(token_counts.count_tokens(docs, tokenizer, str(tmp_path / "cache")).select("doc_id", "n_tokens").collect()) == dict(enumerate(map(len, ids)))
+    packed = packing.pack(docs, tokenizer).collect()
+    assert {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in packed} == {i: [*x, 1] for i, x in enumerate(ids)}
+
+
 def test_mix_meets_each_budget(spark, odd_documents):
     random.seed(0)
     rows = [(i, "w " * random.randint(0, 40), random.choice(["a", "b", "b", "b", "c", None])) for i in range(400)]
@@ -103,6 +113,18 @@ def test_every_language_has_its_own_reference(spark):
     assert [r.doc.doc_id for r in judged.filter("not verdict.kept").collect()] == [2001]
 
 
+def test_common_words_are_short_in_any_script(spark):
+    word = "\u043e\u043d\u0430"  # three letters, six bytes
+    assert quality_rules.is_short(word.encode(), 3) and not quality_rules.is_short(word.encode(), 2) and not quality_rules.is_short(b"three", 4)
+    random.seed(2)
+    prose = lambda: " ".join(random.choice([word, "\u043a\u0430\u043a", "\u0434\u043e\u043c\u0438\u043a", "\u0432\u0435\u0441\u043d\u0430"]) for _ in range(200))
+    listing = " ".join("".join(random.choice("\u0430\u0431\u0432\u0433\u0434\u0435") for _ in range(5)) for _ in range(200))  # made up: letters, but no running text
+    docs = spark.createDataFrame([(i, prose() if i else listing, "ru") for i in range(30)], "doc_id long, text string, lang string")
+    references = quality_rules.language_references(docs)
+    verdicts = {r.doc.doc_id: r.verdict for r in quality_rules.judge(docs, references, "doc_id").collect()}
+    assert verdicts[0].word_distance > 0.45 > max(verdicts[i].word_distance for i in range(1, 30))
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates_equal_all_pairs(spark, words):
     random.seed(2)

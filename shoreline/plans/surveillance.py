@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoreline.functions.exprs import is_number
+from shoreline.operators.components import smallest_connected
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -109,15 +110,21 @@ def site_positions(points: DataFrame) -> DataFrame:
         "id", F.struct("latitude", "longitude").alias("position")).distinct()
 
 
-def _cells(size_km: float, around: bool) -> Column:
-    """The cube that holds a position, or also the 26 cubes around it.
+def _cells(size_km: float, reach: int = 0) -> Column:
+    """The cube that holds a position, and all cubes up to ``reach`` steps away from it.
 
     Cubes divide the space that holds the globe, so neither the date line nor the poles are an edge.
     """
     lat, lon = F.radians("position.latitude"), F.radians("position.longitude")
-    axes = [F.floor(x * EARTH_RADIUS_KM / size_km) for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
-    near = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)] if around else [(0, 0, 0)]
-    return F.explode(F.array(*[F.struct(*[(a + d).alias(n) for n, a, d in zip("xyz", axes, shift)]) for shift in near]))
+    axes = zip("xyz", (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)))
+    own = F.array(F.struct(*[F.floor(x * EARTH_RADIUS_KM / size_km).alias(n) for n, x in axes]))
+    steps = F.array(*map(F.lit, range(-reach, reach + 1)))
+
+    def along(cells: Column, axis: str) -> Column:
+        """The cells and those up to ``reach`` steps from them along one axis."""
+        return F.flatten(F.transform(cells, lambda cell: F.transform(steps, lambda step: cell.withField(axis, cell[axis] + step))))
+
+    return F.explode(reduce(along, "xyz", own) if reach else own)
 
 
 def site_states(fact: DataFrame) -> DataFrame:
@@ -139,8 +146,8 @@ def nearest_clean_sites(states: DataFrame, positions: DataFrame, k: int = 3, fir
     left = located.filter("is_adverse").select("id", "taken_at", "position").checkpoint()
     found, size_km = [], first_km
     while True:
-        near = clean.select("clean_id", F.col("position").alias("there"), _cells(size_km, around=False).alias("cell"))
-        pairs = left.select("id", "taken_at", F.col("position").alias("here"), _cells(size_km, around=True).alias("cell")).join(near, "cell")
+        near = clean.select("clean_id", F.col("position").alias("there"), _cells(size_km).alias("cell"))
+        pairs = left.select("id", "taken_at", F.col("position").alias("here"), _cells(size_km, reach=1).alias("cell")).join(near, "cell")
         pairs = pairs.groupBy("id", "taken_at", "clean_id").agg(F.min(distance_km("here", "there")).alias("distance_km"))
         ranked = pairs.withColumn("nearest_rank", F.row_number().over(Window.partitionBy("id").orderBy("distance_km", "clean_id"))).filter(F.col("nearest_rank") <= k)
         if size_km > 2 * EARTH_RADIUS_KM:
@@ -156,6 +163,63 @@ def nearest_clean_sites(states: DataFrame, positions: DataFrame, k: int = 3, fir
     return reduce(DataFrame.unionByName, found).select("id", "taken_at", F.col("nearest_rank").cast("int").alias("nearest_rank"), "clean_id", "distance_km")
 
 
+# ---------------------------------------------------------------- how blooms spread
+
+def bloom_outbreaks(fact: DataFrame, positions: DataFrame, max_km: float = 20.0, max_hours: int = 168) -> DataFrame:
+    """Blooms that are close in space and time, joined into outbreaks: when each one reached which site.
+
+    Two bloom samplings are linked if they are at most ``max_hours`` apart and
+    from the same site, or from sites at most ``max_km`` apart; an outbreak is all
+    that links connect.  Its earliest time, and the lowest site id sampled then,
+    name it.  A site without a position is linked with itself only.
+
+    A site's samplings shrink to runs without a longer gap than ``max_hours``.
+    Two runs have linked samplings exactly if the runs themselves are that near.
+    Cubes of space are so small that all sites in one are linked, so each run
+    there is linked with one other; pairs of sites are compared across cubes only.
+    """
+    gap = max_hours * 3_600_000_000
+    micros = F.unix_micros("taken_at")
+    samplings = fact.filter("is_bloom").select("id", "taken_at").distinct()
+    spans = samplings.groupBy("id", F.floor(micros / gap).alias("step")).agg(
+        F.min(micros).alias("first"), F.max(micros).alias("last"), F.count(F.lit(1)).alias("n"))
+
+    def numbered(rows: DataFrame, *keys: str) -> DataFrame:
+        """Numbers each key's runs of rows that follow on one another."""
+        in_order = Window.partitionBy(*keys).orderBy("first", "id")
+        reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return rows.withColumn("starts", F.coalesce(F.col("first") - reached > gap, F.lit(True)).cast("int")).withColumn(
+            "number", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+
+    runs = numbered(spans, "id").groupBy("id", "number").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+    runs = runs.select("id", "last", "n", "first", F.struct("first", "id").alias("run")).checkpoint()
+
+    # A cube's diagonal is a little shorter than the straight line between points max_km apart.
+    size_km = 2 * EARTH_RADIUS_KM * math.sin(min(max_km / EARTH_RADIUS_KM, math.pi) / 2) / math.sqrt(3) * (1 - 1e-9)
+    places = positions.join(runs.select("id").distinct(), "id", "left_semi").select("id", "position", _cells(size_km).alias("cell")).checkpoint()
+    together = numbered(runs.join(places.select("id", "cell").distinct(), "id"), "cell")
+    chained = together.select(F.col("run").alias("a"), F.min("run").over(Window.partitionBy("cell", "number")).alias("b"))
+
+    here = places.select(F.col("id").alias("id_a"), F.col("position").alias("here"), F.col("cell").alias("cell_a"), _cells(size_km, reach=2).alias("cell"))
+    there = places.select(F.col("id").alias("id_b"), F.col("position").alias("there"), "cell")
+    sites = (here.join(there, "cell").filter((F.col("cell_a") < F.col("cell")) & (F.col("id_a") != F.col("id_b")) & (distance_km("here", "there") <= max_km))
+             .select("id_a", "id_b").distinct())
+    # Runs that are near in time share one of the months that they touch, with a gap's margin for one side.
+    month = 4 * 168 * 3_600_000_000
+    months = lambda margin: F.explode(F.sequence(F.floor((F.col("first") - margin) / month), F.floor((F.col("last") + margin) / month)))
+    side = lambda name, margin: runs.select(F.col("id").alias(f"id_{name}"), F.col("run").alias(name), F.col("first").alias(f"first_{name}"),
+                                            F.col("last").alias(f"last_{name}"), months(margin).alias("month"))
+    across = (sites.join(side("a", gap), "id_a").join(side("b", 0), ["id_b", "month"])
+              .filter((F.col("first_a") - F.col("last_b") <= gap) & (F.col("first_b") - F.col("last_a") <= gap)).select("a", "b"))
+
+    outbreaks = smallest_connected(chained.unionByName(across)).withColumnRenamed("node", "run")
+    reached = runs.join(outbreaks, "run", "left").groupBy(F.coalesce("smallest", "run").alias("outbreak"), "id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n_samplings"))
+    return reached.join(reached.groupBy("outbreak").agg(F.count(F.lit(1)).alias("n_sites")), "outbreak").select(
+        F.timestamp_micros("outbreak.first").alias("outbreak_started_at"), F.col("outbreak.id").alias("outbreak_site_id"), "id",
+        F.timestamp_micros("first").alias("first_bloom_at"), F.timestamp_micros("last").alias("last_bloom_at"), "n_samplings", "n_sites")
+
+
 # ---------------------------------------------------------------- bacterial quality
 
 def assess_water_quality(fact: DataFrame, dim: DataFrame, years: int = 4) -> DataFrame:

@@ -210,6 +210,13 @@ def nearest_clean_sites(spark: SparkSession, landing_dir: str) -> DataFrame:
                                             surveillance.site_positions(map_points(spark, landing_dir)))
 
 
+def trace_bloom_outbreaks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Outbreaks of blooms near in space and time, and when each one reached which site."""
+    checkpoint_root(spark)
+    return surveillance.bloom_outbreaks(fact_water_samples(spark, landing_dir),
+                                        surveillance.site_positions(map_points(spark, landing_dir)))
+
+
 def assess_water_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Bacterial quality class of each site and year, by the limits of the bathing-water directive."""
     return surveillance.assess_water_quality(fact_water_samples(spark, landing_dir), dim_bathing_waters(spark, landing_dir))

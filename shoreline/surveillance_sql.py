@@ -14,6 +14,9 @@ _MEASURED = ("algal_id, escherichia_coli_assess_id, escherichia_coli_count, esch
              "intestinal_enterococci_count, intestinal_enterococci_prefix, water_temp, comment")
 _LOWEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in _MEASURED.split(", "))
 
+_PLACES_CTE = "places AS (SELECT id, radians(latitude) AS lat, radians(longitude) AS lon FROM dim WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)"
+_KM = "2 * 6371 * asin(sqrt(least(1, pow(sin((q.lat - p.lat) / 2), 2) + cos(p.lat) * cos(q.lat) * pow(sin((q.lon - p.lon) / 2), 2))))"
+
 SAMPLES_WITH_PROFILE_SQL = f"""{_FACT},{PROFILE_VERSIONS_CTE},{_ALL_VERSIONS_CTE},
 samples AS (SELECT row_number() OVER () AS k, * FROM fact),
 firsts AS (SELECT id, min(_valid_from) AS first_from FROM dim GROUP BY id),
@@ -49,13 +52,26 @@ NEAREST_CLEAN_SITES_SQL = f"""{_FACT_AND_DIM},
 latest AS (SELECT f.* FROM fact f JOIN (SELECT id, max(taken_at) AS taken_at FROM fact GROUP BY id) USING (id, taken_at)),
 states AS (SELECT id, taken_at, bool_or(coalesce(is_bloom, false) OR coalesce(is_bacteria_fail, false)) AS bad,
                   bool_or(coalesce(has_algae_data, false) OR coalesce(has_bacteria_data, false)) AS known FROM latest GROUP BY id, taken_at),
-places AS (SELECT id, radians(latitude) AS lat, radians(longitude) AS lon FROM dim WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+{_PLACES_CTE},
 pairs AS (
-  SELECT a.id, a.taken_at, c.id AS clean_id, min(2 * 6371 * asin(sqrt(least(1, pow(sin((q.lat - p.lat) / 2), 2) + cos(p.lat) * cos(q.lat) * pow(sin((q.lon - p.lon) / 2), 2))))) AS distance_km
+  SELECT a.id, a.taken_at, c.id AS clean_id, min({_KM}) AS distance_km
   FROM states a JOIN places p ON p.id = a.id JOIN states c ON c.known AND NOT c.bad JOIN places q ON q.id = c.id WHERE a.bad GROUP BY 1, 2, 3),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY distance_km, clean_id) AS n FROM pairs)
 SELECT id, taken_at, CAST(n AS INTEGER) AS nearest_rank, clean_id, distance_km FROM ranked WHERE n <= 3"""
 
+TRACE_BLOOM_OUTBREAKS_SQL = f"""{_FACT_AND_DIM.replace("WITH", "WITH RECURSIVE", 1)},
+{_PLACES_CTE},
+blooms AS (SELECT DISTINCT id, taken_at FROM fact WHERE is_bloom),
+near AS (SELECT p.id, q.id AS other FROM places p, places q WHERE {_KM} <= 20 UNION SELECT id, id FROM blooms),
+links AS (SELECT a.id, a.taken_at, b.id AS other, b.taken_at AS other_at FROM blooms a JOIN near n ON n.id = a.id
+          JOIN blooms b ON b.id = n.other AND b.taken_at BETWEEN a.taken_at - INTERVAL 168 HOUR AND a.taken_at + INTERVAL 168 HOUR),
+reach AS (SELECT id, taken_at, id AS site, taken_at AS since FROM blooms
+          UNION SELECT l.other, l.other_at, r.site, r.since FROM reach r JOIN links l ON l.id = r.id AND l.taken_at = r.taken_at),
+named AS (SELECT id, taken_at, since, site FROM reach QUALIFY row_number() OVER (PARTITION BY id, taken_at ORDER BY since, site) = 1)
+SELECT since AS outbreak_started_at, site AS outbreak_site_id, id, min(taken_at) AS first_bloom_at, max(taken_at) AS last_bloom_at,
+       count(*) AS n_samplings, count(*) OVER (PARTITION BY since, site) AS n_sites
+FROM named GROUP BY since, site, id"""
+
 ASSESS_WATER_QUALITY_SQL = f"""{_FACT_AND_DIM},
 sites AS (SELECT id, bool_or(coalesce(water_type_status_code IN ('sea', 'delta'), false)) AS coastal FROM dim GROUP BY id),
 own AS (SELECT f.*, coastal FROM fact f JOIN sites USING (id)),

@@ -62,6 +62,7 @@ CASES = {
     "advice_after_adverse_samples": surveillance_sql.ADVICE_AFTER_ADVERSE_SAMPLES_SQL,
     "adverse_episodes": surveillance_sql.ADVERSE_EPISODES_SQL,
     "nearest_clean_sites": surveillance_sql.NEAREST_CLEAN_SITES_SQL,
+    "trace_bloom_outbreaks": surveillance_sql.TRACE_BLOOM_OUTBREAKS_SQL,
     "assess_water_quality": surveillance_sql.ASSESS_WATER_QUALITY_SQL,
     "reconcile_results": surveillance_sql.RECONCILE_RESULTS_SQL,
     "stream_site_alerts": surveillance_sql.SITE_ALERTS_SQL,
@@ -77,7 +78,7 @@ ODD = ["ingest_results", "fact_water_samples", "ingest_profiles", "dim_bathing_w
        "site_list_field_drift", "feed_response_errors", "ingest_forecasts",
        "water_temperature_by_week", "advisory_level_history", "dissuasion_periods",
        "forecast_vs_observed", "samples_with_profile_at_sampling", "advice_after_adverse_samples",
-       "adverse_episodes", "nearest_clean_sites", "assess_water_quality", "reconcile_results", "stream_site_alerts"]
+       "adverse_episodes", "nearest_clean_sites", "trace_bloom_outbreaks", "assess_water_quality", "reconcile_results", "stream_site_alerts"]
 
 PARAMS = [(name, "sf0.001") for name in CASES] + [(name, "odd") for name in ODD]
 

@@ -87,6 +87,40 @@ def test_nearest_sites_equal_all_pairs_across_the_date_line_and_poles(spark):
     assert {(r.id, r.nearest_rank): (r.clean_id, round(r.distance_km, 6)) for r in found} == expected
 
 
+def test_outbreaks_equal_all_links(spark):
+    random.seed(5)
+    sites = {f"S{i:02}": [(58 + random.random(), 179.5 + random.random())] for i in range(40)}
+    sites = {s: [(lat, lon - 360 if lon > 180 else lon) for lat, lon in ps] for s, ps in sites.items()} | {"lost": []}
+    sites["S00"].append((10.0, 10.0))
+    sites["far"] = [(10.0, 10.1)]
+    blooms = {(s, at(1) + timedelta(hours=random.randrange(0, 4000, 12))) for s in sites for _ in range(6)}
+    blooms |= {("S00", at(1)), ("far", at(8)), ("lost", at(1)), ("lost", at(8)), ("lost", at(15, hour=9))}  # a week apart, and an hour more
+
+    def km(a, b):
+        (p, q), (r, s) = ([math.radians(x) for x in pair] for pair in (a, b))
+        half = math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(min(1, half)))
+    near = {(s, t) for s in sites for t in sites if s == t or any(km(a, b) <= 20 for a in sites[s] for b in sites[t])}
+    left, expected = set(blooms), set()
+    while left:
+        group, new = set(), [left.pop()]
+        while new:
+            s, t = new.pop()
+            group.add((s, t))
+            linked = {(o, u) for o, u in left if (s, o) in near and abs(u - t) <= timedelta(hours=168)}
+            left -= linked
+            new += linked
+        started, name = min((t, s) for s, t in group)
+        for s in {s for s, _ in group}:
+            times = [t for o, t in group if o == s]
+            expected.add((started, name, s, min(times), max(times), len(times), len({s for s, _ in group})))
+    points = spark.createDataFrame([(s, *p) for s, ps in sites.items() for p in ps], "id string, latitude double, longitude double")
+    rows = [(s, t, True, None) for s, t in sorted(blooms)]
+    found = surveillance.bloom_outbreaks(fact(spark, rows + rows[:9] + [("S01", at(2), False, True)]), surveillance.site_positions(points)).collect()
+    assert {(local(r[0]), r[1], r[2], local(r[3]), local(r[4]), r[5], r[6]) for r in found} == expected and len(found) == len(expected)
+    assert 1 < len({r[:2] for r in found}) < len(blooms)
+
+
 def test_fewer_clean_sites_than_asked_for(spark):
     points = spark.createDataFrame([("A", 10.0, 10.0), ("B", -10.0, -170.0)], "id string, latitude double, longitude double")
     states = surveillance.site_states(fact(spark, [("A", at(1), True, None), ("B", at(1), None, False), ("C", at(1), None, None)]))

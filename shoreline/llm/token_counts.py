@@ -9,7 +9,7 @@ from importlib.metadata import version
 from operator import or_
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from shoreline.llm.encoding import encoder
 from shoreline.llm.words import SPACE, lower_ascii
@@ -43,14 +43,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, key: str
     spark = docs.sparkSession
     tokenizer = tokenizer_digest(tokenizer_path)
     encode = encoder(tokenizer_path)
-    folds = encode.by_word and encode.folds_case
-
-    def normalised(content: Column) -> Column:
-        if not folds:
-            return content
-        lower = lower_ascii(content)
-        special = reduce(or_, [F.contains(lower, F.lit(s)) for s in encode.special], F.lit(False))
-        return F.trim(F.regexp_replace(F.when(special, content).otherwise(lower), SPACE, " "))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = encoder(tokenizer_path).ids
@@ -62,8 +54,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, key: str
         # Runs at the same time may have stored a content twice.
         return found.filter(F.col("tokenizer") == tokenizer).dropDuplicates(["digest"]).drop("tokenizer")
 
-    content = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    content = content.select("key", F.octet_length("text").cast("long").alias("n_bytes"), normalised(F.col("text")).alias("content"))
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    content = F.col("text")
+    if encode.by_word and encode.folds_case:
+        texts = texts.withColumn("lower", lower_ascii(content))
+        special = reduce(or_, [F.contains("lower", F.lit(s)) for s in encode.special], F.lit(False))
+        content = F.trim(F.regexp_replace(F.when(special, content).otherwise(F.col("lower")), SPACE, " "))
+    content = texts.select("key", F.octet_length("text").cast("long").alias("n_bytes"), content.alias("content"))
     content = content.withColumn("digest", F.unhex(F.sha2("content", 256)))
     missing = content.select("digest", "content").join(known(), "digest", "left_anti").dropDuplicates(["digest"])
     (missing.mapInPandas(count, "digest binary, n_tokens long").withColumn("tokenizer", F.lit(tokenizer))

@@ -310,8 +310,8 @@ def repaired_geography(dim: DataFrame, listed: DataFrame, max_km: float = 50.0)
     missing = dim.filter(F.col("municipality").isNull()).select("id", "municipality_raw", "latitude", "longitude").withColumn("row", F.monotonically_increasing_id()).checkpoint()
     position = lambda rows: site_positions(rows.withColumn("id", F.col("row")))
     known = dim.filter(F.col("municipality").isNotNull()).select("latitude", "longitude", F.col("municipality").alias("row"))
-    there = position(known).select(F.col("id").alias("near_municipality"), F.col("position").alias("there"), _cells(max_km, around=False).alias("cell"))
-    here = position(missing).select(F.col("id").alias("row"), F.col("position").alias("here"), _cells(max_km, around=True).alias("cell"))
+    there = position(known).select(F.col("id").alias("near_municipality"), F.col("position").alias("there"), _cells(max_km).alias("cell"))
+    here = position(missing).select(F.col("id").alias("row"), F.col("position").alias("here"), _cells(max_km, reach=1).alias("cell"))
     near = here.join(there, "cell").withColumn("distance_km", distance_km("here", "there")).filter(F.col("distance_km") <= max_km).groupBy("row").agg(
         F.min(F.struct("distance_km", "near_municipality")).alias("near"))
     names = listed.filter(F.col("municipality").isNotNull()).groupBy("id").agg(F.min("municipality").alias("listed_municipality"))

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from operator import eq
+from functools import reduce
+from operator import add, eq
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, functions as F
 
+from shoreline.llm.storage import stored
 from shoreline.llm.text_statistics import CLASSES, class_counts
 
 
@@ -33,52 +37,72 @@ class Ranking(NamedTuple):
     spread: float  # of strengths, the unit of the score
 
 
-def fit_pairs(x: np.ndarray, label: np.ndarray, partners: int = 8, penalty: float = 1e-3, steps: int = 30,
-              seed: int = 0) -> Ranking:
-    """Bradley-Terry strengths from pairs of a preferred and a rejected row.
+def pairs(good: np.ndarray, bad: np.ndarray, partners: int = 8, seed: int = 0) -> np.ndarray:
+    """Differences of random pairs of a preferred and a rejected row.
 
-    Each row of the rarer label meets ``partners`` random rows of the other.
-    The loss is logistic in the difference of the two rows' features, which
-    Newton steps minimise.  The threshold is the quantile of all strengths at
-    the share of rejected rows.
+    Each row of the rarer kind has ``partners`` pairs at least, and each of the
+    other kind one.
     """
-    good, bad = x[label == 1], x[label == 0]
-    if not len(good) or not len(bad):  # nothing to prefer: all texts are as good as the label seen
-        return Ranking(np.zeros(x.shape[1]), -1.0 if len(good) or not len(bad) else 1.0, 1.0)
+    if not len(good) or not len(bad):
+        return np.zeros((0, N_FEATURES))
     random = np.random.default_rng(seed)
-    n = partners * min(len(good), len(bad))
+    n = max(partners * min(len(good), len(bad)), len(good), len(bad))
     pick = lambda rows: rows[np.concatenate([random.permutation(len(rows)) for _ in range(-(-n // len(rows)))])[:n]]
-    difference = pick(good) - pick(bad)
-    weights = np.zeros(x.shape[1])
-    for _ in range(steps):
-        wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
-        slope = difference.T @ wrong / n - penalty * weights
-        curve = (difference * (wrong * (1 - wrong))[:, None]).T @ difference / n + penalty * np.eye(len(weights))
-        weights += np.linalg.solve(curve, slope)
-    strength = x @ weights
-    return Ranking(weights, float(np.quantile(strength, len(bad) / len(x))), float(strength.std() or 1))
+    return pick(good) - pick(bad)
+
+
+def in_groups(rows: DataFrame, counts: dict[int, int], size: int = 10_000, least: int = 100) -> DataFrame:
+    """Labelled rows dealt by key into groups of about ``size``, as ``part``.
+
+    Where a label is so rare that groups would lack it, its rows go to several
+    groups, so that each has about ``least`` of them or all there are.
+    """
+    groups, rare = -(-sum(counts.values()) // size), min(counts, key=counts.get)
+    copies = min(groups, -(-least * groups // counts[rare]))
+    first = F.xxhash64("key")
+    return rows.withColumn("part", F.explode(F.transform(
+        F.sequence(F.lit(0), F.when(F.col("label") == rare, copies - 1).otherwise(0)), lambda i: F.pmod(F.pmod(first, F.lit(groups)) + i, F.lit(groups)))))
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-          max_labelled: int = 20_000) -> Ranking:
-    """Fit on at most ``max_labelled`` labelled documents, those with the smallest hashed keys.
+          penalty: float = 1e-3) -> Ranking:
+    """Bradley-Terry strengths from pairs of a preferred and a rejected document, learned from all labels.
 
+    The loss is logistic in the difference of the two documents' features.  The
+    threshold is the quantile of all strengths at the share of rejected rows.
     Rows with a NULL key or a label other than 0 and 1 are left out; repeated
     keys count once per pair of rows.
     """
-    known = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
-    sample = known.orderBy(F.xxhash64("key"), "key", "label").limit(max_labelled)
-    labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(sample), "key")
-
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"key": batch["key"], "label": batch["label"], "x": [features(t) for t in batch["text"]]})
+            yield pd.DataFrame({"key": batch["key"], "x": [features(t) for t in batch["text"]]})
 
-    key_type = docs.schema[key].dataType.simpleString()
-    rows = labelled.mapInPandas(describe, f"key {key_type}, label int, x array<double>").toPandas()
-    rows = rows.sort_values(["key", "label"], kind="stable")  # the same model whatever order the tasks end in
-    x = np.stack(rows["x"]) if len(rows) else np.zeros((0, N_FEATURES))
-    return fit_pairs(x, rows["label"].to_numpy())
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["key", "label"], kind="stable")  # the same pairs whatever order the rows come in
+        x, preferred = np.stack(group["x"]), group["label"].to_numpy() == 1
+        found = pairs(x[preferred], x[~preferred])
+        outcome = np.arange(len(found)) % 2  # the second of a pair wins as often as the first
+        return pd.DataFrame({"difference": list(found * (2 * outcome - 1)[:, None]), "outcome": outcome.astype(float)})
+
+    known = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+    # Features are far smaller than texts, so they are what is joined.
+    described = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
+        describe, f"key {docs.schema[key].dataType.simpleString()}, x array<double>")
+    rows = stored(described.join(known, "key"), "labelled-features")
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(counts) < 2:  # nothing to prefer: all texts are as good as the label seen
+        return Ranking(np.zeros(N_FEATURES), 1.0 if 0 in counts else -1.0, 1.0)
+
+    compared = in_groups(rows, counts).groupBy("part").applyInPandas(compare, "difference array<double>, outcome double")
+    compared = stored(compared, "compared-features").select(array_to_vector("difference").alias("difference"), "outcome")
+    weights = LogisticRegression(featuresCol="difference", labelCol="outcome", fitIntercept=False, standardization=False,
+                                 regParam=penalty, tol=1e-9).fit(compared).coefficients.toArray()
+    strengths = rows.select(reduce(add, [F.col("x")[i] * float(w) for i, w in enumerate(weights)]).alias("strength"))
+    spread = strengths.agg(F.stddev_pop("strength")).first()[0] or 1.0
+    # Strengths are counted by ten-thousandths of their spread, so their quantile needs few rows.
+    steps = strengths.groupBy(F.round(F.col("strength") / spread * 10_000).alias("step")).count()
+    threshold = steps.agg(F.percentile("step", counts[0] / sum(counts.values()), F.col("count"))).first()[0] * spread / 10_000
+    return Ranking(weights, float(threshold), float(spread))
 
 
 def score(text: Column, ranking: Ranking, at_threshold: float = 0.3) -> Column:

@@ -236,6 +236,17 @@ def test_ranking_orders_held_out_texts(spark, odd_documents):
     assert docs.select(ranking.score(F.col("text"), one_kind)).first()[0] > 0.3
 
 
+def test_ranking_learns_from_every_label(spark):
+    # Made up: all rejected texts have keys that sort last by hash, and there are few of them.
+    keys = spark.range(20_100).orderBy(F.xxhash64("id")).coalesce(1).select("id", F.monotonically_increasing_id().alias("place"))
+    good, bad = "the old river of stone and letters", "*** !!! RIVER !!! ***"
+    docs = keys.select(F.col("id").alias("doc_id"), F.when(F.col("place") < 20_000, good).otherwise(bad).alias("text"),
+                       (F.col("place") < 20_000).cast("int").alias("quality"))
+    learned = ranking.train(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    scores = spark.createDataFrame([(good,), (bad,)], "text string").select(ranking.score(F.col("text"), learned)).collect()
+    assert scores[0][0] >= 0.3 > scores[1][0]
+
+
 def test_url_rules_and_trees(spark):
     rules = [url_filter.Rule("org", "/", "allow"), url_filter.Rule("example.org", "/es/", "block")]
     urls = {"https://A.Example.ORG/es/1?q": "example.org/es/", "http://example.org": None, "http://notexample.org/es/": "org/",

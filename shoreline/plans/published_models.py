@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from shoreline.operators import editions, versioning
 from shoreline.operators.profiling import WriteProfile
+from shoreline.operators.sizing import broadcast_if_bounded
 from shoreline.plans import loads, marts, seasons, star
 from shoreline.plans.jobs import Warehouse
 from shoreline.session import checkpoint_root
@@ -23,7 +24,8 @@ def landed_by(rows: DataFrame, until: datetime | None) -> DataFrame:
     if until is None:
         return rows
     early = rows.groupBy("load_id").agg(F.min("fetched_at").alias("at")).filter(F.col("at") <= F.lit(until))
-    return rows.join(early, "load_id", "left_semi")
+    checkpoint_root(rows.sparkSession)
+    return rows.join(broadcast_if_bounded(early.checkpoint()), "load_id", "left_semi")
 
 
 def publish_models(wh: Warehouse, landing_dir: str, until: datetime | None = None) -> list[WriteProfile]:
@@ -32,7 +34,7 @@ def publish_models(wh: Warehouse, landing_dir: str, until: datetime | None = Non
     profiles = landed_by(landed.read_profiles(wh.spark, landing_dir), until)
     dim = star.dim_bathing_waters(versioning.open_versions(loads.profile_versions_nested(profiles)),
                                   landed.read_geography(wh.spark, landing_dir), landed.read_aliases(wh.spark, landing_dir)).checkpoint()
-    fact = star.fact_water_samples(loads.ingest_results(landed_by(landed.read_results(wh.spark, landing_dir), until))).checkpoint()
+    fact = star.fact_water_samples(loads.ingest_results(landed_by(landed.read_results(wh.spark, landing_dir), until)))
     site_weeks = seasons.attach_sites(seasons.site_week_stats(fact), dim).checkpoint()
     bounds = seasons.effective_season_bounds(site_weeks).checkpoint()
     return editions.publish(wh.path(MODELS), {

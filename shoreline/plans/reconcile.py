@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from shoreline.functions.exprs import parse_instant
 from shoreline.operators.hashing import content_hash
+from shoreline.operators.sizing import tasks_for
 from shoreline.plans import jobs, loads, star
 from shoreline.sources import landed
 
@@ -21,20 +22,21 @@ def reconciled_results(results: DataFrame, stored: DataFrame) -> DataFrame:
     and so are their different contents.  ``is_restored`` marks samples that
     ``stored``, the cursor load's table, lacks.
 
-    Copies are combined before any shuffle, and a site's samples are spread over
-    tasks by their time.
+    Deliveries are shuffled once, by site and instant, so a site's samples are
+    spread over tasks.
     """
     key = ["waters_id", "taken_at"]
-    contents = (results.withColumn("taken_at", parse_instant(F.col("taken_at"))).filter(F.col("taken_at").isNotNull())
+    tasks = tasks_for(results)
+    contents = (results.withColumn("taken_at", parse_instant(F.col("taken_at"))).filter(F.col("taken_at").isNotNull()).repartition(tasks, *key)
                 .groupBy(*key, *MEASURED_COLUMNS).agg(
                     F.count("*").alias("n"), F.min("fetched_at").alias("first"), F.max(F.struct("fetched_at", "load_id")).alias("last")))
     samples = contents.groupBy(*key).agg(
         F.max(F.struct(F.col("last.fetched_at").alias("at"), *MEASURED_COLUMNS, F.col("last.load_id").alias("load_id"))).alias("latest"),
         F.sum("n").alias("n_deliveries"), F.count("*").alias("n_contents"), F.min("first").alias("first_fetched_at"), F.max("last.fetched_at").alias("last_fetched_at"))
-    known = stored.select(*key).distinct().withColumn("known", F.lit(True))
+    known = stored.select(*key).repartition(tasks, *key).distinct().withColumn("known", F.lit(True))
     return samples.join(known, key, "left").select(
         *key, *[f"latest.{c}" for c in MEASURED_COLUMNS], "n_deliveries", "n_contents", "first_fetched_at", "last_fetched_at",
-        F.col("known").isNull().alias("is_restored"), "latest.load_id", content_hash(*key).alias("_row_id"))
+        F.col("known").isNull().alias("is_restored"), "latest.load_id")
 
 
 def rebuild_from_all_deliveries(wh: jobs.Warehouse, landing_dir: str) -> DataFrame:
@@ -45,6 +47,6 @@ def rebuild_from_all_deliveries(wh: jobs.Warehouse, landing_dir: str) -> DataFra
     if not wh.exists(jobs.CORE_DIM):
         jobs.write_profiles_layer(wh, landing_dir)
         jobs.write_dimension(wh, landing_dir)
-    wh.replace(star.fact_water_samples(wh.read(RECONCILED)), jobs.CORE_FACT)
+    wh.replace(star.fact_water_samples(wh.read(RECONCILED).withColumn("_row_id", content_hash("waters_id", "taken_at"))), jobs.CORE_FACT)
     jobs.write_seasons_and_marts(wh, wh.read(jobs.CORE_FACT), with_marts=True)
-    return wh.read(RECONCILED).drop("load_id", "_row_id")
+    return wh.read(RECONCILED).drop("load_id")

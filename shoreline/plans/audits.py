@@ -8,6 +8,7 @@ from shoreline.functions import codes
 from shoreline.functions.exprs import count_where, parse_decimal, parse_instant
 from shoreline.plans.star import latest_eligible_class
 from shoreline.functions.exprs import is_number
+from shoreline.operators.sizing import tasks_for
 from shoreline.sources.landed import RESULT_RECORD_COLUMNS
 
 
@@ -110,7 +111,7 @@ def classification_history(open_versions_nested: DataFrame) -> DataFrame:
 
 def distinct_landed_results(landed_results: DataFrame) -> DataFrame:
     """Every distinct landed record with its delivery count and first delivery."""
-    return landed_results.groupBy(*RESULT_RECORD_COLUMNS).agg(
+    return landed_results.repartition(tasks_for(landed_results), *RESULT_RECORD_COLUMNS).groupBy(*RESULT_RECORD_COLUMNS).agg(
         F.count(F.lit(1)).alias("n_deliveries"),
         F.min(F.struct("fetched_at", "load_id")).alias("_first")).select(
         "waters_id", "taken_at", parse_instant(F.col("taken_at")).alias("taken_at_utc"),

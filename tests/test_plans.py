@@ -3,6 +3,8 @@
 import pytest
 
 from shoreline import queries as q
+from shoreline.plans import audits, reconcile
+from shoreline.sources import landed
 from support import data_dir
 
 
@@ -39,6 +41,24 @@ def test_fact_projection_does_not_shuffle_beyond_the_cursor(spark):
     assert plan(fact).count("Exchange") == plan(stored).count("Exchange")
 
 
+def test_results_are_not_shuffled_to_their_cursors(spark):
+    # There is one cursor a load, so they are broadcast whatever the planner guesses of their size.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(q.ingest_results(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert text.count("BroadcastHashJoin") >= 3 and text.count("SortMergeJoin") == 1  # only rows on a cursor are shuffled
+
+
+def test_deliveries_are_shuffled_once(spark):
+    results = landed.read_results(spark, data_dir("sf0.001"))
+    assert plan(audits.distinct_landed_results(results)).count("Exchange") == 1
+    stored = results.select("waters_id", results.fetched_at.alias("taken_at"))
+    assert plan(reconcile.reconciled_results(results, stored)).count("Exchange hashpartitioning") == 2  # one for each table
+
+
 def test_dimension_scan_prunes_and_lookups_broadcast(spark):
     text = plan(q.dim_bathing_waters(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in text

@@ -79,6 +79,13 @@ def test_municipalities_come_from_the_list_or_the_nearest_site(spark):
     assert found[2][2] in ("Up", "Down")  # equally far but for rounding
 
 
+def test_all_sites_without_municipality_are_looked_up(spark):
+    missing = sorted(r.id for r in q.dim_bathing_waters(spark, data_dir("sf0.001")).filter("municipality is null").collect())
+    found = q.repair_site_geography(spark, data_dir("sf0.001")).collect()
+    assert missing and sorted(r.id for r in found) == missing
+    assert all((r.method == "none") == (r.municipality is None) and (r.method == "position") == (r.distance_km is not None) for r in found)
+
+
 def test_an_edition_shows_what_later_loads_revised(spark, tmp_path):
     landing, wh = str(tmp_path / "in"), Warehouse(spark, str(tmp_path / "wh"))
     day = lambda n: (T0 + timedelta(days=n)).strftime("%Y-%m-%dT08:00:00Z")

@@ -110,6 +110,17 @@ def site_positions(points: DataFrame) -> DataFrame:
         "id", F.struct("latitude", "longitude").alias("position")).distinct()
 
 
+def _around(cell: Column, reach: int) -> Column:
+    """The cubes up to ``reach`` steps away from one, itself included, as a list."""
+    steps = F.array(*map(F.lit, range(-reach, reach + 1)))
+
+    def along(cells: Column, axis: str) -> Column:
+        """The cells and those up to ``reach`` steps from them along one axis."""
+        return F.flatten(F.transform(cells, lambda cell: F.transform(steps, lambda step: cell.withField(axis, cell[axis] + step))))
+
+    return reduce(along, "xyz", F.array(cell)) if reach else F.array(cell)
+
+
 def _cells(size_km: float, reach: int = 0) -> Column:
     """The cube that holds a position, and all cubes up to ``reach`` steps away from it.
 
@@ -117,14 +128,7 @@ def _cells(size_km: float, reach: int = 0) -> Column:
     """
     lat, lon = F.radians("position.latitude"), F.radians("position.longitude")
     axes = zip("xyz", (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)))
-    own = F.array(F.struct(*[F.floor(x * EARTH_RADIUS_KM / size_km).alias(n) for n, x in axes]))
-    steps = F.array(*map(F.lit, range(-reach, reach + 1)))
-
-    def along(cells: Column, axis: str) -> Column:
-        """The cells and those up to ``reach`` steps from them along one axis."""
-        return F.flatten(F.transform(cells, lambda cell: F.transform(steps, lambda step: cell.withField(axis, cell[axis] + step))))
-
-    return F.explode(reduce(along, "xyz", own) if reach else own)
+    return F.explode(_around(F.struct(*[F.floor(x * EARTH_RADIUS_KM / size_km).alias(n) for n, x in axes]), reach))
 
 
 def site_states(fact: DataFrame) -> DataFrame:
@@ -175,8 +179,10 @@ def bloom_outbreaks(fact: DataFrame, positions: DataFrame, max_km: float = 20.0,
 
     A site's samplings shrink to runs without a longer gap than ``max_hours``.
     Two runs have linked samplings exactly if the runs themselves are that near.
-    Cubes of space are so small that all sites in one are linked, so each run
-    there is linked with one other; pairs of sites are compared across cubes only.
+    Cubes of space are so small that all sites in one are linked, so runs there
+    form chains in time.  Across cubes, runs are compared only to find out which
+    chains are linked: the links grow with the area and the time that blooms
+    cover, not with the pairs of sites in it.
     """
     gap = max_hours * 3_600_000_000
     micros = F.unix_micros("taken_at")
@@ -196,23 +202,26 @@ def bloom_outbreaks(fact: DataFrame, positions: DataFrame, max_km: float = 20.0,
 
     # A cube's diagonal is a little shorter than the straight line between points max_km apart.
     size_km = 2 * EARTH_RADIUS_KM * math.sin(min(max_km / EARTH_RADIUS_KM, math.pi) / 2) / math.sqrt(3) * (1 - 1e-9)
-    places = positions.join(runs.select("id").distinct(), "id", "left_semi").select("id", "position", _cells(size_km).alias("cell")).checkpoint()
-    together = numbered(runs.join(places.select("id", "cell").distinct(), "id"), "cell")
-    chained = together.select(F.col("run").alias("a"), F.min("run").over(Window.partitionBy("cell", "number")).alias("b"))
-
-    here = places.select(F.col("id").alias("id_a"), F.col("position").alias("here"), F.col("cell").alias("cell_a"), _cells(size_km, reach=2).alias("cell"))
-    there = places.select(F.col("id").alias("id_b"), F.col("position").alias("there"), "cell")
-    sites = (here.join(there, "cell").filter((F.col("cell_a") < F.col("cell")) & (F.col("id_a") != F.col("id_b")) & (distance_km("here", "there") <= max_km))
-             .select("id_a", "id_b").distinct())
+    placed = numbered(runs.join(positions.select("id", "position", _cells(size_km).alias("cell")), "id"), "cell")
+    members = placed.select("run", "last", "position", "cell", F.min("run").over(Window.partitionBy("cell", "number")).alias("chain")).checkpoint()
+
+    cells = members.select("cell").distinct()
+    beside = cells.select("cell", F.explode(_around(F.col("cell"), 2)).alias("other")).filter("cell < other").join(
+        cells.withColumnRenamed("cell", "other"), "other", "left_semi")
     # Runs that are near in time share one of the months that they touch, with a gap's margin for one side.
     month = 4 * 168 * 3_600_000_000
-    months = lambda margin: F.explode(F.sequence(F.floor((F.col("first") - margin) / month), F.floor((F.col("last") + margin) / month)))
-    side = lambda name, margin: runs.select(F.col("id").alias(f"id_{name}"), F.col("run").alias(name), F.col("first").alias(f"first_{name}"),
-                                            F.col("last").alias(f"last_{name}"), months(margin).alias("month"))
-    across = (sites.join(side("a", gap), "id_a").join(side("b", 0), ["id_b", "month"])
-              .filter((F.col("first_a") - F.col("last_b") <= gap) & (F.col("first_b") - F.col("last_a") <= gap)).select("a", "b"))
-
-    outbreaks = smallest_connected(chained.unionByName(across)).withColumnRenamed("node", "run")
+    months = lambda margin: F.explode(F.sequence(F.floor((F.col("run.first") - margin) / month), F.floor((F.col("last") + margin) / month)))
+    side = lambda name, cell, margin: members.select(F.col("cell").alias(cell), F.col("chain").alias(name), F.col("run.first").alias(f"first_{name}"),
+                                                     F.col("last").alias(f"last_{name}"), F.col("position").alias(f"at_{name}"), months(margin).alias("month"))
+    in_time = (F.col("first_a") - F.col("last_b") <= gap) & (F.col("first_b") - F.col("last_a") <= gap)
+    across = (side("a", "cell", gap).join(beside, "cell").join(side("b", "other", 0), ["other", "month"])
+              .filter(in_time & (distance_km("at_a", "at_b") <= max_km)).select("a", "b").distinct())
+
+    # A site with positions in several cubes links the chains there.
+    homes = members.select("run", "chain", F.min("chain").over(Window.partitionBy("run")).alias("home"))
+    connected = smallest_connected(homes.select(F.col("chain").alias("a"), F.col("home").alias("b")).distinct().unionByName(across))
+    outbreaks = homes.select("run", "home").distinct().join(connected.withColumnRenamed("node", "home"), "home", "left").select(
+        "run", F.coalesce("smallest", "home").alias("smallest"))
     reached = runs.join(outbreaks, "run", "left").groupBy(F.coalesce("smallest", "run").alias("outbreak"), "id").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n_samplings"))
     return reached.join(reached.groupBy("outbreak").agg(F.count(F.lit(1)).alias("n_sites")), "outbreak").select(

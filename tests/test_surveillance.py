@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from builders import T0, site_list_loads
+from shoreline.operators.components import smallest_connected
 from shoreline.plans import feeds, surveillance
 
 
@@ -121,6 +122,21 @@ def test_outbreaks_equal_all_links(spark):
     assert 1 < len({r[:2] for r in found}) < len(blooms)
 
 
+def test_crowded_places_are_linked_once_not_by_pairs_of_sites(spark, monkeypatch):
+    """Two bays 18 km apart with 30 sites each, all with a bloom in the same week."""
+    points = spark.createDataFrame([(f"{bay}{i}", 58.0, lon + i / 10000) for bay, lon in (("A", 11.0), ("B", 11.3)) for i in range(30)],
+                                   "id string, latitude double, longitude double")
+    n_links = []
+
+    def connected(links):
+        n_links.append(links.filter("a <> b").distinct().count())
+        return smallest_connected(links)
+    monkeypatch.setattr(surveillance, "smallest_connected", connected)
+    found = surveillance.bloom_outbreaks(fact(spark, [(r.id, at(2), True, None) for r in points.collect()]), surveillance.site_positions(points)).collect()
+    assert {r.outbreak_site_id for r in found} == {"A0"} and len(found) == 60
+    assert 0 < n_links[0] < 60
+
+
 def test_fewer_clean_sites_than_asked_for(spark):
     points = spark.createDataFrame([("A", 10.0, 10.0), ("B", -10.0, -170.0)], "id string, latitude double, longitude double")
     states = surveillance.site_states(fact(spark, [("A", at(1), True, None), ("B", at(1), None, False), ("C", at(1), None, None)]))

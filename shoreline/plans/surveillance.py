@@ -137,34 +137,57 @@ def site_states(fact: DataFrame) -> DataFrame:
     return fact.groupBy("id").agg(latest.alias("s")).select("id", "s.*")
 
 
+def _search_width(places: DataFrame, clean: DataFrame, size_km: float, near: int = 200) -> float:
+    """A width of cubes, at most ``size_km``, that shows each place ``near`` clean sites or fewer on average."""
+    n_places = places.count()
+    while size_km > 0.001:
+        here = places.select(_cells(size_km, reach=1).alias("cell")).groupBy("cell").agg(F.count("*").alias("n_here"))
+        there = clean.select(_cells(size_km).alias("cell")).groupBy("cell").agg(F.count("*").alias("n_there"))
+        if (here.join(there, "cell").agg(F.sum(F.col("n_here") * F.col("n_there"))).first()[0] or 0) <= near * n_places:
+            break
+        size_km /= 2
+    return size_km
+
+
 def nearest_clean_sites(states: DataFrame, positions: DataFrame, k: int = 3, first_km: float = 25.0) -> DataFrame:
     """The ``k`` nearest clean sites of every adverse one, however far.
 
-    Sites are looked up by cubes of space.  All sites up to a cube's width away
-    are in the cube of a site or next to it; once ``k`` are that near, they are
-    certain.  The other sites search on in cubes four times as wide, until the
-    cubes hold the globe.
+    Sites are looked up by cubes of space, from each place with adverse sites
+    once.  All sites up to a cube's width away are in the cube of a place or next
+    to it; once ``k`` are that near, they are certain.  The other places search on
+    in cubes four times as wide, until the cubes hold the globe.  The first cubes
+    are ``first_km`` wide, or less where sites are crowded.
     """
-    located = states.join(positions, "id")
-    clean = located.filter("has_data and not is_adverse").select(F.col("id").alias("clean_id"), "position").checkpoint()
-    left = located.filter("is_adverse").select("id", "taken_at", "position").checkpoint()
-    found, size_km = [], first_km
+    located = states.join(positions, "id").filter("is_adverse or has_data").select("id", "taken_at", "is_adverse", "position").checkpoint()
+    first = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("distance_km", "clean_id"))
+    # Of the clean sites at one position, only the first k can be among the nearest.
+    clean = located.filter(~F.col("is_adverse")).select(F.col("id").alias("clean_id"), "position")
+    clean = clean.withColumn("n", F.row_number().over(Window.partitionBy("position").orderBy("clean_id"))).filter(F.col("n") <= k)
+    clean = clean.select("clean_id", F.col("position").alias("there"), "position", F.row_number().over(Window.partitionBy("clean_id").orderBy("position")).alias("nth")).checkpoint()
+    adverse = located.filter("is_adverse").select("id", "taken_at", "position")
+    left = adverse.select("position").distinct().checkpoint()
+    found, size_km = [], _search_width(left, clean, first_km)
     while True:
-        near = clean.select("clean_id", F.col("position").alias("there"), _cells(size_km).alias("cell"))
-        pairs = left.select("id", "taken_at", F.col("position").alias("here"), _cells(size_km, reach=1).alias("cell")).join(near, "cell")
-        pairs = pairs.groupBy("id", "taken_at", "clean_id").agg(F.min(distance_km("here", "there")).alias("distance_km"))
-        ranked = pairs.withColumn("nearest_rank", F.row_number().over(Window.partitionBy("id").orderBy("distance_km", "clean_id"))).filter(F.col("nearest_rank") <= k)
+        near = clean.select("clean_id", "nth", "there", _cells(size_km).alias("cell"))
+        pairs = left.select(F.col("position").alias("here"), _cells(size_km, reach=1).alias("cell")).join(near, "cell").select(
+            F.col("here").alias("position"), "nth", "clean_id", distance_km("here", "there").alias("distance_km"))
+        # Sites differ among their first, second, ... positions, so each task can drop all but k of these before rows are shuffled.
+        nearest = pairs.withColumn("rank", first("position", "nth")).filter(F.col("rank") <= k)
+        nearest = nearest.groupBy("position", "clean_id").agg(F.min("distance_km").alias("distance_km"))
+        nearest = nearest.withColumn("rank", first("position")).filter(F.col("rank") <= k).drop("rank")
         if size_km > 2 * EARTH_RADIUS_KM:
-            found.append(ranked)
+            found.append(nearest)
             break
         # The straight line is shorter than the way over ground, so these distances err on the safe side.
-        ranked = ranked.withColumn("n_certain", F.count_if(F.col("distance_km") <= size_km).over(Window.partitionBy("id"))).checkpoint()
-        found.append(ranked.filter(F.col("n_certain") == k).drop("n_certain"))
-        left = left.join(found[-1].select("id").distinct(), "id", "left_anti").checkpoint()
+        nearest = nearest.withColumn("n_certain", F.count_if(F.col("distance_km") <= size_km).over(Window.partitionBy("position")))
+        found.append(nearest.filter(F.col("n_certain") == k).drop("n_certain").checkpoint())
+        left = left.join(found[-1].select("position").distinct(), "position", "left_anti").checkpoint()
         if left.isEmpty():
             break
         size_km *= 4
-    return reduce(DataFrame.unionByName, found).select("id", "taken_at", F.col("nearest_rank").cast("int").alias("nearest_rank"), "clean_id", "distance_km")
+    offers = adverse.join(reduce(DataFrame.unionByName, found), "position").groupBy("id", "taken_at", "clean_id").agg(F.min("distance_km").alias("distance_km"))
+    return offers.withColumn("nearest_rank", first("id")).filter(F.col("nearest_rank") <= k).select(
+        "id", "taken_at", F.col("nearest_rank").cast("int").alias("nearest_rank"), "clean_id", "distance_km")
 
 
 # ---------------------------------------------------------------- how blooms spread

@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import T0, site_list_loads
 from shoreline.operators.components import smallest_connected
@@ -137,6 +138,24 @@ def test_crowded_places_are_linked_once_not_by_pairs_of_sites(spark, monkeypatch
     assert 0 < n_links[0] < 60
 
 
+def test_crowded_sites_are_not_compared_in_pairs(spark, monkeypatch):
+    """A bay of 20 km with 1000 adverse and 1000 clean sites, half of the clean ones at one pier."""
+    random.seed(8)
+    place = lambda: (58 + random.random() / 6, 11 + random.random() / 3)
+    sites = [(f"S{i:04}", *(place() if i % 4 else (58.1, 11.1))) for i in range(2000)]
+    points = spark.createDataFrame(sites, "id string, latitude double, longitude double")
+    states = surveillance.site_states(fact(spark, [(s[0], at(1), i % 2 == 1, None) for i, s in enumerate(sites)]))
+    compared, exact = spark.sparkContext.accumulator(0), surveillance.distance_km
+
+    @F.udf("double")
+    def counted(km):
+        compared.add(1)
+        return km
+    monkeypatch.setattr(surveillance, "distance_km", lambda a, b: counted(exact(a, b)))
+    found = surveillance.nearest_clean_sites(states, surveillance.site_positions(points)).collect()
+    assert len(found) == 3000 and 0 < compared.value < 300_000
+
+
 def test_fewer_clean_sites_than_asked_for(spark):
     points = spark.createDataFrame([("A", 10.0, 10.0), ("B", -10.0, -170.0)], "id string, latitude double, longitude double")
     states = surveillance.site_states(fact(spark, [("A", at(1), True, None), ("B", at(1), None, False), ("C", at(1), None, None)]))

@@ -19,7 +19,8 @@ from string import ascii_lowercase, ascii_uppercase
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoreline.llm.storage import stored
@@ -31,36 +32,17 @@ _TABLE = bytes.maketrans((ascii_uppercase + "\t").encode() + BREAKS, (ascii_lowe
 SPACING = 32  # words from one cut to the next, on average
 FILTER_BITS = 1 << 26  # of the bitmap of frequent runs: 8 MB, whatever the corpus
 PRIME = 1_000_003
-MAX_WORDS = 1_000_000  # remembered per worker
+GATHERED = 12_000_000  # bytes of chunks whose runs are added up before they are shuffled
 SALTS = 64  # parts of a language that are ranked by themselves first
 
 
-class _Words(dict):
-    """The words that this worker has met, each with a number and, below it, a 32-bit checksum."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = len(self) << 32 | crc32(word)
-        return value
-
-    def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Number and checksum of each word; breaks alone are 0."""
-        if len(self) > MAX_WORDS or not self:
-            self.clear()
-            self[BREAK] = 0
-        values = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return values >> 32, values & 0xFFFFFFFF
-
-
-_words = _Words()
-
-
 def chunks_of(text: str | None, window: int) -> list[bytes]:
     """Chunks of a text, separated by single spaces inside.
 
     Each ends with the ``window`` words that follow it, breaks where the text ends.
     """
     words = (text or "").encode().translate(_TABLE).replace(BREAK, b" \xff ").split() + [BREAK] * window
-    _, sums = _words.of(words)
+    sums = np.fromiter(map(crc32, words), np.int64, len(words)) ^ crc32(BREAK)  # breaks are 0, so a cut parts two in a row
     key = reduce(lambda a, b: (a * PRIME + b) & 0xFFFFFFFF, [sums[i:len(sums) - window + i] for i in range(window)])
     cuts = np.flatnonzero(key % SPACING == 0).tolist()
     starts = [0, *(i for i in cuts if i)]
@@ -83,37 +65,61 @@ def _bitmap(frequent: DataFrame) -> np.ndarray:
     return bits.reshape(-1)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of small batches in larger ones."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size > GATHERED:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _count_runs(chunks: DataFrame, n: int, window: int, frequent: np.ndarray | None) -> DataFrame:
     """Number of each run of ``n`` words per language, leaving out those that hold a rare shorter run."""
     shared = None if frequent is None else chunks.sparkSession.sparkContext.broadcast(frequent)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            words = [chunk.split(b" ") for chunk in batch["chunk"]]
-            lengths = np.fromiter(map(len, words), np.int64, len(words))
-            words = [w for chunk in words for w in chunk]
-            numbers, sums = _words.of(words)
-            lang, langs = pd.factorize(batch["lang"])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _gathered(batches):
+            split = pc.split_pattern(batch["chunk"], b" ")
+            lengths = pc.list_value_length(split).to_numpy()
+            words = split.flatten().dictionary_encode()
+            numbers, texts = words.indices.to_numpy(), words.dictionary
+            is_word = numbers != pc.index(texts, BREAK).as_py()
             first = np.repeat(np.cumsum(lengths) - window, lengths)  # word of each chunk that the next one counts
-            at = np.flatnonzero((numbers > 0) & (np.arange(len(words)) < first))
+            at = np.flatnonzero(is_word & (np.arange(len(numbers)) < first))
             for i in range(1, n):
-                at = at[numbers[at + i] > 0]
+                at = at[is_word[at + i]]
             if shared is not None:
+                sums = np.fromiter(map(crc32, texts.to_numpy(zero_copy_only=False)), np.int64, len(texts))
                 for i in (0, 1):
-                    mixed = reduce(lambda a, b: (a * PRIME + b) % (1 << 31), [sums[at + i + j] for j in range(n - 1)], np.zeros(len(at), np.int64))
+                    mixed = reduce(lambda a, b: (a * PRIME + b) % (1 << 31), [sums[numbers[at + i + j]] for j in range(n - 1)], np.zeros(len(at), np.int64))
                     bit = mixed % FILTER_BITS
                     at = at[shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0]
-            key = np.repeat(lang, lengths)[at]
+            if not len(at):
+                continue
+            row = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[at]
+            lang = batch["lang"].dictionary_encode()
+            key, values = lang.indices.to_numpy()[row].astype(np.int64), len(lang.dictionary)
             for i in range(n):
-                _, key = np.unique(key, return_inverse=True)
-                key = key * (numbers.max() + 1) + numbers[at + i]
-            _, one, where = np.unique(key, return_index=True, return_inverse=True)
-            times = np.bincount(where, np.repeat(batch["n"].to_numpy(), lengths)[at]).astype(np.int64)
-            yield pd.DataFrame({"lang": langs[np.repeat(lang, lengths)[at[one]]], "phrase": [b" ".join(words[i:i + n]).decode() for i in at[one].tolist()], "n": times})
-
-    return chunks.mapInPandas(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+                if values * len(texts) >= 1 << 63:
+                    different, key = np.unique(key, return_inverse=True)
+                    values = len(different)
+                key, values = key * len(texts) + numbers[at + i], values * len(texts)
+            order = np.argsort(key)
+            key = key[order]
+            starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            times = np.add.reduceat(batch["n"].to_numpy()[row[order]], starts)
+            one = order[starts]
+            for i in range(0, len(one), 50_000):
+                part = one[i:i + 50_000]
+                phrase = pc.binary_join_element_wise(*[texts.take(pa.array(numbers[at[part] + j])) for j in range(n)], b" ").cast(pa.string())
+                yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(row[part])), phrase, pa.array(times[i:i + 50_000])], ["lang", "phrase", "n"])
+
+    return chunks.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def phrases(docs: DataFrame, text: str = "text", lang: str = "lang", max_words: int = 3, min_count: int = 10,
@@ -136,15 +142,16 @@ def phrases(docs: DataFrame, text: str = "text", lang: str = "lang", max_words:
     """
     window = max_words - 1
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                chunks = [chunks_of(t, window) for t in part["text"]]
-                yield pd.DataFrame({"lang": part["lang"].repeat([len(c) for c in chunks]).to_numpy(), "chunk": [c for of in chunks for c in of]})
+                part = batch.slice(at, 500)
+                chunks = [chunks_of(t, window) for t in part["text"].to_pylist()]
+                row = np.repeat(np.arange(len(chunks)), [len(c) for c in chunks])
+                yield pa.RecordBatch.from_arrays([part["lang"].take(pa.array(row)), pa.array([c for of in chunks for c in of], pa.binary())], ["lang", "chunk"])
 
     table = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    chunks = table.mapInPandas(parse, "lang string, chunk binary").groupBy("lang", "chunk").agg(F.count("*").alias("n"))
+    chunks = table.mapInArrow(parse, "lang string, chunk binary").groupBy("lang", "chunk").agg(F.count("*").alias("n"))
     chunks = stored(chunks, "chunks")
 
     words = stored(_count_runs(chunks, 1, window, None), "words")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from shoreline.llm import collocations
@@ -62,3 +63,11 @@ def test_scores_of_very_large_counts_are_exact(spark):
 
 def test_empty_table(spark):
     assert collocations.phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_runs_of_small_batches_are_added_up_together():
+    batch = pa.RecordBatch.from_pydict({"chunk": [b"old stone"] * 3})
+    (one,) = collocations._gathered(iter([batch] * 50))
+    assert len(one) == 150
+    large = pa.RecordBatch.from_pydict({"chunk": [b"x" * (collocations.GATHERED // 2)]})
+    assert [len(b) for b in collocations._gathered(iter([large] * 5))] == [2, 2, 1]

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shoreline.llm.encoding import encoder
+from shoreline.llm.words import remember_only
 
 MAX_WORDS = 400_000  # remembered per worker, at about 200 bytes each
 SLICE = 1 << 20  # characters encoded at a time, which bounds a worker's memory
@@ -252,6 +253,7 @@ class Codec(dict):
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        remember_only(self)
         words = list(map(self.words, texts))
         self.learn(set().union(*words))
         ids = [b"".join(map(self.__getitem__, text)) for text in words]

@@ -7,6 +7,8 @@ from array import array
 from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase
 
+from shoreline.llm.words import remember_only
+
 # Words remembered per worker; at about 250 bytes each this bounds their memory.
 MAX_WORDS = 1_000_000
 
@@ -55,6 +57,7 @@ class Encoder(dict):
         if not text:
             return b""
         if self.by_word:
+            remember_only(self)
             content = text.encode()  # as bytes, lower() changes A-Z only and split() knows ASCII white space only
             folded = content.lower() if self.folds_case else content
             if any(s in folded for s in self._special):

@@ -6,12 +6,12 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoreline.llm.components import connected_components
 from shoreline.llm.storage import stored
-from shoreline.llm.words import word_hashes
+from shoreline.llm.words import each_text, word_hashes
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -96,21 +96,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     """
     key_type = docs.schema[key].dataType.simpleString()
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    longs = pa.list_(pa.int64())
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.struct({"n_shingles": pa.int64(), "content": pa.binary(), "signature": longs, "sketch": longs})
         for batch in batches:
             rows = []
-            for doc, content in zip(batch["key"], batch["text"]):
+            for content in each_text(batch["text"]):
                 shingles = shingle_set(word_hashes(content), words)
-                rows.append((doc, len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(),
+                rows.append((len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(),
                              signature(shingles, coordinates), odd_sketch(shingles)))
-            yield pd.DataFrame(rows, columns=["key", "n_shingles", "content", "signature", "sketch"])
+            yield pa.RecordBatch.from_arrays([batch["key"], *pa.array(rows, kind).flatten()], ["key", *(f.name for f in kind)])
 
-    def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"key": batch["key"], "shingles": [shingle_set(word_hashes(t), words).view(np.int64) for t in batch["text"]]})
+            sets = [shingle_set(word_hashes(t), words).view(np.int64) for t in each_text(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(sets, longs)], ["key", "shingles"])
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    described = stored(texts.mapInPandas(describe, f"key {key_type}, n_shingles long, content binary, signature array<long>, sketch array<long>"), "signatures")
+    described = stored(texts.mapInArrow(describe, f"key {key_type}, n_shingles long, content binary, signature array<long>, sketch array<long>"), "signatures")
     contents = stored(described.filter("n_shingles > 0 and key is not null").groupBy("content").agg(
         F.min("key").alias("key"), F.any_value("n_shingles").alias("size"), F.count("*").alias("copies"),
         F.any_value("signature").alias("signature"), F.any_value("sketch").alias("sketch")), "contents")
@@ -136,7 +140,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         pairs = stored(pairs.select("a", "b"), "pairs")
         members = stored(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "members")
         sets = texts.join(members, "key", "left_semi").dropDuplicates(["key"])
-        return stored(_linked(pairs, stored(sets.mapInPandas(shingle, f"key {key_type}, shingles array<long>"), "sets"), percent), "links")
+        return stored(_linked(pairs, stored(sets.mapInArrow(shingle, f"key {key_type}, shingles array<long>"), "sets"), percent), "links")
 
     def sizes_fit(one: str, other: str) -> Column:
         """Sets of too different sizes can't share enough of their union."""

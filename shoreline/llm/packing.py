@@ -6,12 +6,16 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from shoreline.llm.encoding import encoder
+from shoreline.llm.words import each_text
+
+
+ROWS = 1000  # returned at a time, which bounds a worker's memory
 
 
 class OpenBins:
@@ -74,22 +78,26 @@ def pack(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str =
     size = array("I").itemsize
     end = array("I", [end_id]).tobytes()
 
-    def pack_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(capacity, max_open, TaskContext.get().partitionId() << 33)
         encode = encoder(tokenizer_path).ids
         for batch in batches:
             pieces = []
-            for doc, content in zip(batch["key"], batch["text"]):
+            for row, content in enumerate(each_text(batch["text"])):
                 ids = encode(content) + end
                 for i, at in enumerate(range(0, len(ids), capacity * size)):
                     part = ids[at:at + capacity * size]
-                    pieces.append((doc, i, at // size, len(part) // size, part))
+                    pieces.append((row, i, at // size, len(part) // size, part))
             pieces.sort(key=lambda p: -p[3])
-            yield pd.DataFrame([p + bins.place(p[3]) for p in pieces], columns=schema.names)
+            for at in range(0, len(pieces), ROWS):
+                row, *columns = pa.array([p + bins.place(p[3]) for p in pieces[at:at + ROWS]], kind).flatten()
+                yield pa.RecordBatch.from_arrays([batch["key"].take(row), *columns], schema.names)
 
+    kind = pa.struct({"row": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "token_ids": pa.binary(),
+                      "sequence_id": pa.int64(), "offset": pa.int64()})
     schema = StructType([
         StructField(key, docs.schema[key].dataType), StructField("piece", IntegerType()),
         StructField("start", LongType()), StructField("length", LongType()),
         StructField("token_ids", BinaryType()), StructField("sequence_id", LongType()),
         StructField("offset", LongType())])
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(pack_task, schema)
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(pack_task, schema)

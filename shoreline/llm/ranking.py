@@ -9,12 +9,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shoreline.llm.storage import stored
 from shoreline.llm.text_statistics import CLASSES, class_counts
+from shoreline.llm.words import each_text
 
 
 def features(text: str | None) -> list[float]:
@@ -73,9 +75,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     Rows with a NULL key or a label other than 0 and 1 are left out; repeated
     keys count once per pair of rows.
     """
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"key": batch["key"], "x": [features(t) for t in batch["text"]]})
+            x = pa.array([features(t) for t in each_text(batch["text"])], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch["key"], x], ["key", "x"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["key", "label"], kind="stable")  # the same pairs whatever order the rows come in
@@ -86,7 +89,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
     known = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     # Features are far smaller than texts, so they are what is joined.
-    described = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
+    described = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
         describe, f"key {docs.schema[key].dataType.simpleString()}, x array<double>")
     rows = stored(described.join(known, "key"), "labelled-features")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
@@ -112,10 +115,10 @@ def score(text: Column, ranking: Ranking, at_threshold: float = 0.3) -> Column:
     """
     shift = np.log(at_threshold / (1 - at_threshold))
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        x = np.array([features(t) for t in texts]).reshape(-1, N_FEATURES)
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        x = np.array([features(t) for t in each_text(texts)]).reshape(-1, N_FEATURES)
         strength = (x @ ranking.weights - ranking.threshold) / ranking.spread
-        return pd.Series(1 / (1 + np.exp(-np.clip(4 * strength + shift, -500, 500))))
+        return pa.array(1 / (1 + np.exp(-np.clip(4 * strength + shift, -500, 500))), pa.float64())
 
     return scored(text)

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoreline.llm import (chat, components, elias_fano, mixing, near_duplicates, ngram_trie, packing, quality_rules,
-                           ranking, token_counts, top_k, url_filter)
+from shoreline.llm import (bpe, chat, components, elias_fano, mixing, near_duplicates, ngram_trie, packing, quality_rules,
+                           ranking, token_counts, top_k, url_filter, words as word_caches)
+from shoreline.llm.encoding import encoder
 from shoreline.llm.words import word_hashes
 
 
@@ -47,6 +48,22 @@ def test_the_fullest_sequence_closes_first():
     assert [bins.place(n) for n in (6, 7, 8, 3, 4)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
 
 
+def test_large_batches_are_packed_whole(spark, tokenizer):
+    n = 2 * packing.ROWS + 500
+    docs = spark.range(0, n, 1, 1).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.repeat(F.lit("tide "), (F.col("id") % 7).cast("int")).alias("text"))
+    rows = packing.pack(docs, tokenizer).collect()
+    assert sorted((r.doc_id or 0, r.length) for r in rows) == [(i, i % 7 + 1) for i in range(n)]
+    assert sum(r.doc_id is None for r in rows) == 1
+
+
+def test_a_worker_keeps_one_cache_of_words(tokenizer):
+    encode, codec = encoder(tokenizer), bpe.codec(tokenizer)
+    caches = [(word_caches._hashes, lambda: word_hashes("low tide")), (encode, lambda: encode.ids("low tide")), (codec, lambda: codec.encode(["low tide"]))]
+    for cache, use in caches + caches:
+        use()
+        assert [len(c) for c, _ in caches if c is not cache] == [0, 0] and len(cache) == 2
+
+
 def test_token_counts_come_from_the_cache(spark, odd_documents, tokenizer, tmp_path):
     encode = Tokenizer.from_file(tokenizer).encode
     expected = sorted((d, len(t.encode()), len(encode(t, add_special_tokens=False).ids)) for d, t in texts_of(odd_documents))
